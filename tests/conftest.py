@@ -1,6 +1,7 @@
 """Fixtures for all tests. ``TEST_DATA_DIR`` names the folder that holds the sample data sets."""
 
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,21 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[dict], None]]:
+    """A function that changes session settings until the end of the test."""
+    originals = {}
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            originals.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A landing folder with 60,000 sales."""
@@ -40,6 +56,12 @@ def messy_dir(tmp_path_factory) -> str:
     return land(tmp_path_factory.mktemp("messy"), **messy_records(seed=7))
 
 
+@pytest.fixture(scope="session", params=["sample", "messy"])
+def data_dir(request) -> str:
+    """The sample and the messy landing folder in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """A landing folder whose tables have no rows."""

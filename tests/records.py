@@ -1,5 +1,6 @@
 """Builders of raw records. Every value here, the corrupt ones included, is made up for the tests."""
 
+import csv
 import random
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -101,6 +102,23 @@ def land(
     return str(folder)
 
 
+def write_inputs(
+    folder: Path,
+    transactions: Sequence[dict] = (),
+    audits: Sequence[dict] = (),
+    shops: Sequence[dict] = (),
+) -> str:
+    """Write the records as the refresh's CSV inputs, columns in reverse, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for feed, records in ((TRANSACTIONS, transactions), (AUDITS, audits), (SHOPS, shops)):
+        with (folder / f"{feed.table}.csv").open("w", newline="", encoding="utf-8") as file:
+            columns = list(reversed(feed.fields))
+            writer = csv.DictWriter(file, columns, extrasaction="ignore", lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(records)
+    return str(folder)
+
+
 def typed_sales(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
     raw = spark.createDataFrame(list(records), landed_schema(TRANSACTIONS))
     return TRANSACTIONS.typed(raw, "received_at")

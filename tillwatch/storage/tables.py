@@ -53,11 +53,14 @@ class _DatedFolder:
         first_day = day if self.period == "day" else F.trunc(day, self.period)
         return F.coalesce(first_day.cast("string"), F.lit("undated"))
 
+    def _folder(self, period: str) -> str:
+        return f"{self.path}/period={period}"
+
     def _scan(self, periods: Collection[str] | None, *subfolder_fields: str) -> DataFrame:
         if periods is None:
             paths = [self.path] if files.exists(self.spark, self.path) else []
         else:
-            paths = [f"{self.path}/period={name}" for name in self.periods() if name in periods]
+            paths = [self._folder(name) for name in self.periods() if name in periods]
         schema = ", ".join([self.schema, "period string", *subfolder_fields])
         return _read(self.spark, schema, paths, basePath=self.path).drop("period")
 
@@ -74,7 +77,7 @@ class Table(_DatedFolder):
 
     def exists(self) -> bool:
         """Whether a write has ever succeeded, even one of no rows."""
-        return bool(self.periods()) or files.exists(self.spark, f"{self.path}/_SUCCESS")
+        return bool(self.periods())
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of ``periods``, or of the whole table. Empty if nothing has been stored."""
@@ -88,6 +91,8 @@ class Table(_DatedFolder):
         """
         self.finish_update()
         self._overwrite(rows, periods)
+        if not self.exists():
+            self._write_empty("undated" if self.dated_by else "all")
 
     def update(self, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``periods`` with ``change`` of them.
@@ -124,12 +129,14 @@ class Table(_DatedFolder):
     def _overwrite(self, rows: DataFrame, periods: Collection[str] | None) -> None:
         """Swap ``rows`` in, then empty the periods that kept their files because they got none."""
         names = [name for name in self.periods() if periods is None or name in periods]
-        folders = [f"{self.path}/period={name}" for name in names]
-        old_files = {folder: files.any_part_file(self.spark, folder) for folder in folders}
+        old_files = {name: files.any_part_file(self.spark, self._folder(name)) for name in names}
         self._swap_in(rows)
-        for folder, old_file in old_files.items():
+        for name, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
-                _read(self.spark, self.schema, []).write.mode("overwrite").parquet(folder)
+                self._write_empty(name)
+
+    def _write_empty(self, period: str) -> None:
+        _read(self.spark, self.schema, []).write.mode("overwrite").parquet(self._folder(period))
 
     @property
     def _pending_rows(self) -> str:
