@@ -10,7 +10,7 @@ from tests.faults import data_files, stopped_after
 from tests.records import audit, land, sale, sales, shop, write_inputs
 from tillwatch.definitions import definition
 from tillwatch.plans import exports, refresh, views
-from tillwatch.plans.warehouse import Warehouse
+from tillwatch.plans.warehouse import TableNotReadyError, Warehouse
 from tillwatch.reports import stored
 from tillwatch.sources.feeds import SHOPS, TRANSACTIONS
 
@@ -164,7 +164,7 @@ def test_a_spreadsheet_file_loads_with_wider_store_numbers(spark, tmp_path):
 
 
 def test_later_stages_refuse_to_run_before_the_load(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="has not been loaded"):
+    with pytest.raises(TableNotReadyError, match="has not been loaded"):
         refresh.export_stage(Warehouse(spark, str(tmp_path)), str(tmp_path))
 
 

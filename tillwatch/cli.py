@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.parsing import STORE_NUMBER_WIDTH
 from tillwatch.plans import exports, refresh, views
 from tillwatch.plans.merges import AmendmentMerge
-from tillwatch.plans.warehouse import Warehouse
+from tillwatch.plans.warehouse import TableNotReadyError, Warehouse
 from tillwatch.reports import all_reports
 from tillwatch.session import start_session
 from tillwatch.sources.deliveries import scan_files
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.run(start_session(), args)
         if result is not None:
             _deliver(result, args)
-    except (PySparkException, Py4JJavaError, ValueError, FileNotFoundError) as error:
+    except (PySparkException, Py4JJavaError, ValueError, TableNotReadyError) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
     return 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import time_of_day_band
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.sequences import unchecked_run_counts
-from tillwatch.operators.tallies import CASHIER, present, tally
+from tillwatch.operators.tallies import CASHIER, present, tally, with_known
 from tillwatch.storage.scratch import materialise
 
 MEASURES = ("timing", "category_mix", "sequence")
@@ -30,7 +30,8 @@ def unusual_logging_scores(
         main_reason: The measure that contributes most.
         unusual: Whether the combined score reaches ``unusual_from``.
     """
-    sales = transactions.where(present(*CASHIER, "transaction_datetime", "id_check_complete"))
+    usable = transactions.where(present(*CASHIER, "id_check_complete"))
+    sales = with_known(usable, "transaction_datetime")
     measures = materialise(
         _runs_test(unchecked_run_counts(sales))
         .where(F.col("transactions") >= min_transactions)

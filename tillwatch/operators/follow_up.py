@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from tillwatch.functions import clock
 from tillwatch.operators.joins import salted_join
 from tillwatch.operators.signals import is_recent
-from tillwatch.operators.tallies import CASHIER, CASHIER_CATEGORY, latest_date, present, tally
+from tillwatch.operators.tallies import (
+    CASHIER,
+    CASHIER_CATEGORY,
+    latest_date,
+    present,
+    tally,
+    with_known,
+)
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
 
@@ -133,7 +140,7 @@ def _nearest_sales(transactions: DataFrame, audits: DataFrame, tolerance_seconds
     sale_id, checked = F.col("transaction_id"), F.col("id_check_complete")
     nulls_last = F.struct(sale_id.isNull(), sale_id, checked.isNull(), checked, moment)
     sales = (
-        transactions.withColumnRenamed("transaction_datetime", "moment")
+        with_known(transactions.withColumnRenamed("transaction_datetime", "moment"), "moment")
         .withColumn("hour", clock.time_slot(moment, clock.HOUR))
         .groupBy(*timeline, moment)
         .agg(F.min(nulls_last).alias("sale"))
@@ -166,7 +173,7 @@ def daily_timeline(transactions: DataFrame, marked_days: DataFrame, *split_by: s
     marked day are left out, and ``marked`` tells the marked days from the rest.
     """
     keys = [*CASHIER, *split_by]
-    sales = transactions.select(
+    sales = with_known(transactions, "transaction_date").select(
         *keys,
         F.col("transaction_date").alias("day"),
         "id_check_complete",

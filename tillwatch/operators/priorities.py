@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import labels
+from tillwatch.functions.rates import wilson_interval
 from tillwatch.operators import signals
-from tillwatch.operators.tallies import CASHIER, present
+from tillwatch.operators.tallies import CASHIER, present, tally
 from tillwatch.storage.scratch import materialise
 
 COMPARED_SIGNALS = ("check_rate_flag", "pass_rate_flag", "failed_categories", "flagged_categories")
@@ -84,6 +85,30 @@ def category_issue_pairs(category_flags: DataFrame) -> DataFrame:
     )
 
 
+def refusal_hotspots(transactions: DataFrame) -> DataFrame:
+    """How often customers fail the ID check, per shop and category, beside the estate's figure.
+
+    A ``hotspot`` has its whole 95% interval above the estate's rate for the category. More under-age
+    customers try their luck there, so a missed check is more likely to be an illegal sale.
+    """
+    keys = ("store_number", "category")
+    checks, refusals = F.col("outcomes"), F.col("outcomes") - F.col("passes")
+    category = Window.partitionBy("category")
+    return (
+        tally(transactions.where(present(*keys)), *keys)
+        .where(checks > 0)
+        .select(
+            *keys,
+            checks.alias("judged_checks"),
+            refusals.alias("refusals"),
+            (refusals / checks).alias("refusal_rate"),
+            wilson_interval(refusals, checks)[0].alias("rate_low"),
+            (F.sum(refusals).over(category) / F.sum(checks).over(category)).alias("estate_rate"),
+        )
+        .withColumn("hotspot", F.col("rate_low") > F.col("estate_rate"))
+    )
+
+
 def flag_changes(old_flags: DataFrame, new_flags: DataFrame) -> DataFrame:
     """One row per identified cashier and signal that differs between two versions of the flags."""
     old, new = (

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from tillwatch.functions import clock, parsing
 from tillwatch.operators.grids import grid
 from tillwatch.operators.shops import at_unlisted_shops
-from tillwatch.operators.tallies import CASHIER, latest_date, present, tally, tally_audits, total
+from tillwatch.operators.tallies import (
+    CASHIER,
+    latest_date,
+    present,
+    tally,
+    tally_audits,
+    total,
+    with_known,
+)
 from tillwatch.sources.feeds import Feed, FieldType
 from tillwatch.storage.scratch import materialise
 
@@ -112,9 +120,6 @@ def column_profile(raw: DataFrame, table_name: str, fields: Mapping[str, FieldTy
     Values are counted first, so each distinct value is parsed once however often it occurs.
     """
     column, value, copies = F.col("column_name"), F.col("value"), F.col("count")
-    unreadable = F.coalesce(
-        *(F.when(column == name, kind.unreadable(value)) for name, kind in fields.items())
-    )
     profile = (
         raw.unpivot([], list(fields), "column_name", "value")
         .groupBy(column, parsing.parse_text(value).alias("value"))
@@ -123,7 +128,7 @@ def column_profile(raw: DataFrame, table_name: str, fields: Mapping[str, FieldTy
         .agg(
             F.sum(copies).alias("row_count"),
             F.sum(F.when(value.isNull(), copies)).alias("missing"),
-            F.sum(F.when(unreadable, copies)).alias("unreadable"),
+            F.sum(F.when(_is_unreadable(fields), copies)).alias("unreadable"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).cast("long").alias("max_length"),
         )
@@ -133,6 +138,20 @@ def column_profile(raw: DataFrame, table_name: str, fields: Mapping[str, FieldTy
     return whole.select(F.lit(table_name).alias("table_name"), "*")
 
 
+def unreadable_values(
+    raw: DataFrame, table_name: str, fields: Mapping[str, FieldType]
+) -> DataFrame:
+    """Each date, time or flag that cannot be read, with how often each shop has sent it."""
+    validated = [name for name, kind in fields.items() if kind.validated]
+    number = parsing.parse_store_number(F.col("store_number")).alias("store_number")
+    return (
+        raw.unpivot("store_number", validated, "column_name", "value")
+        .where(_is_unreadable(fields))
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name", "value", number)
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def arrived_late(late_after_hours: int = LATE_AFTER_HOURS) -> Column:
     """True for a sale that reached head office more than so many hours after it was made."""
     delay = F.col("received_at") - F.col("transaction_datetime")
@@ -169,11 +188,10 @@ def feed_freshness(
 
 def feed_gaps(transactions: DataFrame, min_days: int = 3) -> DataFrame:
     """Stretches of at least ``min_days`` without a sale, between two days on which a shop sold."""
-    keys = ("store_number", "transaction_date")
     in_date_order = Window.partitionBy("store_number").orderBy("transaction_date")
     return (
-        transactions.select(*keys)
-        .where(present(*keys))
+        with_known(transactions.where(present("store_number")), "transaction_date")
+        .select("store_number", "transaction_date")
         .distinct()
         .select(
             "store_number",
@@ -204,6 +222,12 @@ def contradictory_logs(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _is_unreadable(fields: Mapping[str, FieldType]) -> Column:
+    """Whether an unpivoted ``value`` breaks the rules of its ``column_name``."""
+    column, value = F.col("column_name"), F.col("value")
+    return F.coalesce(*(F.when(column == n, kind.unreadable(value)) for n, kind in fields.items()))
+
+
 def _listing(shops: DataFrame) -> DataFrame:
     """Each listed store number once, marked ``listed``."""
     return shops.select("store_number").distinct().withColumn("listed", F.lit(True))

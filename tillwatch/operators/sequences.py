@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.operators.tallies import CASHIER, present
+from tillwatch.operators.tallies import CASHIER, present, with_known
 
 
 def shifts(transactions: DataFrame, gap_hours: float = 3) -> DataFrame:
@@ -18,7 +18,7 @@ def shifts(transactions: DataFrame, gap_hours: float = 3) -> DataFrame:
     gap_seconds = round(gap_hours * clock.HOUR)
     # No shift can end inside a slot that is only as wide as the gap.
     slots = (
-        transactions.where(present(*CASHIER))
+        with_known(transactions.where(present(*CASHIER)), "transaction_datetime")
         .groupBy(*CASHIER, clock.time_slot(moment, max(gap_seconds, 1)).alias("slot"))
         .agg(
             F.min(moment).alias("first_sale"),
@@ -27,7 +27,6 @@ def shifts(transactions: DataFrame, gap_hours: float = 3) -> DataFrame:
             F.count("id_check_complete").alias("known"),
             F.count_if("id_check_complete").alias("checks"),
         )
-        .where(present("first_sale"))
     )
     in_time_order = Window.partitionBy(*CASHIER).orderBy("slot")
     pause = F.col("first_sale") - F.lag("last_sale").over(in_time_order)
@@ -119,7 +118,8 @@ def _monthly_stretches(transactions: DataFrame) -> DataFrame:
     """
     moment, checked = F.col("transaction_datetime"), F.col("id_check_complete")
     moments = (
-        transactions.where(present(*CASHIER, "transaction_datetime", "id_check_complete"))
+        with_known(transactions, "transaction_datetime")
+        .where(present(*CASHIER, "id_check_complete"))
         .groupBy(*CASHIER, moment)
         .agg(F.count_if(checked).alias("checks"), F.count_if(~checked).alias("unchecked"))
         .withColumn("month", F.trunc(moment.cast("date"), "month"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import labels
 from tillwatch.functions.clock import days_between
+from tillwatch.functions.lists import sorted_list
 from tillwatch.functions.rates import round_rate
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.percentiles import rate_percentiles
@@ -31,8 +32,6 @@ from tillwatch.operators.tallies import (
 from tillwatch.storage.scratch import materialise
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
-LIST_SEPARATOR = ", "
-
 FLAGS_SCHEMA = (
     "store_number string, user_id string,"
     " total_transactions bigint, check_complete_rate double, check_rate_flag string,"
@@ -172,30 +171,33 @@ def recent_fails(
     Repeats cross the shuffle as counts and are only spelt out in the result.
     """
     counted = F.when(present("category"), F.struct("category", "fails"))
-    entries = F.transform(
-        F.sort_array(F.collect_list(counted)),
-        lambda item: F.array_repeat(item.category, item.fails.cast("int")),
+    repeats = F.transform(
+        F.collect_list(counted), lambda item: F.array_repeat(item.category, item.fails.cast("int"))
     )
-    listed = F.nullif(F.array_join(F.flatten(entries), LIST_SEPARATOR), F.lit(""))
     return (
         fail_tallies.where(is_recent("test_purchase_date", today, thresholds))
         .groupBy("user_id", "category")
         .agg(F.sum("fails").alias("fails"))
         .groupBy("user_id")
-        .agg(listed.alias("failed_categories"))
+        .agg(sorted_list(F.flatten(repeats)).alias("failed_categories"))
     )
 
 
 def category_stats(category_tallies: DataFrame) -> DataFrame:
     """Each identified cashier's check rate per category, beside their rate over all categories."""
-    cashier = Window.partitionBy(*CASHIER)
-    baseline = F.try_divide(F.sum("checks").over(cashier), F.sum("known").over(cashier))
-    return category_tallies.where(present(*CASHIER)).select(
-        *CASHIER_CATEGORY,
-        F.col("transactions").alias("category_transactions"),
-        check_rate().alias("category_check_rate"),
-        baseline.alias("baseline_check_rate"),
-    )
+    stats = _category_stat_columns()
+    identified = category_tallies.where(present(*CASHIER))
+    return identified.withColumns(stats).select(*CASHIER_CATEGORY, *stats)
+
+
+def _category_stat_columns() -> dict[str, Column]:
+    cashier = Window.partitionBy("user_id", "store_number")
+    checks, known = F.sum("checks").over(cashier), F.sum("known").over(cashier)
+    return {
+        "category_transactions": F.col("transactions"),
+        "category_check_rate": check_rate(),
+        "baseline_check_rate": F.try_divide(checks, known),
+    }
 
 
 def category_flags(stats: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -215,41 +217,50 @@ def category_flags(stats: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataF
     )
 
 
-def sorted_list(column: str) -> Column:
-    """The aggregate that joins a group's values in order; null if all of them are null."""
-    return F.nullif(F.array_join(F.sort_array(F.collect_list(column)), LIST_SEPARATOR), F.lit(""))
-
-
 def category_issues(flags: DataFrame) -> DataFrame:
     """Per user, the sorted categories they under-check, one entry for each shop where they do."""
     low = flags.where(F.col("category_check_rate_flag") == labels.BELOW_BASELINE)
-    return low.groupBy("user_id").agg(sorted_list("category").alias("flagged_categories"))
+    listed = sorted_list(F.collect_list("category"))
+    return low.groupBy("user_id").agg(listed.alias("flagged_categories"))
 
 
-def flags_from_tallies(
-    category_tallies: DataFrame, fail_tallies: DataFrame, thresholds: Thresholds = DEFAULTS
+def cashier_profiles(category_tallies: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """All that the flags need of the sales: a cashier's tally and their user's category issues.
+
+    A user has one tally per shop and category however much they sell, so users partition evenly,
+    and that one shuffle serves the baselines, the lists and the totals.
+    """
+    stats = category_tallies.repartition("user_id").withColumns(_category_stat_columns())
+    is_issue = present(*CASHIER) & (F.col("category_check_rate_flag") == labels.BELOW_BASELINE)
+    issues = F.collect_list(F.when(is_issue, F.col("category"))).over(Window.partitionBy("user_id"))
+    listed = category_flags(stats, thresholds).withColumn("flagged_categories", sorted_list(issues))
+    return roll_up(listed, *CASHIER, "flagged_categories")
+
+
+def profile_cashiers(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """``cashier_profiles``, stored after a single pass over the transactions."""
+    return materialise(cashier_profiles(tally(transactions, *CASHIER_CATEGORY), thresholds))
+
+
+def flags_from_profiles(
+    profiles: DataFrame, fail_tallies: DataFrame, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """All four signals for every cashier. Signals 3 and 4 follow a user to each of their shops.
 
-    ``category_tallies`` is read several times, so it is best passed in stored or cached.
+    ``profiles`` is read for the cutoffs, for the latest date and for the rows, so it is best
+    passed in stored.
     """
-    # A user has one tally per shop and category however much they sell, so users partition evenly,
-    # and that one partitioning serves the baselines, the per-user lists and both joins.
-    by_user = category_tallies.repartition("user_id")
-    issues = category_issues(category_flags(category_stats(by_user), thresholds))
-    fails = recent_fails(fail_tallies, latest_date(category_tallies, "last_date"), thresholds)
-
+    fails = recent_fails(fail_tallies, latest_date(profiles, "last_date"), thresholds)
     # Checks logged without a store or a user are not held against anyone.
     identified = present(*CASHIER)
     pass_stats = {
         "checks_completed": F.when(identified, F.col("checks")).otherwise(0),
         "check_pass_rate": F.when(identified, check_pass_rate()),
     }
-    stats = check_rate_stats(roll_up(by_user, *CASHIER).withColumns(pass_stats), *pass_stats)
+    stats = check_rate_stats(profiles.withColumns(pass_stats), *pass_stats, "flagged_categories")
     return (
         check_rate_flags(stats, thresholds)
         .join(fails.withColumn("failed", F.lit(True)), "user_id", "left")
-        .join(issues, "user_id", "left")
         .select(
             *CASHIER,
             "total_transactions",
@@ -270,8 +281,8 @@ def training_flags(
     transactions: DataFrame, audits: DataFrame, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """All four signals for every cashier, from a single pass over the transactions."""
-    category_tallies = materialise(tally(transactions, *CASHIER_CATEGORY))
-    return flags_from_tallies(category_tallies, tally_fails(audits), thresholds)
+    profiles = profile_cashiers(transactions, thresholds)
+    return flags_from_profiles(profiles, tally_fails(audits), thresholds)
 
 
 def raised_signals() -> dict[str, Column]:

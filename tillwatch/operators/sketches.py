@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import seconds_between
 from tillwatch.operators import signals
 from tillwatch.operators.joins import frequent_values
-from tillwatch.operators.tallies import CASHIER_CATEGORY, present
+from tillwatch.operators.tallies import CASHIER_CATEGORY, present, with_known
 from tillwatch.storage.scratch import materialise
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
@@ -38,7 +38,7 @@ def active_users(transactions: DataFrame) -> DataFrame:
     Each sale goes into one sketch; the subtotals come from merging those.
     """
     return (
-        transactions.where(present("user_id", "category", "transaction_date"))
+        with_known(transactions.where(present("user_id", "category")), "transaction_date")
         .groupBy(F.trunc("transaction_date", "month").alias("month_start"), "category")
         .agg(
             F.count("*").alias("transactions"),

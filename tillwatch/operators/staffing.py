@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.signals import sorted_list
-from tillwatch.operators.tallies import CASHIER, present, tally
+from tillwatch.functions.clock import hour_start
+from tillwatch.functions.lists import sorted_list
+from tillwatch.operators.tallies import CASHIER, present, tally, with_known
 from tillwatch.storage.scratch import materialise
 
 
@@ -16,7 +17,7 @@ def multi_shop_users(transactions: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count("*").alias("shops"),
-            sorted_list("store_number").alias("store_numbers"),
+            sorted_list(F.collect_list("store_number")).alias("store_numbers"),
             F.min_by("store_number", busiest_first).alias("main_store"),
             F.sum("transactions").alias("total_transactions"),
             F.try_divide(F.sum("checks"), F.sum("known")).alias("check_rate"),
@@ -25,6 +26,29 @@ def multi_shop_users(transactions: DataFrame) -> DataFrame:
     )
 
 
+def concurrent_logins(transactions: DataFrame) -> DataFrame:
+    """Logins that sold in more than one shop within a clock hour, and how often.
+
+    One person can hardly do that, so such a login is shared and its flags describe nobody.
+    """
+    sales = with_known(transactions.where(present(*CASHIER)), "transaction_datetime")
+    hour = hour_start(F.col("transaction_datetime")).alias("hour")
+    return (
+        tally(sales, *CASHIER, hour)
+        .groupBy("user_id", "hour")
+        .agg(F.count("*").alias("shops"), F.sum("transactions").alias("transactions"))
+        .where(F.col("shops") > 1)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("shared_hours"),
+            F.max("shops").alias("most_shops"),
+            F.sum("transactions").alias("transactions"),
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+        )
+    )
+
+
 def shop_groups(transactions: DataFrame) -> DataFrame:
     """Each trading shop with the group it reaches through shared staff, over any number of steps.
 

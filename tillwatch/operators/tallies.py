@@ -84,3 +84,12 @@ def total(value: Column | str) -> Column:
 def present(*columns: str) -> Column:
     """True where none of ``columns`` is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
+def with_known(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in which a column that is costly to compute, such as a parsed time, is not null.
+
+    Spark copies a column's expression into every filter on it, so a plain filter would parse each
+    value two or three times. It cannot move a filter past the ``explode`` that yields the column.
+    """
+    return rows.withColumn(column, F.explode(F.array(column))).where(present(column))

@@ -16,6 +16,7 @@ from tillwatch.operators.tallies import (
     tally,
     tally_audits,
     total,
+    with_known,
 )
 
 DAYS_IN_52_WEEKS = 364
@@ -25,7 +26,7 @@ def check_rate_heatmap(transactions: DataFrame) -> DataFrame:
     """Each shop's volume, check rate and share of its trade, by weekday and hour."""
     moment = F.col("transaction_datetime")
     cells = tally(
-        transactions.where(moment.isNotNull()),
+        with_known(transactions, "transaction_datetime"),
         "store_number",
         clock.weekday_number(moment.cast("date")).alias("day_of_week_num"),
         F.hour(moment).cast("long").alias("hour_of_day"),
@@ -43,14 +44,11 @@ def check_rate_heatmap(transactions: DataFrame) -> DataFrame:
 
 def weekly_category_trend(transactions: DataFrame, audits: DataFrame) -> DataFrame:
     """Sales and audits per week and category, beside the sales of 52 weeks earlier."""
-    sales = tally(transactions, F.trunc("transaction_date", "week").alias("week_start"), "category")
-    tests = tally_audits(
-        audits, F.trunc("test_purchase_date", "week").alias("week_start"), "category"
-    )
+    sales = tally(_with_week(transactions, "transaction_date"), "week_start", "category")
+    tests = tally_audits(_with_week(audits, "test_purchase_date"), "week_start", "category")
     counts = ("transactions", "known", "checks", "test_purchases", "audit_passes")
     weeks = (
         sales.unionByName(tests, allowMissingColumns=True)
-        .where(present("week_start"))
         .groupBy("week_start", "category")
         .agg(*(total(name).alias(name) for name in counts))
     )
@@ -124,9 +122,34 @@ def change_points(transactions: DataFrame, min_each_side: int = 30) -> DataFrame
     )
 
 
+def check_rate_by_experience(transactions: DataFrame, days_per_step: int = 5) -> DataFrame:
+    """The estate's check and pass rates by how many days a user has worked, at any shop.
+
+    Days worked are counted rather than days elapsed, so leave or a misdated sale hardly matters.
+    """
+    dated = with_known(transactions.where(present("user_id")), "transaction_date")
+    days_before = F.row_number().over(Window.partitionBy("user_id").orderBy("transaction_date")) - 1
+    return (
+        tally(dated, "user_id", "transaction_date")
+        .withColumn("days_into_step", days_before % days_per_step)
+        .withColumn("from_working_day", (days_before - F.col("days_into_step") + 1).cast("long"))
+        .groupBy("from_working_day")
+        .agg(
+            F.count_if(F.col("days_into_step") == 0).alias("users"),
+            F.sum("transactions").alias("transactions"),
+            F.try_divide(F.sum("checks"), F.sum("known")).alias("check_rate"),
+            F.try_divide(F.sum("passes"), F.sum("outcomes")).alias("check_pass_rate"),
+        )
+    )
+
+
+def _with_week(rows: DataFrame, day: str) -> DataFrame:
+    return with_known(rows, day).withColumn("week_start", F.trunc(day, "week"))
+
+
 def _working_days(transactions: DataFrame) -> DataFrame:
-    keys = (*CASHIER, "transaction_date")
-    return tally(transactions.where(present(*keys)), *keys)
+    dated = with_known(transactions.where(present(*CASHIER)), "transaction_date")
+    return tally(dated, *CASHIER, "transaction_date")
 
 
 def _check_rate_over(period: WindowSpec) -> Column:

@@ -1,6 +1,6 @@
 """Refresh the training flags from each month's arrivals, without reading earlier sales again."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from tillwatch.operators import signals
 from tillwatch.operators.tallies import CASHIER_CATEGORY, COUNTS, latest_date, roll_up, tally
 from tillwatch.sources.feeds import RECEIVED_AT, Feed
 from tillwatch.sources.landing import Landing
-from tillwatch.storage.scratch import scratch_folder
-from tillwatch.storage.tables import RunningState, Table
+from tillwatch.storage.scratch import materialise, scratch_folder
+from tillwatch.storage.tables import UNDATED, RunningState, Table
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
 _TALLY_SCHEMA = (
@@ -44,7 +44,10 @@ class IncrementalFlags:
         self.log = Table(spark, f"{folder}/refresh_log", _LOG_SCHEMA, dated_by="batch_month")
 
     def apply(self, month: date, transactions: DataFrame, audits: DataFrame) -> None:
-        """Take in all that arrived in a calendar month, unless that month is in the log already."""
+        """Take in all that arrived in a calendar month, unless that month is in the log already.
+
+        A month is taken in only once, so offer it when it is over.
+        """
         month = month.replace(day=1)
         done = self.log.periods()
         if month.isoformat() in done:
@@ -55,29 +58,36 @@ class IncrementalFlags:
             step, lambda earlier: roll_up(earlier.unionByName(new_tallies), *CASHIER_CATEGORY)
         )
         fails = self._fails.advance(step, lambda earlier: earlier.unionByName(new_fails))
-        self.flags.replace(signals.flags_from_tallies(tallies, fails, self._thresholds))
+        profiles = materialise(signals.cashier_profiles(tallies, self._thresholds))
+        self.flags.replace(signals.flags_from_profiles(profiles, fails, self._thresholds))
 
         batch = {
             "batch_month": F.lit(month),
             "new_transactions": transactions.agg(F.count("*")).scalar(),
             "new_audits": audits.agg(F.count("*")).scalar(),
-            "today": latest_date(tallies, "last_date"),
+            "today": latest_date(profiles, "last_date"),
         }
         entry = signals.flag_summary(self.flags.read()).withColumns(batch)
         self.log.replace(entry, [month.isoformat()])
 
 
-def monthly_arrivals(landing: Landing, *feeds: Feed) -> Iterator[tuple[date, list[DataFrame]]]:
-    """Each calendar month in which anything arrived, in order, with that month's rows of each feed.
+def monthly_arrivals(
+    landing: Landing, *feeds: Feed, skip: Sequence[str] = ()
+) -> Iterator[tuple[date, list[DataFrame]]]:
+    """Each calendar month in which anything arrived, in order, with its rows of each feed.
 
     The feeds are typed and split by month in one pass, so no batch scans another month's rows.
+    ``skip`` gives the first days of months to leave out.
     """
     folder = scratch_folder(landing.spark)
+    arrival_month = F.trunc(F.col("received_at").cast("date"), "month")
+    wanted = ~arrival_month.isin([date.fromisoformat(month) for month in skip])
     tables = []
     for feed in feeds:
         schema = f"{feed.schema}, {RECEIVED_AT}"
         table = Table(landing.spark, f"{folder}/{feed.table}", schema, dated_by="received_at")
-        table.replace(feed.typed(landing.raw(feed), "received_at"))
+        table.replace(feed.typed(landing.raw(feed).where(wanted), "received_at"))
         tables.append(table)
-    for month in sorted({month for table in tables for month in table.periods()}):
+    # A table without rows has only the undated period, which is no month.
+    for month in sorted({month for table in tables for month in table.periods()} - {UNDATED}):
         yield date.fromisoformat(month), [table.read([month]) for table in tables]

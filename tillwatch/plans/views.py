@@ -20,6 +20,7 @@ def register_signal_views(
     cashiers, categories = tally(transactions, *CASHIER), tally(transactions, *CASHIER_CATEGORY)
     check_stats, pass_stats = signals.check_rate_stats(cashiers), signals.pass_rate_stats(cashiers)
     category_stats = signals.category_stats(categories)
+    profiles = signals.cashier_profiles(categories, thresholds)
     today, fails = latest_date(transactions), signals.tally_fails(audits)
     return _register(
         {
@@ -29,7 +30,7 @@ def register_signal_views(
             "recent_test_purchase_fails": signals.recent_audit_fails(audits, today, thresholds),
             "user_category_check_rate_stats": category_stats,
             "user_category_check_rate_flags": signals.category_flags(category_stats, thresholds),
-            "training_flags": signals.flags_from_tallies(categories, fails, thresholds),
+            "training_flags": signals.flags_from_profiles(profiles, fails, thresholds),
         }
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import sequences, signals, sketches, staffing, trends
+from tillwatch.operators import priorities, sequences, signals, sketches, staffing, trends
 from tillwatch.operators.tallies import CASHIER, tally
 from tillwatch.sources.landing import Landing
 from tillwatch.thresholds import DEFAULTS, Thresholds
@@ -31,6 +31,18 @@ def check_rate_change_points(
     return trends.change_points(Landing(spark, data_dir).transactions(), min_each_side)
 
 
+def check_rate_by_experience(
+    spark: SparkSession, data_dir: str, days_per_step: int = 5
+) -> DataFrame:
+    """How checking changes with the days a user has worked, to time refresher training."""
+    return trends.check_rate_by_experience(Landing(spark, data_dir).transactions(), days_per_step)
+
+
+def refusal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops and categories in which customers fail ID checks unusually often."""
+    return priorities.refusal_hotspots(Landing(spark, data_dir).transactions())
+
+
 def cashier_shifts(spark: SparkSession, data_dir: str, gap_hours: float = 3.0) -> DataFrame:
     """Till shifts rebuilt from sale times, to show whole shifts worked without a check."""
     return sequences.shifts(Landing(spark, data_dir).transactions(), gap_hours)
@@ -46,6 +58,11 @@ def multi_shop_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.multi_shop_users(Landing(spark, data_dir).transactions())
 
 
+def concurrent_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins used in several shops within the same hour, whose flags are no one person's."""
+    return staffing.concurrent_logins(Landing(spark, data_dir).transactions())
+
+
 def shared_staff_shop_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of shops linked by shared staff, which can be retrained together."""
     return staffing.shop_groups(Landing(spark, data_dir).transactions())

@@ -3,7 +3,9 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.parsing import parse_store_number
 from tillwatch.operators import quality, sketches
 from tillwatch.operators.shops import at_unlisted_shops
 from tillwatch.sources.feeds import AUDITS, FEEDS, SHOPS, TEXT, TRANSACTIONS
@@ -19,6 +21,14 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (quality.column_profile(*table) for table in tables))
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that would fail a strict load or disqualify an amendment, and who sent it."""
+    landing = Landing(spark, data_dir)
+    tables = [(landing.raw(feed), feed.name, feed.fields) for feed in (TRANSACTIONS, AUDITS)]
+    tables.append((landing.amendments(), "transaction_amendments", TRANSACTIONS.fields))
+    return reduce(DataFrame.unionByName, (quality.unreadable_values(*table) for table in tables))
+
+
 def orphaned_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store numbers that have sales or audits but are not in the shop list."""
     landing = Landing(spark, data_dir)
@@ -28,8 +38,10 @@ def orphaned_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales behind the load's orphan count, to send back for a correct store number."""
     landing = Landing(spark, data_dir)
-    orphans = at_unlisted_shops(landing.transactions(), landing.shops())
-    return orphans.select(*TRANSACTIONS.columns, "received_at")
+    # Only the store number is typed before the join, so the other fields are parsed for few rows.
+    number = parse_store_number(F.col("store_number"))
+    sales = landing.raw(TRANSACTIONS).withColumn("store_number", number)
+    return TRANSACTIONS.typed(at_unlisted_shops(sales, landing.shops()), "received_at")
 
 
 def store_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,11 @@
--- uses: flag_words
-WITH cells AS (
-    SELECT 'shop_dimensions' AS table_name, column_name, value
-    FROM shop_dimensions
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'till_transactions', column_name, value
-    FROM till_transactions
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (received_at))))
-    UNION ALL
-    SELECT 'test_purchases', column_name, value
-    FROM test_purchases
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (received_at))))
-    UNION ALL
-    SELECT 'transaction_amendments', column_name, value
-    FROM transaction_amendments
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (amendment_id, amended_at))))
-)
+-- uses: raw_cells
 SELECT
     table_name,
     column_name,
     count(*) AS row_count,
-    count(*) - count(nullif(value, '')) AS missing,
-    count(nullif(value, '')) FILTER (
-        CASE
-            WHEN suffix(column_name, '_date')
-                THEN try_cast(regexp_extract(value, '^\d{4}-\d\d-\d\d$') AS DATE) IS NULL
-            WHEN suffix(column_name, '_time')
-                THEN NOT regexp_full_match(value, '([01]\d|2[0-3])(:[0-5]\d){1,2}')
-            WHEN column_name IN ('id_check_complete', 'id_check_passed', 'test_purchase_pass')
-                THEN word IS NULL
-        END
-    ) AS unreadable,
-    count(DISTINCT nullif(value, '')) AS distinct_values,
+    count(*) - count(value) AS missing,
+    count(*) FILTER (is_unreadable) AS unreadable,
+    count(DISTINCT value) AS distinct_values,
     coalesce(max(length(value)), 0) AS max_length
-FROM cells
-LEFT JOIN flag_words ON word = lower(value)
-GROUP BY table_name, column_name
+FROM raw_cells
+GROUP BY ALL

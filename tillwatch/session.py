@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # The iterative and month-by-month jobs cycle through more generated classes than the default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of each plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

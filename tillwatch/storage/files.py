@@ -46,13 +46,17 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes when the application ends. It must not exist already."""
+def make_temporary_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that goes when the application ends, and give its full address.
+
+    It must not exist already, so nothing is ever removed that this run did not make.
+    """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
 
 
 def _resolve(spark: SparkSession, path: str):

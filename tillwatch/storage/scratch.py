@@ -28,19 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one, removed when the application ends."""
     folder = f"{shared_folder(spark)}/tillwatch-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.make_temporary_folder(spark, folder)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that from now on.
+def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into ``path`` or a new scratch table, and read that from now on.
 
     This cuts the lineage like ``checkpoint()``. Being Parquet, the table also lets each reader
     skip columns, and tells Spark its true size, so that it is broadcast only if it is small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = path or f"{scratch_folder(spark)}/rows"
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.storage import files
+from tillwatch.storage.scratch import materialise
+
+UNDATED = "undated"
+WHOLE = "all"
 
 
 @dataclass(frozen=True)
@@ -48,10 +52,10 @@ class _DatedFolder:
 
     def _period(self) -> Column:
         if self.dated_by is None:
-            return F.lit("all")
+            return F.lit(WHOLE)
         day = F.col(self.dated_by).cast("date")
         first_day = day if self.period == "day" else F.trunc(day, self.period)
-        return F.coalesce(first_day.cast("string"), F.lit("undated"))
+        return F.coalesce(first_day.cast("string"), F.lit(UNDATED))
 
     def _folder(self, period: str) -> str:
         return f"{self.path}/period={period}"
@@ -92,7 +96,7 @@ class Table(_DatedFolder):
         self.finish_update()
         self._overwrite(rows, periods)
         if not self.exists():
-            self._write_empty("undated" if self.dated_by else "all")
+            self._write_empty(UNDATED if self.dated_by else WHOLE)
 
     def update(self, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``periods`` with ``change`` of them.
@@ -116,15 +120,19 @@ class Table(_DatedFolder):
         periods = self.periods_of(rivals.unionByName(rows))
         self.update(periods, lambda stored: pick(stored.unionByName(rows)))
 
-    def finish_update(self) -> None:
-        """Put pending rows in place, if there are any."""
+    def pending_periods(self) -> list[str]:
+        """The periods that an update has begun to replace but not finished."""
         try:
-            periods = json.loads(files.read_note(self.spark, self._pending_note))
+            return json.loads(files.read_note(self.spark, self._pending_note))
         except json.JSONDecodeError:
             # The note is blank, or was cut short before the table had been touched.
-            return
-        self._overwrite(_read(self.spark, self.schema, [self._pending_rows]), periods)
-        files.write_note(self.spark, self._pending_note, "")
+            return []
+
+    def finish_update(self) -> None:
+        """Put pending rows in place, if there are any."""
+        if periods := self.pending_periods():
+            self._overwrite(_read(self.spark, self.schema, [self._pending_rows]), periods)
+            files.write_note(self.spark, self._pending_note, "")
 
     def _overwrite(self, rows: DataFrame, periods: Collection[str] | None) -> None:
         """Swap ``rows`` in, then empty the periods that kept their files because they got none."""
@@ -175,8 +183,7 @@ class RunningState:
         """Store ``change`` of the previous step's state as that of ``step``, and return it."""
         source, target = (f"{self.path}/{('even', 'odd')[n % 2]}" for n in (step - 1, step))
         previous = _read(self.spark, self.schema, [source] if step else [])
-        change(previous).write.mode("overwrite").parquet(target)
-        return _read(self.spark, self.schema, [target])
+        return materialise(change(previous), target)
 
 
 def _read(spark: SparkSession, schema: str, paths: list[str], **options: str) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.functions.parsing import parse_text
 from tillwatch.operators.joins import salted_join
 from tillwatch.operators.tallies import CASHIER, CASHIER_CATEGORY, present
 from tillwatch.sources.feeds import TRANSACTIONS
-from tillwatch.storage.scratch import cached
 from tillwatch.storage.tables import RunningState, Table
 from tillwatch.streaming.job import StreamJob
 
 _STATE_SCHEMA = (
-    "seller struct<store_number: string, user_id: string, category: string>,"
+    "store_number string, user_id string, category string,"
     " received_at timestamp_ntz, transactions bigint,"
     " first_unchecked_at timestamp_ntz, cleared_at timestamp_ntz,"
     " alerted_at timestamp_ntz, transactions_at_alert bigint"
@@ -47,8 +47,9 @@ class ZeroCheckAlerts(StreamJob):
             TRANSACTIONS.typed(uploads, arrival)
             .where(present(*CASHIER))
             .select(
-                # Inside a struct, a null category joins and groups like any other value.
-                F.struct(*CASHIER_CATEGORY).alias("seller"),
+                *CASHIER,
+                # Empty text is never a typed category, and unlike null it matches in a join.
+                F.coalesce("category", F.lit("")).alias("category"),
                 arrival,
                 F.lit(1).alias("transactions"),
                 F.when(~checked, arrival).alias("first_unchecked_at"),
@@ -58,50 +59,51 @@ class ZeroCheckAlerts(StreamJob):
         return {"zero_checks": sales.writeStream.foreachBatch(self._take_in)}
 
     def _take_in(self, sales: DataFrame, batch_id: int) -> None:
-        """A seller's state stands in for all their earlier sales, as if they had come at once."""
-
-        def advance(earlier: DataFrame) -> DataFrame:
-            arrivals = earlier.unionByName(sales, allowMissingColumns=True)
-            raised = self._new_alerts(arrivals)
-            return _combine(arrivals.unionByName(raised, allowMissingColumns=True))
-
-        with cached(sales):
-            sellers = self._sellers.advance(batch_id, advance)
-        self.alerts.replace(sellers.where(present("alerted_at")).select("seller.*", "*"))
+        sellers = self._sellers.advance(batch_id, lambda earlier: self._advance(earlier, sales))
+        alerts = sellers.where(present("alerted_at"))
+        self.alerts.replace(alerts.withColumn("category", parse_text(F.col("category"))))
 
-    def _new_alerts(self, arrivals: DataFrame) -> DataFrame:
-        # The limit is reached within that many arrivals, so each task passes on no more of them.
-        in_arrival_order = Window.partitionBy("seller").orderBy("received_at")
-        reached = (
-            arrivals.withColumn("place", F.row_number().over(in_arrival_order))
-            .where(F.col("place") <= self._min_transactions)
-            .withColumn("so_far", F.sum("transactions").over(in_arrival_order))
-            .where(F.col("so_far") >= self._min_transactions)
-            .groupBy("seller")
-            .agg(F.min("received_at").alias("reached_at"))
-        )
-        due_at = F.greatest("reached_at", "first_unchecked_at")
-        due = (
-            _combine(arrivals)
-            .where(present("first_unchecked_at") & ~present("alerted_at"))
-            .join(reached, "seller")
-            .where(~present("cleared_at") | (F.col("cleared_at") > due_at))
-            .select("seller", due_at.alias("alerted_at"))
-        )
-        volumes = arrivals.select("seller", "received_at", "transactions")
-        return (
-            salted_join(volumes, due, ["seller"], "inner")
-            .where(F.col("received_at") <= F.col("alerted_at"))
-            .groupBy("seller", "alerted_at")
-            .agg(F.sum("transactions").alias("transactions_at_alert"))
-        )
+    def _advance(self, earlier: DataFrame, sales: DataFrame) -> DataFrame:
+        """A seller's state stands in for all their earlier sales, as if they had come at once."""
+        arrivals = earlier.unionByName(sales, allowMissingColumns=True)
+        totals = self._materialise(_combine(arrivals), "zero_check_totals")
+        raised = _new_alerts(arrivals, totals, self._min_transactions)
+        return _combine(totals.unionByName(raised, allowMissingColumns=True))
 
 
 def _combine(arrivals: DataFrame) -> DataFrame:
-    """One row of state per seller."""
+    """One row of state per cashier and category."""
     earliest = ("first_unchecked_at", "cleared_at", "alerted_at", "transactions_at_alert")
-    return arrivals.groupBy("seller").agg(
+    return arrivals.groupBy(*CASHIER_CATEGORY).agg(
         F.max("received_at").alias("received_at"),
         F.sum("transactions").alias("transactions"),
         *(F.min(name).alias(name) for name in earliest),
     )
+
+
+def _new_alerts(arrivals: DataFrame, totals: DataFrame, limit: int) -> DataFrame:
+    """When, and at how many sales, each seller without an alert so far reached ``limit``."""
+    seller = list(CASHIER_CATEGORY)
+    could_alert = present("first_unchecked_at") & (F.col("transactions") >= limit)
+    candidates = totals.where(could_alert & ~present("alerted_at"))
+    volumes = salted_join(
+        arrivals.select(*seller, "received_at", "transactions"),
+        candidates.select(*seller, "first_unchecked_at", "cleared_at"),
+        seller,
+        "inner",
+    )
+    # No alert is due before the first unchecked sale, so anything earlier counts from then.
+    counts_at = F.greatest("received_at", "first_unchecked_at")
+    in_arrival_order = Window.partitionBy(*seller).orderBy("moment")
+    return (
+        volumes.where(~present("cleared_at") | (counts_at < F.col("cleared_at")))
+        .groupBy(*seller, counts_at.alias("moment"))
+        .agg(F.sum("transactions").alias("transactions"))
+        # The limit is reached within that many moments, so each task passes on no more of them.
+        .withColumn("place", F.row_number().over(in_arrival_order))
+        .where(F.col("place") <= limit)
+        .withColumn("so_far", F.sum("transactions").over(in_arrival_order))
+        .where(F.col("so_far") >= limit)
+        .groupBy(*seller)
+        .agg(F.min("moment").alias("alerted_at"), F.min("so_far").alias("transactions_at_alert"))
+    )

@@ -42,10 +42,9 @@ class LiveTrainingFlags(StreamJob):
         return {"flags": tallies.writeStream.outputMode("complete").foreachBatch(self._relabel)}
 
     def _relabel(self, state: DataFrame, batch_id: int) -> None:
-        path = f"{self.folder}/state/live_tallies"
-        state.write.mode("overwrite").parquet(path)
-        tallies = self.spark.read.schema(state.schema).parquet(path)
+        tallies = self._materialise(state, "live_tallies")
         is_fail = present("test_purchase_date")
-        sales = tallies.where(~is_fail)
         fails = tallies.where(is_fail).withColumnRenamed("transactions", "fails")
-        self.flags.replace(signals.flags_from_tallies(sales, fails, self._thresholds))
+        profiles = signals.cashier_profiles(tallies.where(~is_fail), self._thresholds)
+        profiles = self._materialise(profiles, "live_profiles")
+        self.flags.replace(signals.flags_from_profiles(profiles, fails, self._thresholds))

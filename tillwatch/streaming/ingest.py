@@ -1,12 +1,13 @@
 """Till uploads into a typed table as they arrive, with or without re-sent rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.tallies import present
 from tillwatch.sources.feeds import RECEIVED_AT, TRANSACTIONS
 from tillwatch.sources.landing import landed_schema
+from tillwatch.storage.scratch import cached
 from tillwatch.storage.tables import BatchTable
 from tillwatch.streaming.job import StreamJob
 
@@ -62,12 +63,30 @@ class DeduplicatedIngest(StreamJob):
         )
 
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"deduplicate": uploads.writeStream.foreachBatch(self._store_new)}
-
-    def _store_new(self, uploads: DataFrame, batch_id: int) -> None:
-        sales, table = TRANSACTIONS.typed(uploads), self.transactions
-        stored = table.read(table.periods_of(sales), before=batch_id)
-        identified = sales.where(present("transaction_id")).distinct()
-        unseen = null_safe_join(identified, stored, list(TRANSACTIONS.fields), "left_anti")
-        new = unseen.unionByName(sales.where(~present("transaction_id")))
-        table.append(table.clustered(new), batch_id)
+        sales = TRANSACTIONS.typed(uploads)
+        return {"deduplicate": sales.writeStream.foreachBatch(self._store_new)}
+
+    def _store_new(self, sales: DataFrame, batch_id: int) -> None:
+        table, identified = self.transactions, present("transaction_id")
+        with cached(sales):
+            stored = table.read(table.periods_of(sales), before=batch_id)
+            unseen = _unseen(sales.where(identified), stored.where(identified))
+            table.append(table.clustered(unseen.unionByName(sales.where(~identified))), batch_id)
+
+
+def _unseen(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``sales`` that are not in ``stored``.
+
+    A hash first narrows the stored rows to likely copies, without shuffling them if the batch is
+    small. The values themselves then decide.
+    """
+    fingerprint = F.xxhash64(*TRANSACTIONS.fields).alias("fingerprint")
+    in_batch = sales.select(fingerprint).distinct()
+    likely_copies = stored.select("*", fingerprint).join(in_batch, "fingerprint", "left_semi")
+    return (
+        sales.unionByName(likely_copies, allowMissingColumns=True)
+        .groupBy(*sales.columns)
+        .agg(F.count("fingerprint").alias("times_stored"))
+        .where(F.col("times_stored") == 0)
+        .drop("times_stored")
+    )

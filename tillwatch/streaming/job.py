@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.sources.feeds import TRANSACTIONS, Feed
 from tillwatch.sources.landing import landed_schema
+from tillwatch.storage.scratch import materialise
 
 
 class StreamJob(ABC):
@@ -55,6 +56,10 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _materialise(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store an intermediate result where the next batch will overwrite it, so none pile up."""
+        return materialise(rows, f"{self.folder}/work/{name}")
+
     def _arrivals(self, inbox: str, feed: Feed, max_files_per_batch: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(landed_schema(feed))
         if max_files_per_batch:
