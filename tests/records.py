@@ -1,4 +1,4 @@
-"""Builders of raw records. Every value here, the corrupt ones included, is made up for the tests."""
+"""Builders of raw records. All values, the corrupt ones included, are made up for the tests."""
 
 import csv
 import random
@@ -131,7 +131,7 @@ def messy_records(seed: int) -> dict[str, list[dict]]:
     """
     rng = random.Random(seed)
     latest = datetime(2025, 6, 28)
-    days = [latest - timedelta(back) for back in (0, 1, 27, 28, 30, 31, 58, 59, 88, 89, 90, 91, 364)]
+    days = [latest - timedelta(n) for n in (0, 1, 27, 28, 30, 31, 58, 59, 88, 89, 90, 91, 364)]
     minutes = [0, 1, 10, 11, 20, 60, 90, 180, 270, 479, 480, 719, 720, 1020, 1379, 1380, 1430, 1439]
     habits = {"shared": 0.3, "ann": 0.0, "Ann": 0.9, "bo ": 0.15, "cy": 0.5, "di": 0.02, "é": 0.25}
     categories = ["wine", "wine", "wine", "knives, blades", "knives, blades", "Wine", "清酒", "🎉"]
@@ -174,7 +174,8 @@ def messy_records(seed: int) -> dict[str, list[dict]]:
         "transactions": with_copies([sale(**sale_details()) for _ in range(4000)]),
         "audits": with_copies(
             [audit(**event(), passed=flag(rng.random() < 0.6)) for _ in range(300)]
-            + [audit("stranger"), audit("ann", store="42"), audit("cy", store="42", day="2020-01-01")]
+            + [audit("stranger"), audit("ann", store="42")]
+            + [audit("cy", store="42", day="2020-01-01")]
         ),
         "amendments": with_copies([correction(number) for number in range(600)]),
         "shops": [

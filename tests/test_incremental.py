@@ -83,7 +83,9 @@ def test_late_sales_rewrite_only_their_dates_and_count_once(spark, tmp_path):
     assert untouched <= data_files(tmp_path)
 
 
-@pytest.mark.parametrize(("cutoff", "added"), [("2025-07-01 00:00:00", 1), ("2025-07-01 00:00:01", 0)])
+@pytest.mark.parametrize(
+    ("cutoff", "added"), [("2025-07-01 00:00:00", 1), ("2025-07-01 00:00:01", 0)]
+)
 def test_a_sale_received_exactly_at_the_cutoff_is_late(spark, tmp_path, cutoff, added):
     (day,) = backfill_late_days(spark, land(tmp_path, [sale()]), cutoff).collect()
     assert (day.transactions, day.added_transactions) == (1, added)

@@ -156,7 +156,7 @@ def test_parts_with_different_headers_are_not_bound_by_position(spark, tmp_path)
 
 
 def test_a_spreadsheet_file_loads_with_wider_store_numbers(spark, tmp_path):
-    content = "﻿format,manager,region,shop_name,store_number\r\nCorner,Ann,,Annex,1234\r\n"
+    content = "\ufeffformat,manager,region,shop_name,store_number\r\nCorner,Ann,,Annex,1234\r\n"
     (tmp_path / "shop_dimensions.csv").write_bytes(content.encode())
     inputs = refresh.CsvInputs(str(tmp_path), store_width=5)
     loaded = refresh.load_table(inputs, Warehouse(spark, str(tmp_path)), SHOPS)

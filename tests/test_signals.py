@@ -87,7 +87,8 @@ def test_pass_rate_labels_and_their_blind_spot(spark, tmp_path):
     rows = sales("never checks", 0, 12, passed="y") + sales("no outcomes", 6, 6, passed=None)
     for user in expected:
         passes, checks = map(int, user.split("/"))
-        rows += sales(user, passes, passes) + [sale(user, checked="y", passed="n")] * (checks - passes)
+        rows += sales(user, passes, passes)
+        rows += [sale(user, checked="y", passed="n")] * (checks - passes)
     expected["no outcomes"] = (NORMAL, NORMAL, False)
 
     data_dir = land(tmp_path, rows)
@@ -179,7 +180,7 @@ def test_impossible_thresholds_are_refused(mistake):
 
 def test_an_unscored_or_missing_month_ends_a_run_of_low_months(spark, tmp_path):
     volumes = {1: 11, 2: 11, 3: 12, 4: 10, 5: 11, 6: 11, 8: 11, 9: 11, 10: 11}
-    rows = [r for month, n in volumes.items() for r in sales("ann", 0, n, day=f"2024-{month:02}-15")]
+    rows = [sale(day=f"2024-{month:02}-15") for month, n in volumes.items() for _ in range(n)]
     runs = training.persistent_low_checkers(spark, land(tmp_path, rows)).collect()
     summary = [(r.first_month.month, r.last_month.month, r.transactions, r.ongoing) for r in runs]
     assert sorted(summary) == [(1, 3, 34, False), (8, 10, 33, True)]

@@ -41,8 +41,10 @@ def test_estimated_upload_delays(spark, data_dir):
 
 def test_estimated_active_users(spark, data_dir):
     query = """
-        SELECT date_trunc('month', transaction_date)::DATE, category, count(*), count(DISTINCT user_id)
-        FROM sales WHERE user_id IS NOT NULL AND category IS NOT NULL AND transaction_date IS NOT NULL
+        SELECT
+            date_trunc('month', transaction_date)::DATE, category, count(*), count(DISTINCT user_id)
+        FROM sales
+        WHERE user_id IS NOT NULL AND category IS NOT NULL AND transaction_date IS NOT NULL
         GROUP BY CUBE (1, 2)
     """
     exact = {row[:2]: row[2:] for row in sql_rows(data_dir, "sales", query)}

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, keyed, sql_rows
+from tests.compare import assert_same_rows, sql_rows
 from tests.faults import stopped_after
 from tests.records import land, sale, sales
 from tillwatch.storage.tables import BatchTable, Table
@@ -62,8 +62,9 @@ def test_copies_are_dropped_across_batches_and_restarts(spark, messy_dir, tmp_pa
     job = DeduplicatedIngest(spark, str(tmp_path))
     feed_in_waves(job, messy_dir, (BatchTable, "append"))
     query = """
-        SELECT DISTINCT * EXCLUDE (received_at, readable) FROM sales WHERE transaction_id IS NOT NULL
-        UNION ALL SELECT * EXCLUDE (received_at, readable) FROM sales WHERE transaction_id IS NULL
+        WITH typed AS (SELECT * EXCLUDE (received_at, readable) FROM sales)
+        SELECT DISTINCT * FROM typed WHERE transaction_id IS NOT NULL
+        UNION ALL SELECT * FROM typed WHERE transaction_id IS NULL
     """
     assert_same_rows(job.transactions.read(), sql_rows(messy_dir, "sales", query))
 
@@ -111,7 +112,9 @@ def test_failed_audits_meet_their_sales_whichever_comes_first(
 
 def replayed_alerts(data_dir: str, limit: int) -> list[tuple]:
     """Ask, at every arrival of every group, whether the alert's conditions hold."""
-    query = "SELECT store_number, user_id, category, received_at, id_check_complete FROM cashier_sales"
+    query = """
+        SELECT store_number, user_id, category, received_at, id_check_complete FROM cashier_sales
+    """
     groups = defaultdict(list)
     for row in sql_rows(data_dir, "cashier_sales", query):
         groups[row[:3]].append(row[3:])
@@ -143,5 +146,4 @@ def test_an_alert_waits_for_a_known_unchecked_sale_and_yields_to_a_check(spark,
     rows += sales("just in time", 1, 5, received=times[12])
     job = ZeroCheckAlerts(spark, str(tmp_path))
     feed_in_waves(job, land(tmp_path / "landed", rows), (Table, "replace"), in_order=True)
-    alerts = keyed(job.alerts.read(), "user_id", "alerted_at", "transactions_at_alert", "cleared_at")
-    assert alerts == {"blank": (times[24], 26, times[27])}
+    assert job.alerts.read().collect() == [("001", "blank", "wine", times[24], 26, times[27])]

@@ -80,7 +80,7 @@ def test_habits_ignore_sales_from_the_day_of_the_visit_on(spark):
         "store_number string, user_id string, category string, day date",
     )
     before = sales("ann", 1, 8, day="2025-05-31", category=None)
-    since = [sale(day=day, checked="y", category=None) for day in ("2025-06-01", "2025-06-02", None)]
+    since = [sale(day=d, checked="y", category=None) for d in ("2025-06-01", "2025-06-02", None)]
     (habits,) = risk.with_habits(visit, typed_sales(spark, before + since)).collect()
     assert habits == risk.with_habits(visit, typed_sales(spark, before)).first()
     assert habits.overall_habit**2 == pytest.approx((1 + 0.4) / (8 + 2))
@@ -110,7 +110,8 @@ def test_sample_is_fair_and_depends_only_on_the_seed(spark):
         "store_number string, user_id string, category string",
     )
     sample = targeting.even_sample(sellers, seed=1).collect()
-    assert Counter(row.user_id for row in sample) == pytest.approx(dict.fromkeys("abcde", 800), rel=0.1)
+    draws = Counter(row.user_id for row in sample)
+    assert draws == pytest.approx(dict.fromkeys("abcde", 800), rel=0.1)
     assert_same_rows(targeting.even_sample(sellers.repartition(3), seed=1), sample)
     assert set(targeting.even_sample(sellers, seed=2).collect()) != set(sample)
 
@@ -120,7 +121,11 @@ def test_sample_is_fair_and_depends_only_on_the_seed(spark):
     [(0, ""), (2, "ae"), (4, "abeg"), (6, "abcefg"), (99, "abcdefg")],
 )
 def test_every_shop_is_visited_before_any_is_visited_again(spark, budget, expected):
-    shops = {"1": {"a": 0.9, "b": 0.8, "c": 0.7, "d": 0.6}, "2": {"e": 0.3, "f": 0.2}, "3": {"g": 0.1}}
+    shops = {
+        "1": {"a": 0.9, "b": 0.8, "c": 0.7, "d": 0.6},
+        "2": {"e": 0.3, "f": 0.2},
+        "3": {"g": 0.1},
+    }
     risks = spark.createDataFrame(
         [(store, user, "wine", p) for store, staff in shops.items() for user, p in staff.items()],
         "store_number string, user_id string, category string, fail_probability double",

@@ -77,7 +77,7 @@ def _runs_test(run_counts: DataFrame) -> DataFrame:
 
 
 def _spread_tests(sales: DataFrame) -> DataFrame:
-    """Per cashier, ``timing`` and ``category_mix``: G-tests of where their checks fall, as z-scores.
+    """``timing`` and ``category_mix``: G-tests of where each cashier's checks fall, as z-scores.
 
     A cell is a time band or a category. It is expected to get the cashier's checks in proportion
     to their sales in it times the estate's check rate in it.

@@ -1,9 +1,9 @@
 """Each shop's daily volume of restricted goods, four weeks ahead.
 
 A shop's mean for a weekday over the last eight weeks is noisy, so it is blended with a steadier
-guess: the shop's share of the past year's trade times the estate's mean for that weekday. The shop's
-own figures get as much weight as their distance from that guess exceeds their noise (James-Stein
-shrinkage). The blend is then scaled by how the estate's trade moved over the same weeks last year.
+guess: the shop's share of the past year's trade times the estate's mean for that weekday. The
+shop's own figures get as much weight as their distance from that guess exceeds their noise
+(James-Stein shrinkage). The blend is then scaled by how trade moved over the same weeks last year.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -72,7 +72,9 @@ def attribution(transactions: DataFrame, audits: DataFrame) -> DataFrame:
     claim = [*CASHIER, "test_purchase_date"]
     days_claimed = audits.where(present(*claim)).select(*claim, F.lit(False).alias("is_sale"))
     days_worked = transactions.where(present("user_id")).select(
-        *CASHIER, F.col("transaction_date").alias("test_purchase_date"), F.lit(True).alias("is_sale")
+        *CASHIER,
+        F.col("transaction_date").alias("test_purchase_date"),
+        F.lit(True).alias("is_sale"),
     )
     worked = F.bool_or("worked")
     verdict = (
@@ -107,7 +109,8 @@ def till_matches(
     """
     sale = F.col("nearest")
     nearest = _nearest_sales(transactions, audits, tolerance_seconds)
-    return salted_join(audits, nearest, [*CASHIER_CATEGORY, "test_purchase_datetime"], "left").select(
+    keys = [*CASHIER_CATEGORY, "test_purchase_datetime"]
+    return salted_join(audits, nearest, keys, "left").select(
         "test_purchase_id",
         *CASHIER,
         "test_purchase_datetime",
@@ -194,7 +197,9 @@ def daily_timeline(transactions: DataFrame, marked_days: DataFrame, *split_by: s
     )
 
 
-def check_rate_around_fails(transactions: DataFrame, audits: DataFrame, days: int = 30) -> DataFrame:
+def check_rate_around_fails(
+    transactions: DataFrame, audits: DataFrame, days: int = 30
+) -> DataFrame:
     """A cashier's volume and check rate in the ``days`` before and after each day they failed."""
     failed = audits.where(~F.col("test_purchase_pass"))
     fail_days = failed.withColumnRenamed("test_purchase_date", "day")

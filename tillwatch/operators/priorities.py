@@ -88,8 +88,8 @@ def category_issue_pairs(category_flags: DataFrame) -> DataFrame:
 def refusal_hotspots(transactions: DataFrame) -> DataFrame:
     """How often customers fail the ID check, per shop and category, beside the estate's figure.
 
-    A ``hotspot`` has its whole 95% interval above the estate's rate for the category. More under-age
-    customers try their luck there, so a missed check is more likely to be an illegal sale.
+    A ``hotspot`` has its whole 95% interval above the estate's rate for the category. More
+    under-age customers try their luck there, so a missed check is likelier to break the law.
     """
     keys = ("store_number", "category")
     checks, refusals = F.col("outcomes"), F.col("outcomes") - F.col("passes")

@@ -51,10 +51,9 @@ def visit_plan(risks: DataFrame, categories: list[str], budget: int) -> DataFram
     cashier who does not sell the one dealt is tested on their riskiest instead.
     """
     risks = materialise(risks)
-    cashiers = risks.groupBy(*CASHIER).agg(
-        # An exact sum keeps near ties in the same order on every run.
-        F.avg(F.col("fail_probability").cast("decimal(12, 10)")).cast("double").alias("cashier_risk")
-    )
+    # A decimal mean keeps near ties in the same order on every run.
+    mean_risk = F.avg(F.col("fail_probability").cast("decimal(12, 10)")).cast("double")
+    cashiers = risks.groupBy(*CASHIER).agg(mean_risk.alias("cashier_risk"))
     riskiest_first = Window.partitionBy("store_number").orderBy(F.desc("cashier_risk"), "user_id")
     visits = (
         cashiers.withColumn("visit", F.row_number().over(riskiest_first))

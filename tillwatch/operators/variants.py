@@ -41,8 +41,9 @@ def peer_group_flags(
     estate_flag = signals.check_rate_label(
         F.col("estate.low_cutoff"), F.col("estate.high_cutoff"), thresholds.min_transactions
     )
+    listed = stats.join(shop_directory(shops), "store_number")
     return (
-        signals.check_rate_flags(stats.join(shop_directory(shops), "store_number"), thresholds, peers)
+        signals.check_rate_flags(listed, thresholds, peers)
         .withColumn("estate", estate)
         .select(
             *CASHIER,
@@ -60,7 +61,8 @@ def peer_group_flags(
 def monthly_flags(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Signal 1 for each calendar month alone, with the cashier's label of the month before."""
     month = F.col("month_start")
-    tallies = tally(transactions, F.trunc("transaction_date", "month").alias("month_start"), *CASHIER)
+    sales = transactions.withColumn("month_start", F.trunc("transaction_date", "month"))
+    tallies = tally(sales, month, *CASHIER)
     stats = materialise(signals.check_rate_stats(tallies, "month_start")).where(month.isNotNull())
     in_month_order = Window.partitionBy(*CASHIER).orderBy(month)
     consecutive = F.lag(month).over(in_month_order) == F.add_months(month, -1)
@@ -124,6 +126,7 @@ def threshold_sensitivity(
         "normal": label == labels.NORMAL,
         "changed": label != first_label,
     }
+    # The scenarios number as many as the lists' combinations, whatever the data.
     counts = (
         alike.join(F.broadcast(scenarios), "min_tx")
         .groupBy(*choices)
@@ -148,6 +151,7 @@ def _scenario_cutoffs(
     def chosen(choice: str) -> Column:
         return F.coalesce(*(F.when(F.col(choice) == p, F.col(f"p{p}")) for p in choices[choice]))
 
-    cutoffs = signals.clamped_cutoffs(chosen("low_percentile"), chosen("high_percentile"), thresholds)
+    low, high = chosen("low_percentile"), chosen("high_percentile")
+    cutoffs = signals.clamped_cutoffs(low, high, thresholds)
     scenarios = grid(alike.sparkSession, **choices).join(percentiles, "min_tx", "left")
     return scenarios.withColumns(cutoffs).select(*choices, *cutoffs)

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.learning import anomalies, bands, forecast, mix_index, odds, risk, segments, shrinkage
+from tillwatch.learning import (
+    anomalies,
+    bands,
+    forecast,
+    mix_index,
+    odds,
+    risk,
+    segments,
+    shrinkage,
+)
 from tillwatch.operators import backtest, signals, targeting
 from tillwatch.operators.tallies import CASHIER_CATEGORY, tally
 from tillwatch.sources.landing import Landing

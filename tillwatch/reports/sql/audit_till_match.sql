@@ -13,5 +13,6 @@ LEFT JOIN sales
     AND abs(date_diff('second', test_purchase_datetime, transaction_datetime)) <= 600
 QUALIFY row_number() OVER (
     PARTITION BY report
-    ORDER BY abs(offset_seconds), offset_seconds, transaction_id NULLS LAST, id_check_complete NULLS LAST
+    ORDER BY abs(offset_seconds), offset_seconds,
+        transaction_id NULLS LAST, id_check_complete NULLS LAST
 ) = 1

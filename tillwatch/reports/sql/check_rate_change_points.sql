@@ -23,5 +23,6 @@ FROM splits
 WHERE transactions_before >= 30 AND transactions_after >= 30
 QUALIFY row_number() OVER (
     PARTITION BY store_number, user_id
-    ORDER BY abs(checks_before * transactions_after - checks_after * transactions_before) DESC, change_date
+    ORDER BY abs(checks_before * transactions_after - checks_after * transactions_before) DESC,
+        change_date
 ) = 1

@@ -24,7 +24,8 @@ labelled AS (
         CASE
             WHEN total_transactions <= 10 THEN 'Unscored - low volume'
             WHEN check_complete_rate - low_cutoff < 1e-14 THEN 'Very low - rarely checking ID'
-            WHEN high_cutoff - check_complete_rate < 1e-14 THEN 'Very high - checking almost everyone'
+            WHEN high_cutoff - check_complete_rate < 1e-14
+                THEN 'Very high - checking almost everyone'
             ELSE 'Normal'
         END AS check_rate_flag
     FROM monthly

@@ -6,6 +6,8 @@ SELECT
     first(store_number ORDER BY sales_there DESC, store_number) AS main_store,
     count(*) AS total_transactions,
     avg(id_check_complete::INT) AS check_rate
-FROM (SELECT *, count(*) OVER (PARTITION BY store_number, user_id) AS sales_there FROM cashier_sales)
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY store_number, user_id) AS sales_there FROM cashier_sales
+)
 GROUP BY user_id
 HAVING count(DISTINCT store_number) > 1

@@ -5,10 +5,13 @@ WITH low AS (
         lag(month_start) OVER (PARTITION BY store_number, user_id ORDER BY month_start)
             IS DISTINCT FROM month_start - INTERVAL 1 MONTH AS starts_run
     FROM monthly_check_rate_flags
-    WHERE starts_with(check_rate_flag, 'Very low') AND store_number IS NOT NULL AND user_id IS NOT NULL
+    WHERE starts_with(check_rate_flag, 'Very low')
+        AND store_number IS NOT NULL AND user_id IS NOT NULL
 ),
 runs AS (
-    SELECT *, sum(starts_run::INT) OVER (PARTITION BY store_number, user_id ORDER BY month_start) AS run
+    SELECT
+        *,
+        sum(starts_run::INT) OVER (PARTITION BY store_number, user_id ORDER BY month_start) AS run
     FROM low
 )
 SELECT

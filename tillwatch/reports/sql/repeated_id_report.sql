@@ -16,7 +16,9 @@ FROM (
         'test_purchases', test_purchase_id, store_number, test_purchase_date, test_purchase_time,
         user_id, category, [test_purchase_pass], received_at
     FROM audits
-) AS records (table_name, record_id, store_number, day, clock, user_id, category, flags, received_at)
+) AS records (
+    table_name, record_id, store_number, day, clock, user_id, category, flags, received_at
+)
 WHERE record_id IS NOT NULL
 GROUP BY table_name, record_id
 HAVING count(*) > 1

@@ -10,13 +10,18 @@ links AS (
 reachable AS (
     SELECT source, target FROM links
     UNION
-    SELECT reachable.source, links.target FROM reachable JOIN links ON links.source = reachable.target
+    SELECT reachable.source, links.target
+    FROM reachable
+    JOIN links ON links.source = reachable.target
 ),
 membership AS (
     SELECT source AS store_number, min(target) AS group_id FROM reachable GROUP BY ALL
 ),
 sizes AS (
-    SELECT group_id, count(DISTINCT store_number) AS group_shops, count(DISTINCT user_id) AS group_users
+    SELECT
+        group_id,
+        count(DISTINCT store_number) AS group_shops,
+        count(DISTINCT user_id) AS group_users
     FROM membership
     JOIN staff USING (store_number)
     GROUP BY ALL

@@ -1,7 +1,11 @@
 -- uses: sales, shops, latest_trading_date
 WITH numbers AS (
     SELECT store_number, bool_or(listed) AS listed
-    FROM (SELECT store_number, true AS listed FROM shops UNION SELECT store_number, false FROM sales)
+    FROM (
+        SELECT store_number, true AS listed FROM shops
+        UNION
+        SELECT store_number, false FROM sales
+    )
     WHERE store_number IS NOT NULL
     GROUP BY ALL
 )

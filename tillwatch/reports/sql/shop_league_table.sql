@@ -1,6 +1,9 @@
 -- uses: audits, shop_directory
 WITH results AS (
-    SELECT store_number, shop_name, region, count(*) AS n, count(*) FILTER (test_purchase_pass) / n AS p
+    SELECT
+        store_number, shop_name, region,
+        count(*) AS n,
+        count(*) FILTER (test_purchase_pass) / n AS p
     FROM audits
     JOIN shop_directory USING (store_number)
     GROUP BY store_number, shop_name, region

@@ -9,4 +9,6 @@ SELECT
         WHEN gap <= -0.15 THEN 'High - above own baseline'
         ELSE 'Normal'
     END AS category_check_rate_flag
-FROM (SELECT *, baseline_check_rate - category_check_rate AS gap FROM user_category_check_rate_stats)
+FROM (
+    SELECT *, baseline_check_rate - category_check_rate AS gap FROM user_category_check_rate_stats
+)

@@ -2,7 +2,7 @@
 WITH events (day, category, is_sale, checked, passed) AS (
     SELECT transaction_date, category, true, id_check_complete, NULL FROM sales
     UNION ALL
-    SELECT test_purchase_date, category, false, NULL, coalesce(test_purchase_pass, false) FROM audits
+    SELECT test_purchase_date, category, false, NULL, test_purchase_pass IS TRUE FROM audits
 ),
 weeks AS (
     SELECT

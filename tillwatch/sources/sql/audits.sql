@@ -14,7 +14,8 @@ FROM (
     SELECT
         *,
         try_cast(regexp_extract(test_purchase_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS day,
-        try_cast(regexp_extract(test_purchase_time, '^([01]\d|2[0-3])(:[0-5]\d){1,2}$') AS TIME) AS clock
+        try_cast(regexp_extract(test_purchase_time, '^([01]\d|2[0-3])(:[0-5]\d){1,2}$') AS TIME)
+            AS clock
     FROM test_purchases
 ) AS raw
 LEFT JOIN flag_words ON word = lower(raw.test_purchase_pass)

@@ -19,7 +19,8 @@ FROM (
     SELECT
         *,
         try_cast(regexp_extract(transaction_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS day,
-        try_cast(regexp_extract(transaction_time, '^([01]\d|2[0-3])(:[0-5]\d){1,2}$') AS TIME) AS clock
+        try_cast(regexp_extract(transaction_time, '^([01]\d|2[0-3])(:[0-5]\d){1,2}$') AS TIME)
+            AS clock
     FROM till_transactions
 ) AS raw
 LEFT JOIN flag_words AS checked ON checked.word = lower(raw.id_check_complete)

@@ -18,7 +18,13 @@ _SALE_FIELDS = (
     " category string, id_check_complete boolean"
 )
 _AUDIT_COLUMNS = (*CASHIER, "test_purchase_id", "test_purchase_datetime")
-_SALE_COLUMNS = (*CASHIER, "transaction_id", "transaction_datetime", "category", "id_check_complete")
+_SALE_COLUMNS = (
+    *CASHIER,
+    "transaction_id",
+    "transaction_datetime",
+    "category",
+    "id_check_complete",
+)
 
 
 class FailedAuditContext(StreamJob):
