@@ -82,8 +82,11 @@ def test_each_time_is_parsed_once(report, plan, name):
     assert plan(report(name)).count("try_cast(concat(transaction_date") == 1
 
 
-def test_judging_deliveries_shuffles_nothing(spark, sample_dir, plan):
-    assert "Exchange" not in plan(judge_deliveries(Landing(spark, sample_dir).deliveries()))
+def test_only_large_deliveries_are_shuffled(spark, sample_dir, plan):
+    text = plan(judge_deliveries(Landing(spark, sample_dir).deliveries(), 1000))
+    ordinary, large = text.split("Exchange")
+    assert "<= 1000" in ordinary
+    assert "> 1000" in large
 
 
 @pytest.fixture
@@ -102,9 +105,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(lopsided, how):
     assert_same_rows(salted_join(rows, lookup, ["key"], how), expected)
 
 
-def test_a_salted_join_splits_common_keys_between_tasks(spark, lopsided):
-    if spark.sparkContext.defaultParallelism < 4:
-        pytest.skip("needs several cores to spread over")
+def test_a_salted_join_splits_common_keys_between_tasks(lopsided):
     joined = salted_join(*lopsided, ["key"], "left").withColumn("task", F.spark_partition_id())
     largest_share = joined.groupBy("key", "task").count().agg(F.max("count")).first()[0]
     assert largest_share < 3000 * 0.8

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import parallelism
+
 HOT_KEY_SHARE = 0.005
 
 
@@ -20,22 +22,21 @@ def null_safe_join(
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     """At most ``1 / share`` values, including all that more than ``share`` of the rows have.
 
-    Each task keeps a summary of that fixed size. Running one task per core keeps the number of
-    summaries to merge independent of the size of the input.
+    Each task keeps a summary of that fixed size. The number of tasks, and so of summaries to
+    merge, follows the size of the cluster rather than that of the input.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    values = rows.select(value.alias("value")).coalesce(cores)
+    values = rows.select(value.alias("value")).coalesce(parallelism(rows.sparkSession))
     return values.freqItems(["value"], share).first()[0]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the common keys of ``rows`` over all cores.
+    """An inner, left, semi or anti join that spreads the common keys of ``rows`` over all tasks.
 
     A pass over the key columns finds the common keys, null included. Their rows are salted with
     the number of the partition they came from, which a retried task reproduces, and only their
     ``lookup`` rows are copied once per salt. All other keys join as they normally would.
     """
-    salts = rows.sparkSession.sparkContext.defaultParallelism
+    salts = parallelism(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     hot = key_hash.isin(frequent_values(rows, key_hash, HOT_KEY_SHARE))
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))

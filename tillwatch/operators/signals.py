@@ -24,9 +24,9 @@ from tillwatch.operators.tallies import (
     CASHIER_CATEGORY,
     check_pass_rate,
     check_rate,
+    combined_tally,
     latest_date,
     present,
-    roll_up,
     tally,
 )
 from tillwatch.storage.scratch import materialise
@@ -232,9 +232,14 @@ def cashier_profiles(category_tallies: DataFrame, thresholds: Thresholds = DEFAU
     """
     stats = category_tallies.repartition("user_id").withColumns(_category_stat_columns())
     is_issue = present(*CASHIER) & (F.col("category_check_rate_flag") == labels.BELOW_BASELINE)
-    issues = F.collect_list(F.when(is_issue, F.col("category"))).over(Window.partitionBy("user_id"))
-    listed = category_flags(stats, thresholds).withColumn("flagged_categories", sorted_list(issues))
-    return roll_up(listed, *CASHIER, "flagged_categories")
+    at_all_shops = F.flatten(F.collect_list("issues").over(Window.partitionBy("user_id")))
+    return (
+        category_flags(stats, thresholds)
+        .groupBy("user_id", "store_number")
+        .agg(*combined_tally(), F.collect_list(F.when(is_issue, F.col("category"))).alias("issues"))
+        .withColumn("flagged_categories", sorted_list(at_all_shops))
+        .drop("issues")
+    )
 
 
 def profile_cashiers(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:

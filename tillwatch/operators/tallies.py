@@ -39,10 +39,14 @@ def tally(transactions: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def combined_tally() -> list[Column]:
+    """The aggregates that add several tallies into one."""
+    return [*(F.sum(name).alias(name) for name in COUNTS), F.max("last_date").alias("last_date")]
+
+
 def roll_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     """Add tallies up to a coarser grain, or across batches."""
-    sums = [F.sum(name).alias(name) for name in COUNTS]
-    return tallies.groupBy(*keys).agg(*sums, F.max("last_date").alias("last_date"))
+    return tallies.groupBy(*keys).agg(*combined_tally())
 
 
 def check_rate() -> Column:

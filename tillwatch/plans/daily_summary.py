@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.tallies import present, tally
+from tillwatch.session import parallelism
 from tillwatch.storage.scratch import materialise
 from tillwatch.storage.tables import Table
 
@@ -35,9 +36,9 @@ class DailySummary:
             "added_transactions": F.lit(0).cast("long"),
             "late_batches": F.array().cast("array<string>"),
         }
-        # A date has one row per shop, so it fits one file, and every core can write some dates.
-        cores = transactions.sparkSession.sparkContext.defaultParallelism
-        days = _daily_counts(transactions).repartition(cores, "transaction_date")
+        # A date has one row per shop, so it fits one file, and every task can write some dates.
+        tasks = parallelism(transactions.sparkSession)
+        days = _daily_counts(transactions).repartition(tasks, "transaction_date")
         self.table.replace(days.withColumns(none_late))
 
     def add_late(self, transactions: DataFrame, batch_name: str) -> None:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs in."""
+"""Starting a Spark session, and finding out how much it can do at once."""
 
 from collections.abc import Mapping
 
@@ -18,3 +18,9 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from the deployment."""
     builder = SparkSession.builder.appName("tillwatch")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread work over. Cores alone understate a cluster that is growing."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)

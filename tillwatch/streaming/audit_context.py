@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions import clock
+from tillwatch.operators.joins import salted_join
 from tillwatch.operators.tallies import CASHIER, present
 from tillwatch.sources.feeds import AUDITS, TRANSACTIONS
 from tillwatch.storage.scratch import cached
@@ -90,11 +91,9 @@ class FailedAuditContext(StreamJob):
         width = self._reach_seconds
         audit_slot = clock.time_slot(tested_at, width)
         probes = fails.withColumn("slot", F.explode(F.array(audit_slot - 1, audit_slot)))
-        return (
-            sales.withColumn("slot", clock.time_slot(sold_at, width))
-            .join(probes, [*CASHIER, "slot"])
-            .where(sold_at.between(tested_at - clock.seconds(width), tested_at))
-        )
+        slotted = sales.withColumn("slot", clock.time_slot(sold_at, width))
+        near = salted_join(slotted, probes, [*CASHIER, "slot"], "inner")
+        return near.where(sold_at.between(tested_at - clock.seconds(width), tested_at))
 
 
 def _periods_between(table: BatchTable, rows: DataFrame, start: Column, end: Column) -> list[str]:
