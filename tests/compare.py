@@ -32,10 +32,12 @@ def sql_rows(data_dir: str, uses: str, query: str = "", **only: str) -> list[tup
     return run_sql(data_dir, expand(f"-- uses: {uses}\n{query or f'FROM {uses}'}"), **only)[1]
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> int:
+    """The same columns and rows as ``query`` gives. Returns how many rows that is."""
     columns, expected = run_sql(data_dir, query)
     assert result.columns == columns
     assert_same_rows(result, expected)
+    return len(expected)
 
 
 def assert_same_rows(result: DataFrame, expected: Iterable[Sequence], tolerance=1e-9) -> None:

@@ -95,7 +95,7 @@ def lopsided(spark, settings) -> tuple[DataFrame, DataFrame]:
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(9000, numPartitions=32).withColumn("key", key)
-    return rows, spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    return rows, spark.range(0, 9000, 2).selectExpr("CAST(id AS INT) AS key", "-id AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

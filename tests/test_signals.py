@@ -126,9 +126,11 @@ def test_day_ninety_is_recent_and_so_is_the_future(spark, tmp_path):
     assert ages == {"2025-04-01": 90, "2025-06-30": 0, "2025-07-02": -2}
 
 
-def test_nothing_is_recent_without_a_dated_sale(spark, tmp_path):
+def test_nothing_is_recent_without_a_dated_sale_or_a_given_date(spark, tmp_path):
     data_dir = land(tmp_path, [sale(day=None)], [audit()])
     assert training.recent_test_purchase_fails(spark, data_dir).isEmpty()
+    (fail,) = training.recent_test_purchase_fails(spark, data_dir, as_of="2025-07-03").collect()
+    assert fail.days_since_fail == 3
 
 
 def test_signals_are_combined_per_cashier(spark, tmp_path):

@@ -50,6 +50,13 @@ def test_a_table_exists_once_written_even_without_rows(spark, tmp_path, frame):
     assert table.exists()
 
 
+def test_rows_are_stored_with_the_declared_columns_and_types(spark, table):
+    rows = spark.createDataFrame([("spare", 7, JUNE)], "note string, amount int, day date")
+    table.replace(rows)
+    stored = spark.read.parquet(f"{table.path}/period=2025-06-01")
+    assert stored.dtypes == [("day", "date"), ("amount", "bigint")]
+
+
 def test_a_failed_write_keeps_the_table(table, frame):
     def spoil(rows):
         return rows.withColumn("amount", F.raise_error(F.lit("bad row")).cast("long"))

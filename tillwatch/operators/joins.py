@@ -41,5 +41,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot = key_hash.isin(frequent_values(rows, key_hash, HOT_KEY_SHARE))
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot, salts - 1).otherwise(0)
+    # Equal keys hash alike only if they have the same type.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -100,6 +100,7 @@ def check_rate_flags(
         bounded = null_safe_join(stats, materialise(bounds), by, "left")
     else:
         bounded = stats.withColumn("bounds", bounds.scalar())
+    # A group in which nobody has enough sales has no bounds, and gets the floor and the ceiling.
     cutoffs = clamped_cutoffs(F.col("bounds.low_cutoff"), F.col("bounds.high_cutoff"), thresholds)
     label = check_rate_label(F.col("low_cutoff"), F.col("high_cutoff"), thresholds.min_transactions)
     return bounded.withColumns(cutoffs).withColumn("check_rate_flag", label).drop("bounds")
@@ -168,7 +169,7 @@ def recent_fails(
 ) -> DataFrame:
     """Per user, the sorted categories of their recent fails, one entry for each fail.
 
-    Repeats cross the shuffle as counts and are only spelt out in the result.
+    Repeats cross the shuffle as daily counts and are only spelt out in the result.
     """
     counted = F.when(present("category"), F.struct("category", "fails"))
     repeats = F.transform(
@@ -176,8 +177,6 @@ def recent_fails(
     )
     return (
         fail_tallies.where(is_recent("test_purchase_date", today, thresholds))
-        .groupBy("user_id", "category")
-        .agg(F.sum("fails").alias("fails"))
         .groupBy("user_id")
         .agg(sorted_list(F.flatten(repeats)).alias("failed_categories"))
     )
@@ -242,7 +241,7 @@ def cashier_profiles(category_tallies: DataFrame, thresholds: Thresholds = DEFAU
     )
 
 
-def profile_cashiers(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+def stored_profiles(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """``cashier_profiles``, stored after a single pass over the transactions."""
     return materialise(cashier_profiles(tally(transactions, *CASHIER_CATEGORY), thresholds))
 
@@ -286,7 +285,7 @@ def training_flags(
     transactions: DataFrame, audits: DataFrame, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """All four signals for every cashier, from a single pass over the transactions."""
-    profiles = profile_cashiers(transactions, thresholds)
+    profiles = stored_profiles(transactions, thresholds)
     return flags_from_profiles(profiles, tally_fails(audits), thresholds)
 
 

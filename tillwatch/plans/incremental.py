@@ -6,19 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import signals
-from tillwatch.operators.tallies import CASHIER_CATEGORY, COUNTS, latest_date, roll_up, tally
+from tillwatch.operators import history, signals
+from tillwatch.operators.tallies import latest_date
 from tillwatch.sources.feeds import RECEIVED_AT, Feed
 from tillwatch.sources.landing import Landing
 from tillwatch.storage.scratch import materialise, scratch_folder
 from tillwatch.storage.tables import UNDATED, RunningState, Table
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
-_TALLY_SCHEMA = (
-    "store_number string, user_id string, category string, last_date date, "
-    + ", ".join(f"{name} bigint" for name in COUNTS)
-)
-_FAIL_SCHEMA = "user_id string, category string, test_purchase_date date, fails bigint"
 _LOG_SCHEMA = (
     "batch_month date, new_transactions bigint, new_audits bigint, today date,"
     " check_rate_flags bigint, pass_rate_flags bigint, recent_fail_flags bigint,"
@@ -38,8 +33,7 @@ class IncrementalFlags:
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULTS) -> None:
         self._thresholds = thresholds
-        self._tallies = RunningState(spark, f"{folder}/state/tallies", _TALLY_SCHEMA)
-        self._fails = RunningState(spark, f"{folder}/state/fails", _FAIL_SCHEMA)
+        self._history = RunningState(spark, f"{folder}/state/history", history.SCHEMA)
         self.flags = Table(spark, f"{folder}/training_flags", signals.FLAGS_SCHEMA)
         self.log = Table(spark, f"{folder}/refresh_log", _LOG_SCHEMA, dated_by="batch_month")
 
@@ -52,13 +46,10 @@ class IncrementalFlags:
         done = self.log.periods()
         if month.isoformat() in done:
             return
-        step = len(done)
-        new_tallies, new_fails = tally(transactions, *CASHIER_CATEGORY), signals.tally_fails(audits)
-        tallies = self._tallies.advance(
-            step, lambda earlier: roll_up(earlier.unionByName(new_tallies), *CASHIER_CATEGORY)
-        )
-        fails = self._fails.advance(step, lambda earlier: earlier.unionByName(new_fails))
-        profiles = materialise(signals.cashier_profiles(tallies, self._thresholds))
+        arrived = history.summarise(transactions, audits)
+        state = self._history.advance(len(done), lambda earlier: history.combine(earlier, arrived))
+        sales, fails = history.category_tallies(state), history.fail_tallies(state)
+        profiles = materialise(signals.cashier_profiles(sales, self._thresholds))
         self.flags.replace(signals.flags_from_profiles(profiles, fails, self._thresholds))
 
         batch = {

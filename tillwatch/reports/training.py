@@ -1,6 +1,9 @@
 """Who may need training: each signal, the combined flags, and ways to act on or question them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators import backtest, corrections, priorities, scorecards, signals, variants
 from tillwatch.operators.tallies import CASHIER, CASHIER_CATEGORY, latest_date, tally
@@ -69,11 +72,15 @@ def recent_test_purchase_fails(
     spark: SparkSession,
     data_dir: str,
     thresholds: Thresholds = DEFAULTS,
+    as_of: date | str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Signal 3: recently failed audits with their age, also exported as CSV."""
+    """Signal 3: recently failed audits with their age, also exported as CSV.
+
+    Ages count back from the latest sale, or from ``as_of``, which saves reading the sales.
+    """
     landing = Landing(spark, data_dir)
-    today = latest_date(landing.transactions())
+    today = F.lit(date.fromisoformat(str(as_of))) if as_of else latest_date(landing.transactions())
     fails = signals.recent_audit_fails(landing.audits(), today, thresholds)
     return export_model(fails, "recent_test_purchase_fails", output_dir or scratch_folder(spark))
 

@@ -4,20 +4,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that can only be given before the session starts.
+STARTUP_SETTINGS = {
     # The iterative and month-by-month jobs cycle through more generated classes than the default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of each plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that apply unless the deployment has chosen otherwise.
+DEFAULT_SETTINGS = {
+    # Sales arrive roughly in date order, so a task can write its few months without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The live training flags keep a tally per cashier and category, too many for the JVM's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from the deployment."""
     builder = SparkSession.builder.appName("tillwatch")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

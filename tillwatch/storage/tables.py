@@ -10,6 +10,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.storage import files
 from tillwatch.storage.scratch import materialise
@@ -68,11 +69,15 @@ class _DatedFolder:
         schema = ", ".join([self.schema, "period string", *subfolder_fields])
         return _read(self.spark, schema, paths, basePath=self.path).drop("period")
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and with its types."""
+        schema = StructType.fromDDL(self.schema)
+        return rows.select(*schema.names).to(schema)
+
     def _swap_in(self, rows: DataFrame, **subfolders: Column) -> None:
         """Replace just the subfolders that get rows, and only once every task has succeeded."""
-        columns = _read(self.spark, self.schema, []).columns
         subfolders = {"period": self._period(), **subfolders}
-        writer = rows.select(*columns).withColumns(subfolders).write.partitionBy(*subfolders)
+        writer = self._conform(rows).withColumns(subfolders).write.partitionBy(*subfolders)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
@@ -106,7 +111,8 @@ class Table(_DatedFolder):
         """
         self.finish_update()
         if periods:
-            change(self.read(periods)).write.mode("overwrite").parquet(self._pending_rows)
+            changed = self._conform(change(self.read(periods)))
+            changed.write.mode("overwrite").parquet(self._pending_rows)
             files.write_note(self.spark, self._pending_note, json.dumps(sorted(periods)))
             self.finish_update()
 

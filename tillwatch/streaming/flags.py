@@ -1,11 +1,9 @@
 """The training flags, kept current as sales and audit reports arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.operators import signals
-from tillwatch.operators.tallies import CASHIER_CATEGORY, present, tally
+from tillwatch.operators import history, signals
 from tillwatch.sources.feeds import AUDITS, TRANSACTIONS
 from tillwatch.storage.tables import Table
 from tillwatch.streaming.job import StreamJob
@@ -30,21 +28,11 @@ class LiveTrainingFlags(StreamJob):
         self.flags = Table(spark, f"{folder}/live_training_flags", signals.FLAGS_SCHEMA)
 
     def writers(self, uploads: DataFrame, reports: DataFrame) -> dict[str, DataStreamWriter]:
-        # A query may hold one aggregation, so fails are tallied with the sales; only they have an
-        # audit date.
-        fails = (
-            AUDITS.typed(reports)
-            .where(~F.col("test_purchase_pass") & present("test_purchase_date"))
-            .select("user_id", "category", "test_purchase_date")
-        )
-        events = TRANSACTIONS.typed(uploads).unionByName(fails, allowMissingColumns=True)
-        tallies = tally(events, *CASHIER_CATEGORY, "test_purchase_date")
-        return {"flags": tallies.writeStream.outputMode("complete").foreachBatch(self._relabel)}
+        state = history.summarise(TRANSACTIONS.typed(uploads), AUDITS.typed(reports))
+        return {"flags": state.writeStream.outputMode("complete").foreachBatch(self._relabel)}
 
     def _relabel(self, state: DataFrame, batch_id: int) -> None:
-        tallies = self._materialise(state, "live_tallies")
-        is_fail = present("test_purchase_date")
-        fails = tallies.where(is_fail).withColumnRenamed("transactions", "fails")
-        profiles = signals.cashier_profiles(tallies.where(~is_fail), self._thresholds)
-        profiles = self._materialise(profiles, "live_profiles")
+        state = self._materialise(state, "live_history")
+        sales, fails = history.category_tallies(state), history.fail_tallies(state)
+        profiles = self._materialise(signals.cashier_profiles(sales, self._thresholds), "profiles")
         self.flags.replace(signals.flags_from_profiles(profiles, fails, self._thresholds))

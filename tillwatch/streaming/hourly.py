@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwatch.functions.clock import hour_start
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.quality import LATE_AFTER_HOURS, arrived_late
-from tillwatch.operators.tallies import check_rate, present, tally
+from tillwatch.operators.tallies import check_rate, tally, with_known
 from tillwatch.sources.feeds import RECEIVED_AT, TRANSACTIONS
 from tillwatch.storage.scratch import cached
 from tillwatch.storage.tables import BatchTable, Table
@@ -48,14 +48,13 @@ class HourlyShopChecks(StreamJob):
 
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
         moment, late = F.col("transaction_datetime"), arrived_late(self._late_after_hours)
-        sales = TRANSACTIONS.typed(uploads, "received_at").withColumn(
-            "reason", F.when(moment.isNull(), "untimed").when(late, "late")
-        )
-        counted = sales.where(~present("reason")).withColumn("hour_start", hour_start(moment))
-        figures = tally(counted, *_KEYS).select(
+        sales = TRANSACTIONS.typed(uploads, "received_at")
+        counted = with_known(sales, "transaction_datetime").where(~late)
+        figures = tally(counted, "store_number", hour_start(moment).alias("hour_start")).select(
             *_KEYS, "transactions", "checks", check_rate().alias("check_rate")
         )
-        uncounted = sales.where(present("reason"))
+        reason = F.when(moment.isNull(), "untimed").otherwise("late")
+        uncounted = sales.where(F.coalesce(late, F.lit(True))).withColumn("reason", reason)
         return {
             "hourly": figures.writeStream.outputMode("update").foreachBatch(self._upsert),
             "uncounted": uncounted.writeStream.foreachBatch(self.set_aside.append),
