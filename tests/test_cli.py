@@ -5,6 +5,7 @@ import pytest
 
 from tests.records import amendment, audit, land, sale, sales, shop, write_inputs
 from tillwatch.cli import main
+from tillwatch.session import start_session
 
 
 @pytest.fixture
@@ -51,6 +52,11 @@ def test_a_report_takes_its_own_settings_and_no_others(run, tmp_path, caplog):
     assert "no setting called lookback_days" in caplog.text
 
 
+def test_tuning_yields_to_the_deployment(settings):
+    settings({"spark.sql.maxConcurrentOutputFileWriters": "3"})
+    assert start_session().conf.get("spark.sql.maxConcurrentOutputFileWriters") == "3"
+
+
 def test_scan_reads_a_folder_of_files(run, tmp_path):
     folder = write_inputs(tmp_path, [sale("ann"), sale("bo")], [audit("cy")])
     assert sorted(row.user_id for row in run("scan", "till_transactions", folder)) == ["ann", "bo"]

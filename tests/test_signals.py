@@ -174,7 +174,10 @@ def test_every_signal_follows_the_thresholds(spark, tmp_path):
     assert spark.sql("SELECT pass_rate_flag FROM training_flags").first() == (HIGH_PASS_RATE,)
 
 
-@pytest.mark.parametrize("mistake", [{"high_percentile": 85}, {"lookback_days": -1}])
+@pytest.mark.parametrize(
+    "mistake",
+    [{"high_percentile": 85}, {"low_floor": "5%"}, {"lookback_days": -1}, {"lookback_days": 1.5}],
+)
 def test_impossible_thresholds_are_refused(mistake):
     with pytest.raises(ValueError, match=next(iter(mistake))):
         Thresholds(**mistake)

@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_same_rows, sql_rows
 from tests.faults import stopped_after
 from tests.records import land, sale, sales
+from tillwatch.sources.feeds import TRANSACTIONS
 from tillwatch.storage.tables import BatchTable, Table
 from tillwatch.streaming.alerts import ZeroCheckAlerts
 from tillwatch.streaming.audit_context import FailedAuditContext
@@ -58,6 +59,21 @@ def test_ingest_stores_or_quarantines_every_row_once(spark, messy_dir, tmp_path)
     assert {row.transaction_date for row in bad_dates} == {"2025-02-30", "2025-6-1"}
 
 
+def test_a_job_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
+    inbox = tmp_path / "inbox" / TRANSACTIONS.name
+    inbox.mkdir(parents=True)
+    job = TransactionIngest(spark, str(tmp_path))
+    (query,) = job.start(str(inbox.parent), interval="100 milliseconds")
+    try:
+        for count, user in enumerate(["ann", "bo"], start=1):
+            upload = Path(land(tmp_path / user, [sale(user)]), f"{TRANSACTIONS.name}.parquet")
+            (inbox / f"{user}.parquet").hardlink_to(upload)
+            query.processAllAvailable()
+            assert job.transactions.read().count() == count
+    finally:
+        query.stop()
+
+
 def test_copies_are_dropped_across_batches_and_restarts(spark, messy_dir, tmp_path):
     job = DeduplicatedIngest(spark, str(tmp_path))
     feed_in_waves(job, messy_dir, (BatchTable, "append"))

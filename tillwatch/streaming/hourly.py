@@ -9,7 +9,6 @@ from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.quality import LATE_AFTER_HOURS, arrived_late
 from tillwatch.operators.tallies import check_rate, tally, with_known
 from tillwatch.sources.feeds import RECEIVED_AT, TRANSACTIONS
-from tillwatch.storage.scratch import cached
 from tillwatch.storage.tables import BatchTable, Table
 from tillwatch.streaming.job import StreamJob
 
@@ -62,9 +61,9 @@ class HourlyShopChecks(StreamJob):
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         """The changed hours come with their totals so far, so a repeated batch is harmless."""
+        changed = self._materialise(changed, "changed_hours")
 
         def overlay(stored: DataFrame) -> DataFrame:
             return null_safe_join(stored, changed, _KEYS, "left_anti").unionByName(changed)
 
-        with cached(changed):
-            self.hours.update(self.hours.periods_of(changed), overlay)
+        self.hours.update(self.hours.periods_of(changed), overlay)

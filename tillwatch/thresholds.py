@@ -46,6 +46,8 @@ class Thresholds:
     def __post_init__(self) -> None:
         for field in fields(self):
             value = getattr(self, field.name)
+            if not isinstance(value, int | field.type):
+                raise ValueError(f"{field.name} must be of type {field.type.__name__}: {value!r}")
             if field.type is float and not 0 <= value <= 1:
                 raise ValueError(f"{field.name} must lie between 0 and 1, got {value}")
             if field.type is int and value < 0:
