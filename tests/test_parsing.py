@@ -1,4 +1,4 @@
-"""The typing rules and the wall-clock arithmetic, value by value."""
+"""The typing rules and the wall-clock arithmetic, on sound and corrupt made-up values."""
 
 from datetime import date, datetime
 

@@ -117,7 +117,7 @@ def test_bad_input_changes_no_export_and_empty_input_leaves_headers(spark, tmp_p
     assert_exports_match(output, land(tmp_path / "landed"))
 
 
-# Deliberately corrupt inputs.
+# Corrupt inputs, made up for the test.
 @pytest.mark.parametrize(
     ("lines", "complaint"),
     [

@@ -1 +1,5 @@
-"""Transformations from typed DataFrames to results, with no paths or side outputs."""
+"""Transformations from typed DataFrames to results.
+
+They take no paths and keep no tables. Those that need an intermediate result several times compute
+it at once into scratch space, so calling them can start Spark jobs.
+"""

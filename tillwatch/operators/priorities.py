@@ -1,4 +1,4 @@
-"""What managers do with the training flags: where to start, what to teach, what has changed."""
+"""Where managers should act: whom to see first, what to teach, and what has changed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

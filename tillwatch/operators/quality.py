@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import clock, parsing
 from tillwatch.operators.grids import grid
+from tillwatch.operators.joins import salted_join
 from tillwatch.operators.shops import at_unlisted_shops
 from tillwatch.operators.tallies import (
     CASHIER,
@@ -90,10 +91,16 @@ def store_key_collisions(
 
 
 def repeated_ids(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Ids that a dated feed holds more than once. One version means copies; more, a conflict."""
+    """Ids that a dated feed holds more than once. One version means copies; more, a conflict.
+
+    Few ids repeat, so hashes of the ids are counted first, and whole rows are compared only where
+    a hash occurs twice.
+    """
     record_id = f"{feed.event}_id"
+    hashed = rows.where(present(record_id)).withColumn("id_hash", F.xxhash64(record_id))
+    suspects = materialise(hashed.groupBy("id_hash").count().where("count > 1").drop("count"))
     versions = (
-        rows.where(present(record_id))
+        salted_join(hashed, suspects, ["id_hash"], "left_semi")
         .groupBy(*feed.fields)
         .agg(
             F.count("*").alias("copies"),

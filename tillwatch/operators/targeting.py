@@ -49,6 +49,11 @@ def visit_plan(risks: DataFrame, categories: list[str], budget: int) -> DataFram
     Every shop's riskiest cashier is visited before any shop's second, and so on; where the budget
     runs out, the higher risks win. The ``categories`` are then dealt to the visits in turn. A
     cashier who does not sell the one dealt is tested on their riskiest instead.
+
+    Columns:
+        store_number, visit, user_id: The shop, the visit's number there, and whom to test.
+        cashier_risk: Their mean chance of failing, over the categories they sell.
+        category, fail_probability: What to try to buy, and their chance of failing on that.
     """
     risks = materialise(risks)
     # A decimal mean keeps near ties in the same order on every run.
