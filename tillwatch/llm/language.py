@@ -104,16 +104,16 @@ def count_trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     wanted[0] = True
     kept = np.flatnonzero(wanted)
     letters = letters[kept]
-    owners = owners_of(np.searchsorted(kept[1:-1], offsets + np.arange(len(offsets))))
+    owners = owners_of(np.searchsorted(kept[1:], offsets + np.arange(len(offsets)) + 1))
 
     present = np.bincount(letters) > 0
     alphabet, size = np.flatnonzero(present), int(present.sum())
     key_type = np.uint32 if len(texts) * size**3 < 1 << 32 else np.int64
     digits = (np.cumsum(present) - 1).astype(key_type)[letters]
-    keys = owners.astype(key_type)
+    keys = owners[1:].astype(key_type)
     for place in range(3):
         keys = keys * size + digits[place : place + len(keys)]
-    keys.sort()
+    keys = np.sort(keys[owners[:-1] == owners[1:]])
     firsts, counts = runs(keys)
     keys, trigrams = keys[firsts].astype(np.int64), 0
     for place in range(3):
