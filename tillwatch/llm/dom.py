@@ -172,6 +172,8 @@ class _Builder:
                 break
 
     def _end_implied(self, tag: str) -> None:
+        if self._stack[-1].unseen and any(map(self._open.get, NOT_PROSE)):
+            return
         while (block := self._block()) == "p" or block in HEADINGS or block in ENDS.get(tag, ()):
             self.end(block)
 
