@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -98,15 +99,21 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_string(), len(self), buffers)
 
+    def first_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The first eight bytes of each stretch as one integer, filled up with zeros."""
+        return self._eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+    @cached_property
+    def _eights(self) -> np.ndarray:
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+
     def hash_spans(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each stretch of bytes, read eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
 
         def chunk(at: np.ndarray, stop: np.ndarray) -> np.ndarray:
             left = stop - at
-            content = eights[at] & _LOW_BYTES[np.minimum(left, 8)]
-            return mix(content + left.astype(np.uint64) * GOLDEN)
+            return mix(self.first_bytes(at, left) + left.astype(np.uint64) * GOLDEN)
 
         hashes = chunk(starts, stops)
         long = np.flatnonzero(stops - starts > 8)

@@ -18,7 +18,6 @@ from tillwatch.llm.pieces import PieceMemo, read_tokenizer
 from tillwatch.llm.tasks import array_function, text_function, whole_text, with_fields
 from tillwatch.llm.transducer import Decoder, Encoder, Vocabulary
 
-PORTION_BYTES = 2 << 20
 IDS_AT_ONCE = 4096
 
 
@@ -26,7 +25,7 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Add the ``token_ids`` of each ``text`` and their number, ``n_tokens``."""
     spec = read_tokenizer(tokenizer)
     fields = "token_ids array<int>, n_tokens long"
-    apply = text_function(documents.sparkSession, lambda texts: _encode(spec, texts), fields, PORTION_BYTES)
+    apply = text_function(documents.sparkSession, lambda texts: _encode(spec, texts), fields)
     return with_fields(documents, apply(whole_text()))
 
 
@@ -46,7 +45,7 @@ def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
         return [ids, counts, _decode(spec, ids)]
 
     fields = "token_ids array<int>, n_tokens long, decoded string"
-    apply = text_function(documents.sparkSession, there_and_back, fields, PORTION_BYTES)
+    apply = text_function(documents.sparkSession, there_and_back, fields)
     return with_fields(documents, apply(whole_text()))
 
 

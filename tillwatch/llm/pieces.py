@@ -1,21 +1,25 @@
 """Encoding each distinct word once, since a corpus says the same words over and over.
 
-The supported tokenizers never let a token run from a word into the white space after it. A text
-can therefore be cut there, and its ids are those of its pieces in order.
+The supported tokenizers never let a token run from a word into the white space or punctuation
+after it. A text can therefore be cut there, and its ids are those of its pieces in order.
 """
 
 import json
 import os
-from array import array
+import string
 from collections.abc import Callable, Iterable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 
-from tillwatch.llm.arrays import WHITE_SPACE, Texts, byte_set, offsets_of, ranges
+from tillwatch.llm.arrays import GOLDEN, WHITE_SPACE, Texts, byte_set, mix, offsets_of, ranges
 
-REMEMBERED_PIECES = 300_000
-REMEMBERED_CHARS = 64
+MEMO_SLOTS = 1 << 21
+# A piece of up to this many bytes fits, with its length, into a key of three integers.
+KEY_BYTES = 23
+PROBES = 6
+IDS_PER_SLOT = 3
 
 # The word pattern of the tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -27,7 +31,9 @@ _SAFE_STEPS = (
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False},
 )
-_SPACE = byte_set(WHITE_SPACE)
+_MARKS = b".,;:!?#$%&*)"
+_SPACE, _MARK = byte_set(WHITE_SPACE), byte_set(_MARKS)
+_LETTER = byte_set(string.ascii_letters.encode())
 # The last byte but one of every white space character outside ASCII.
 _IN_WIDE_SPACE = byte_set(b"\x80\x81\x9a\xc2")
 
@@ -45,6 +51,7 @@ def read_tokenizer(path: str) -> str:
         steps += stage.get("normalizers") or stage.get("pretokenizers") or [stage]
     model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
+    special_bytes = "".join(token["content"] for token in spec["added_tokens"]).encode()
     supported = (
         spec["model"]["type"] == "BPE"
         and all(any(safe.items() <= step.items() for safe in _SAFE_STEPS) for step in steps)
@@ -53,7 +60,7 @@ def read_tokenizer(path: str) -> str:
         and (spec["decoder"] is None or spec["decoder"]["type"] == "ByteLevel")
         and not any(map(spec["model"].get, model_options))
         and not any(any(map(token.get, token_options)) for token in spec["added_tokens"])
-        and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
+        and set(WHITE_SPACE + _MARKS).isdisjoint(special_bytes)
     )
     if not supported:
         raise ValueError(f"{path} is not a byte-level BPE tokenizer that splits at white space")
@@ -63,40 +70,93 @@ def read_tokenizer(path: str) -> str:
 class PieceMemo:
     """Encodes texts through ``encode``, which is asked only for pieces that are not remembered.
 
-    Memory is bounded by keeping two generations: a piece that goes unused for one is forgotten.
+    The memory is a hash table of a fixed number of ``slots``, about 50 bytes each, which is
+    searched for all pieces at once. Keys are the pieces' own bytes. A full table starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
-        self._encode = encode
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], slots: int = MEMO_SLOTS):
+        self._encode, self._slots = encode, slots
+        self._forget()
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them."""
-        data = texts.data
-        space = _SPACE[data]
-        edge = np.zeros(len(data) + 1, bool)
-        edge[1:-1] = space[1:] & ~space[:-1]
-        edge[2:-1] &= ~_IN_WIDE_SPACE[data[:-2]]
-        edge[texts.offsets] = True
-        cuts = np.flatnonzero(edge)
-
-        pieces = Texts(data, cuts).strings().dictionary_encode()
-        encoded = Texts.of(self._look_up(pieces.dictionary.to_pylist()))
-        starts, which = encoded.offsets // 4, pieces.indices.to_numpy()
-        lengths = np.diff(starts)[which]
-        ids = encoded.data.view(np.int32)[ranges(starts[which], lengths)]
+        if self._entries > 0.7 * self._slots or self._used > IDS_PER_SLOT * self._slots:
+            self._forget()
+        cuts = _cuts(texts)
+        keys = _keys(texts, cuts)
+        places = self._look_up(keys)
+        absent = np.flatnonzero(places < 0)
+        unknown = Texts(texts.data, cuts).strings().take(absent).dictionary_encode()
+        which = unknown.indices.to_numpy()
+        places[absent] = self._store(list(self._encode(unknown.dictionary.to_pylist())))[which]
+        distinct = absent[np.unique(which, return_index=True)[1]]
+        self._remember(keys[:, distinct], places[distinct])
+
+        lengths = places & 0xFFFFFFFF
+        ids = self._ids[ranges(places >> 32, lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(cuts, texts.offsets)]
 
-    def _look_up(self, pieces: list[str]) -> list[bytes]:
-        if len(self._recent) >= REMEMBERED_PIECES:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, pieces))
-        absent = {pieces[at]: at for at, ids in enumerate(found) if ids is None}
-        unknown = [piece for piece in absent if piece not in self._older]
-        fresh = dict(zip(unknown, (array("i", ids).tobytes() for ids in self._encode(unknown))))
-        for piece, at in absent.items():
-            found[at] = fresh[piece] if piece in fresh else self._older.pop(piece)
-            if len(piece) <= REMEMBERED_CHARS:
-                self._recent[piece] = found[at]
-        return found
+    def _forget(self) -> None:
+        # A row is a key and a place: where the piece's ids start in ``_ids``, and their number.
+        self._table = np.zeros((self._slots + PROBES, 4), np.uint64)
+        self._ids = np.zeros((IDS_PER_SLOT + 1) * self._slots, np.int32)
+        self._entries = self._used = 0
+
+    def _store(self, encoded: list[list[int]]) -> np.ndarray:
+        offsets = self._used + offsets_of(list(map(len, encoded)))
+        if offsets[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, offsets[-1])
+        self._ids[self._used : offsets[-1]] = np.fromiter(chain.from_iterable(encoded), np.int32)
+        self._used = offsets[-1]
+        return offsets[:-1] << 32 | np.diff(offsets)
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        places = np.full(keys.shape[1], -1)
+        sought, slots = np.arange(len(places)), self._first_slots(keys)
+        for _ in range(PROBES):
+            *held, place = self._table.take(slots, axis=0).T
+            taken = held[2] > 0
+            found = taken & (held[0] == keys[0]) & (held[1] == keys[1]) & (held[2] == keys[2])
+            places[sought[found]] = place[found]
+            going = np.flatnonzero(taken & ~found)
+            sought, slots, keys = sought[going], slots[going] + 1, keys[:, going]
+        return places
+
+    def _remember(self, keys: np.ndarray, places: np.ndarray) -> None:
+        fits = keys[2] > 0
+        rows = np.vstack([keys, places.astype(np.uint64)]).T[fits]
+        slots = self._first_slots(keys)[fits]
+        self._entries += len(rows)
+        for _ in range(PROBES):
+            free = np.flatnonzero(self._table[slots, 2] == 0)
+            settled = free[np.unique(slots[free], return_index=True)[1]]
+            self._table[slots[settled]] = rows[settled]
+            rows, slots = np.delete(rows, settled, axis=0), np.delete(slots, settled) + 1
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
+        hashes = mix((keys[2] * GOLDEN + keys[1]) * GOLDEN + keys[0])
+        return ((hashes >> 32) * self._slots >> 32).astype(np.int64)
+
+
+def _cuts(texts: Texts) -> np.ndarray:
+    """Where pieces start: at white space after a word, and at a mark after a letter."""
+    data, space = texts.data, _SPACE[texts.data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[1:-1] = space[1:] & ~space[:-1]
+    after_wide = 2 + np.flatnonzero(edge[2:-1] & (data[1:-1] >= 0x80))
+    edge[after_wide] = ~_IN_WIDE_SPACE[data[after_wide - 2]]
+    marks = 1 + np.flatnonzero(_MARK[data[1:]])
+    edge[marks] = _LETTER[data[marks - 1]]
+    edge[texts.offsets] = True
+    return np.flatnonzero(edge)
+
+
+def _keys(texts: Texts, cuts: np.ndarray) -> np.ndarray:
+    """Three rows that hold each piece's bytes and length. The last is 0 if they do not fit."""
+    starts, lengths = cuts[:-1], np.diff(cuts)
+    keys = np.zeros((3, len(starts)), np.uint64)
+    for row, skipped in enumerate((0, 8, 16)):
+        long = np.flatnonzero((lengths > skipped) & (lengths <= KEY_BYTES))
+        keys[row, long] = texts.first_bytes(starts[long] + skipped, lengths[long] - skipped)
+    keys[2] |= (lengths * (lengths <= KEY_BYTES)).astype(np.uint64) << 56
+    return keys

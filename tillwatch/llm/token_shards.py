@@ -26,7 +26,8 @@ from tillwatch.llm.pieces import PieceMemo, read_tokenizer
 from tillwatch.llm.tasks import map_batches, text_portions, tuples, whole_text
 from tillwatch.session import parallelism
 
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
+PIECES_AT_ONCE = 32
 
 _GRAMMAR = ("alphabet", "rules", "rule_lengths", "sequence")
 _SHARDS = (
@@ -135,8 +136,9 @@ def _encoder(spec: str) -> PieceMemo:
     tokenizer.no_padding()
 
     def encode(pieces: list[str]) -> Iterator[list[int]]:
-        for at in range(0, len(pieces), 1024):
-            encodings = tokenizer.encode_batch_fast(pieces[at : at + 1024], add_special_tokens=False)
-            yield from (encoding.ids for encoding in encodings)
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces[at : at + PIECES_AT_ONCE]
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
 
     return PieceMemo(encode)
