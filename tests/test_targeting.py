@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, keyed, sql_rows
-from tests.records import audit, land, sale, sales, typed_sales
+from tests.records import audit, land, sale, sales, shop, typed_sales
 from tillwatch.learning import risk
 from tillwatch.operators import targeting
 from tillwatch.reports import audits, predictions
@@ -130,7 +130,7 @@ def test_every_shop_is_visited_before_any_is_visited_again(spark, budget, expect
         [(store, user, "wine", p) for store, staff in shops.items() for user, p in staff.items()],
         "store_number string, user_id string, category string, fail_probability double",
     )
-    plan = targeting.visit_plan(risks, ["beer", "wine"], budget)
+    plan = targeting.visit_plan(risks, budget)
     assert keyed(plan, "user_id", "category") == dict.fromkeys(expected, "wine")
 
 
@@ -144,3 +144,14 @@ def test_visit_plan_spends_its_budget_evenly_on_real_sellers(spark, sample_dir):
     assert max(per_shop.values()) <= 3
     per_category = Counter(visit.category for visit in plan)
     assert max(per_category.values()) <= 2 * len(plan) / len(per_category)
+    assert per_category.keys() == {category for _, category, _ in sellers}
+    widely_sold = Counter(category for _, category, _ in sellers).most_common(7)
+    assert min(per_category[name] for name, _ in widely_sold) >= max(per_category.values()) - 1
+
+
+def test_rarely_and_never_audited_categories_get_their_share(spark, tmp_path):
+    categories = ("wine", "knives", "fireworks")
+    rows = [sale(f"{name} {n}", category=name) for name in categories for n in range(20)]
+    tests = [audit("wine 0", passed="y")] * 200 + [audit("knives 0", category="knives")]
+    plan = predictions.audit_visit_plan(spark, land(tmp_path, rows, tests, [shop()]), budget=45)
+    assert Counter(visit.category for visit in plan.collect()) == dict.fromkeys(categories, 15)

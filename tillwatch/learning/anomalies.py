@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import time_of_day_band
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.sequences import unchecked_run_counts
-from tillwatch.operators.tallies import CASHIER, present, tally, with_known
+from tillwatch.operators.tallies import CASHIER, present, roll_up, tally
 from tillwatch.storage.scratch import materialise
 
 MEASURES = ("timing", "category_mix", "sequence")
@@ -20,9 +20,11 @@ MEASURES = ("timing", "category_mix", "sequence")
 def unusual_logging_scores(
     transactions: DataFrame, min_transactions: int = 30, unusual_from: float = 3.5
 ) -> DataFrame:
-    """Score each cashier with at least ``min_transactions`` timed sales that say if ID was checked.
+    """One row for every cashier. Sales without a time count for the category mix alone.
 
     Columns:
+        transactions, checks: The sales that say whether ID was checked, and those where it was.
+        scored: Whether there are ``min_transactions`` such sales. If not, the scores are null.
         timing_score, category_mix_score: How far the spread of the cashier's checks over the day,
             or over categories, is from the estate's, in standard deviations among cashiers.
         sequence_score: Negative if checks come in bursts, positive if they are evenly spaced.
@@ -30,12 +32,17 @@ def unusual_logging_scores(
         main_reason: The measure that contributes most.
         unusual: Whether the combined score reaches ``unusual_from``.
     """
-    usable = transactions.where(present(*CASHIER, "id_check_complete"))
-    sales = with_known(usable, "transaction_datetime")
+    sales = transactions.where(present(*CASHIER))
+    band = F.when(present("transaction_datetime"), time_of_day_band("transaction_datetime"))
+    cells = band.alias("timing"), F.col("category").alias("category_mix")
+    tallies = materialise(tally(sales, *CASHIER, *cells))
+    sequences = _runs_test(unchecked_run_counts(sales)).select(*CASHIER, "sequence")
     measures = materialise(
-        _runs_test(unchecked_run_counts(sales))
-        .where(F.col("transactions") >= min_transactions)
-        .join(_spread_tests(sales), list(CASHIER))
+        roll_up(tallies, *CASHIER)
+        .select(*CASHIER, F.col("known").alias("transactions"), "checks")
+        .withColumn("scored", F.col("transactions") >= min_transactions)
+        .join(sequences, list(CASHIER), "left")
+        .join(_spread_tests(tallies.where(F.col("known") > 0)), list(CASHIER), "left")
     )
     moments = [F.struct(F.avg(m).alias("mean"), F.stddev(m).alias("sd")).alias(m) for m in MEASURES]
     scores = {
@@ -51,18 +58,20 @@ def unusual_logging_scores(
         F.abs("sequence_score"),
     ]
     strongest = F.array_position(F.array(*evidence), F.greatest(*evidence)).cast("int")
+    findings = [*scores, "unusual_score", "main_reason"]
     return (
-        measures.withColumn("estate", measures.agg(F.struct(*moments)).scalar())
+        measures.withColumn("estate", measures.where("scored").agg(F.struct(*moments)).scalar())
         .withColumns(scores)
+        .withColumn("unusual_score", F.sqrt(sum(part * part for part in evidence)))
+        .withColumn("main_reason", F.element_at(F.lit(list(MEASURES)), strongest))
         .select(
             *CASHIER,
             "transactions",
             "checks",
-            *scores,
-            F.sqrt(sum(part * part for part in evidence)).alias("unusual_score"),
-            F.element_at(F.lit(list(MEASURES)), strongest).alias("main_reason"),
+            "scored",
+            *(F.when(F.col("scored"), F.col(name)).alias(name) for name in findings),
         )
-        .withColumn("unusual", F.col("unusual_score") >= unusual_from)
+        .withColumn("unusual", F.col("scored") & (F.col("unusual_score") >= unusual_from))
     )
 
 
@@ -76,17 +85,16 @@ def _runs_test(run_counts: DataFrame) -> DataFrame:
     return run_counts.withColumn("sequence", z_score)
 
 
-def _spread_tests(sales: DataFrame) -> DataFrame:
+def _spread_tests(tallies: DataFrame) -> DataFrame:
     """``timing`` and ``category_mix``: G-tests of where each cashier's checks fall, as z-scores.
 
     A cell is a time band or a category. It is expected to get the cashier's checks in proportion
     to their sales in it times the estate's check rate in it.
     """
     cell_keys = ["measure", "cell"]
-    band = time_of_day_band("transaction_datetime").alias("timing")
     cells = materialise(
-        tally(sales, *CASHIER, band, F.col("category").alias("category_mix"))
-        .unpivot([*CASHIER, "known", "checks"], ["timing", "category_mix"], *cell_keys)
+        tallies.unpivot([*CASHIER, "known", "checks"], ["timing", "category_mix"], *cell_keys)
+        .where(present("cell") | (F.col("measure") != "timing"))
         .groupBy(*CASHIER, *cell_keys)
         .agg(F.sum("known").alias("known"), F.sum("checks").alias("checks"))
     )

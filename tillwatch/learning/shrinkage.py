@@ -13,9 +13,6 @@ from tillwatch.storage.scratch import materialise
 
 PRIOR_LIMITS = (0.01, 1000.0)
 
-# Counts below this each get their own histogram band; larger ones share bands 0.02% wide.
-EXACT_COUNTS = 4096
-
 # The beta-binomial likelihood is a sum of three terms. Each depends on one of a cashier's counts
 # and on one sum of the parameters: its sign, and the weights of alpha and beta in that sum.
 _TERMS = {
@@ -73,13 +70,12 @@ def log_likelihood(histograms: dict[str, np.ndarray]) -> Objective:
 
 
 def _count_histograms(cashiers: DataFrame) -> dict[str, np.ndarray]:
-    """How many cashiers have each count. Logarithmic bands fix the size for any volume of data."""
-    band = F.floor(F.log1p("count") * EXACT_COUNTS).alias("band")
+    """How many cashiers have each count. ``n`` sales make under ``sqrt(2n) + 1`` distinct ones."""
     histograms = (
         cashiers.withColumn("unchecked", F.col("known_transactions") - F.col("checks"))
         .unpivot([], list(_TERMS), "term", "count")
-        .groupBy("term", band)
-        .agg(F.array(F.avg("count"), F.count("*").cast("double")).alias("entry"))
+        .groupBy("term", "count")
+        .agg(F.array("count", F.count("*")).cast("array<double>").alias("entry"))
         .groupBy("term")
         .agg(F.sort_array(F.collect_list("entry")))
     )

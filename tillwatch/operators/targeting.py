@@ -1,8 +1,10 @@
 """Whom to audit next: an even random sample, or a budget spent where the risk is highest."""
 
+import heapq
 from bisect import bisect_left
+from collections import Counter, defaultdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.shops import at_listed_shops
@@ -36,19 +38,15 @@ def even_sample(sellers: DataFrame, per_stratum: int = 2, seed: int = 0) -> Data
     return drawn.join(sizes, stratum).select(*stratum, "slot", "user_id", "candidates")
 
 
-def audited_categories(audits: DataFrame, min_share: float = 0.01) -> list[str]:
-    """The categories with at least ``min_share`` of past audits, which leaves out misspellings."""
-    counts = audits.where(present("category")).groupBy("category").count()
-    usual = counts.where(F.col("count") >= min_share * counts.agg(F.sum("count")).scalar())
-    return sorted(row.category for row in usual.collect())
-
-
-def visit_plan(risks: DataFrame, categories: list[str], budget: int) -> DataFrame:
+def visit_plan(risks: DataFrame, budget: int) -> DataFrame:
     """Spend ``budget`` visits, one per cashier, given a ``fail_probability`` for each seller.
 
-    Every shop's riskiest cashier is visited before any shop's second, and so on; where the budget
-    runs out, the higher risks win. The ``categories`` are then dealt to the visits in turn. A
-    cashier who does not sell the one dealt is tested on their riskiest instead.
+    Every shop gets one visit before any gets a second, and so on; where the budget runs out, the
+    shops with the riskier cashiers win. The categories then take turns, whether or not they have
+    ever been audited, and each picks its riskiest seller at a shop with a visit to spare.
+
+    Spark narrows the sellers to those who could be picked: at most ``budget`` for each category. If
+    there are more categories than visits, the most widely sold come first.
 
     Columns:
         store_number, visit, user_id: The shop, the visit's number there, and whom to test.
@@ -58,25 +56,54 @@ def visit_plan(risks: DataFrame, categories: list[str], budget: int) -> DataFram
     risks = materialise(risks)
     # A decimal mean keeps near ties in the same order on every run.
     mean_risk = F.avg(F.col("fail_probability").cast("decimal(12, 10)")).cast("double")
-    cashiers = risks.groupBy(*CASHIER).agg(mean_risk.alias("cashier_risk"))
-    riskiest_first = Window.partitionBy("store_number").orderBy(F.desc("cashier_risk"), "user_id")
-    visits = (
-        cashiers.withColumn("visit", F.row_number().over(riskiest_first))
-        .where(F.col("visit") <= _visits_per_shop(cashiers, budget))
-        .orderBy("visit", F.desc("cashier_risk"), "store_number")
-        .limit(budget)
-        .withColumn("turn", F.row_number().over(Window.orderBy("store_number", "visit")))
+    weakest = F.max(F.struct("fail_probability", "category")).alias("weakest")
+    cashiers = materialise(risks.groupBy(*CASHIER).agg(mean_risk.alias("cashier_risk"), weakest))
+    per_shop = _visits_per_shop(cashiers, budget)
+
+    def leading(rows: DataFrame, risk: str, *within: str) -> DataFrame:
+        by_risk = Window.partitionBy("store_number", *within).orderBy(F.desc(risk), "user_id")
+        placed = rows.withColumn("place", F.row_number().over(by_risk))
+        return placed.where(F.col("place") <= per_shop)
+
+    turns = ("place", F.desc("cashier_risk"), "store_number")
+    slots = materialise(leading(cashiers, "cashier_risk").orderBy(*turns).limit(budget))
+    quotas = slots.groupBy("store_number").count()
+    goods = risks.groupBy("category").count().orderBy(F.desc("count"), "category").limit(budget)
+    columns = [*CASHIER, "cashier_risk", "category", "fail_probability"]
+    shortlist = (
+        leading(risks.join(goods, "category", "left_semi"), "fail_probability", "category")
+        .join(quotas, "store_number")
+        .where(F.col("place") <= F.col("count"))
+        .join(cashiers, list(CASHIER))
+        .select(*columns)
+        # The cashiers who earned a shop its visits can always fill them.
+        .union(slots.select("*", "weakest.*").select(*columns))
     )
-    deck = F.lit(categories).cast("array<string>")
-    is_dealt = F.col("category").eqNullSafe(F.get(deck, F.try_mod("turn", F.size(deck))))
-    preference = F.struct(is_dealt, "fail_probability", "category")
-    return (
-        risks.join(visits, list(CASHIER))
-        .groupBy("store_number", "visit", "user_id", "cashier_risk")
-        .agg(F.max(preference).alias("test"))
-        .select("*", "test.category", "test.fail_probability")
-        .drop("test")
+    visits = _take_turns(shortlist.distinct().collect(), dict(quotas.collect()))
+    schema = (
+        "store_number string, visit int, user_id string,"
+        " cashier_risk double, category string, fail_probability double"
     )
+    return risks.sparkSession.createDataFrame(visits, schema)
+
+
+def _take_turns(shortlist: list[Row], quotas: dict[str, int]) -> list[tuple]:
+    """The category with the fewest visits picks next; of equals, that with the least choice."""
+    waiting = defaultdict(list)
+    for seller in sorted(shortlist, key=lambda row: (row.fail_probability, row)):
+        waiting[seller.category].append(seller)
+    turns = sorted((0, len(sellers), category) for category, sellers in waiting.items())
+    spent, visits = Counter(), {}
+    while turns:
+        picks, choice, category = heapq.heappop(turns)
+        while waiting[category]:
+            store, user, *details = waiting[category].pop()
+            if spent[store] < quotas[store] and (store, user) not in visits:
+                spent[store] += 1
+                visits[store, user] = (store, spent[store], user, *details)
+                heapq.heappush(turns, (picks + 1, choice, category))
+                break
+    return list(visits.values())
 
 
 def _visits_per_shop(cashiers: DataFrame, budget: int) -> int:

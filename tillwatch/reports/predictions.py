@@ -1,7 +1,6 @@
 """Reports that fit a model: risks, adjusted rates, segments, forecasts and anomalies."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.learning import (
     anomalies,
@@ -40,13 +39,10 @@ def audit_visit_plan(
     """A budget of audit visits, spent on the riskiest cashiers but even over shops and goods."""
     landing = Landing(spark, data_dir)
     transactions, audits = landing.transactions(), landing.audits()
-    categories = targeting.audited_categories(audits)
     sellers = targeting.active_sellers(transactions, landing.shops(), thresholds)
-    if categories:
-        sellers = sellers.where(F.col("category").isin(categories))
     model = risk.fit(risk.labelled_audits(transactions, audits))
     risks = risk.score_sellers(model, sellers, transactions)
-    return targeting.visit_plan(risks, categories, budget)
+    return targeting.visit_plan(risks, budget)
 
 
 def signal_odds_ratios(
@@ -90,6 +86,9 @@ def shop_volume_forecast(spark: SparkSession, data_dir: str, holdout_days: int =
     return forecast.volume_forecast(Landing(spark, data_dir).transactions(), holdout_days)
 
 
-def unusual_logging_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_logging_scores(
+    spark: SparkSession, data_dir: str, min_transactions: int = 30, unusual_from: float = 3.5
+) -> DataFrame:
     """How odd the timing, category mix and sequence of each cashier's logged checks are."""
-    return anomalies.unusual_logging_scores(Landing(spark, data_dir).transactions())
+    transactions = Landing(spark, data_dir).transactions()
+    return anomalies.unusual_logging_scores(transactions, min_transactions, unusual_from)
