@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, keyed, run_sql, sql_rows
 from tests.faults import data_files, stopped_after
@@ -12,6 +13,7 @@ from tillwatch.definitions import definition
 from tillwatch.plans import exports, refresh, views
 from tillwatch.plans.warehouse import TableNotReadyError, Warehouse
 from tillwatch.reports import stored
+from tillwatch.sources.csv_files import read_feed
 from tillwatch.sources.feeds import SHOPS, TRANSACTIONS
 
 EXPORTS = (
@@ -128,6 +130,10 @@ def test_bad_input_changes_no_export_and_empty_input_leaves_headers(spark, tmp_p
         ([HEADER, GOOD_LINE + ",extra"], "MALFORMED"),
         ([HEADER + ",note", GOOD_LINE], "MALFORMED"),
         ([HEADER, GOOD_LINE.replace("wine", '"wi"ne"')], "Unescaped quote"),
+        ([HEADER, GOOD_LINE.replace("wine", 'wi"ne')], "Unescaped quote"),
+        ([HEADER, *[GOOD_LINE.replace("wine", 'wi"ne')] * 2], "Unescaped quote"),
+        ([HEADER + ",note", GOOD_LINE + ',"open', *[GOOD_LINE + ",x"] * 999], "never closed"),
+        ([HEADER + ",note", GOOD_LINE + ",x", GOOD_LINE + ',"cut of'], "never closed"),
         ([HEADER.replace("category", "goods"), GOOD_LINE], "lacks the columns category"),
         ([HEADER + ",user_id", GOOD_LINE + ",bo"], "lacks the columns user_id"),
         ([], "lacks the columns transaction_id"),
@@ -146,6 +152,22 @@ def test_a_faulty_file_fails_the_load_and_keeps_the_table(
     assert keyed(warehouse.transactions(), "transaction_id", "user_id") == {"earlier": "ann"}
 
 
+def test_fields_may_run_over_the_splits_in_which_quoting_is_checked(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.openCostInBytes": 0})
+    names = ['a,"b"\n' * count + "end" for count in range(20)]
+    write_inputs(tmp_path, shops=[shop("1", name) for name in names])
+    shops = read_feed(spark, f"{tmp_path}/shop_dimensions.csv", SHOPS, multiline=True)
+    assert [row.shop_name for row in shops.collect()] == names
+
+
+def test_a_failed_export_keeps_the_last_good_one(spark, tmp_path):
+    exports.export_model(spark.range(2), "numbers", str(tmp_path))
+    failing = spark.range(2).select(F.raise_error(F.lit("bad row")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="bad row"):
+        exports.export_model(failing, "numbers", str(tmp_path))
+    assert exported(tmp_path, "numbers") == (["id"], [["0"], ["1"]])
+
+
 def test_parts_with_different_headers_are_not_bound_by_position(spark, tmp_path):
     folder = tmp_path / "shop_dimensions.csv"
     folder.mkdir()

@@ -1,10 +1,15 @@
 """Headed CSV in and out, through Spark's own reader and writer."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillwatch.sources.feeds import Feed
+from tillwatch.storage import files
+from tillwatch.storage.scratch import materialise
+
+# A field holds no double quote, or is wrapped in them with inner ones doubled.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
 _DIALECT = {
     "header": True,
@@ -29,21 +34,38 @@ class MissingColumnsError(ValueError):
     """A CSV input does not name each of its feed's columns exactly once."""
 
 
+class BrokenQuotingError(ValueError):
+    """A CSV input has a quote that is never closed, or one inside a field."""
+
+
+def well_quoted(line: Column) -> Column:
+    """Whether a line is a series of whole fields."""
+    return line.rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z")
+
+
 def read_feed(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
     """Read a feed's columns as text, by name, from a CSV file or a folder of like files.
 
-    A malformed line fails the job that reads it. Set ``multiline`` if quoted fields may hold line
-    breaks; Spark then cannot split a file between tasks, so large inputs should come in parts.
+    Broken quoting fails at once, and any other malformed line fails the job that reads it. Set
+    ``multiline`` if quoted fields may hold line breaks; Spark then cannot split a file between
+    tasks, so large inputs should come in parts.
     """
     raw = spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline).csv(path)
     missing = [name for name in feed.fields if name not in raw.columns]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+    _check_quoting(spark, path, multiline)
     return raw.select(*feed.fields)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with headed CSV parts. With no rows, one part holds the header."""
+    """Replace ``folder`` with headed CSV parts. With no rows, one part holds the header.
+
+    Spark clears a folder before it computes what goes there. So if there is an earlier export, the
+    rows are stored first, and a failure to compute them leaves it in place.
+    """
+    if files.exists(rows.sparkSession, folder):
+        rows = materialise(rows)
     plain = rows.select(*(_plain_notation(field) for field in rows.schema))
     plain.write.mode("overwrite").options(**_DIALECT).csv(folder)
 
@@ -53,6 +75,48 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).options(**_DIALECT, **_STRICT, multiLine=True).csv(folder)
 
 
+def _check_quoting(spark: SparkSession, path: str, multiline: bool) -> None:
+    """Spark's parser lets a stray quote pass, and reads an unclosed one to the end of the file."""
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    lines = lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    broken = lines.where(~well_quoted(F.col("value"))).agg(F.min("file_path")).first()[0]
+    if broken and multiline:
+        broken = _broken_across_lines(lines).agg(F.min("file_path")).first()[0]
+    if broken:
+        raise BrokenQuotingError(f"Unescaped quote, or one that is never closed, in {broken}")
+
+
+def _broken_across_lines(lines: DataFrame) -> DataFrame:
+    """The splits of files whose quoting is broken even if fields may run over several lines.
+
+    A line starts inside a field if an odd number of quotes precedes it. Each split is judged for
+    both ways in which it can start, and only these summaries are put in order per file.
+    """
+    line, quote, quotes = F.col("value"), F.lit('"'), F.col("quotes")
+    split = ["file_path", "file_block_start"]
+
+    def sound(quotes_before: Column) -> Column:
+        opening, closing = (F.repeat(quote, n % 2) for n in (quotes_before, quotes_before + quotes))
+        return F.bool_and(well_quoted(F.concat(opening, line, closing)))
+
+    in_split = Window.partitionBy(*split).orderBy("order")
+    splits = (
+        lines.withColumn("order", F.monotonically_increasing_id())
+        .withColumn("quotes", F.regexp_count(line, quote))
+        .withColumn("before", F.sum(quotes).over(in_split) - quotes)
+        .groupBy(*split)
+        .agg(
+            F.sum(quotes).alias("quotes"),
+            F.array(sound(F.col("before")), sound(F.col("before") + 1)).alias("sound"),
+        )
+    )
+    in_file = Window.partitionBy("file_path")
+    before = F.sum(quotes).over(in_file.orderBy("file_block_start")) - quotes
+    closed = F.sum(quotes).over(in_file) % 2 == 0
+    verdict = closed & F.get("sound", (before % 2).cast("int"))
+    return splits.withColumn("sound", verdict).where("NOT sound")
+
+
 def _plain_notation(field: StructField) -> Column:
     """Spell doubles as ``0.0005`` where Spark would write ``5.0E-4``."""
     if not isinstance(field.dataType, DoubleType):
