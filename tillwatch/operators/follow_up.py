@@ -142,12 +142,13 @@ def _nearest_sales(transactions: DataFrame, audits: DataFrame, tolerance_seconds
 
     sale_id, checked = F.col("transaction_id"), F.col("id_check_complete")
     nulls_last = F.struct(sale_id.isNull(), sale_id, checked.isNull(), checked, moment)
+    timed = with_known(transactions.withColumnRenamed("transaction_datetime", "moment"), "moment")
+    timed = timed.withColumn("hour", clock.time_slot(moment, clock.HOUR))
+    # Few hours have an audit, so the sales are narrowed to those before anything is sorted.
     sales = (
-        with_known(transactions.withColumnRenamed("transaction_datetime", "moment"), "moment")
-        .withColumn("hour", clock.time_slot(moment, clock.HOUR))
+        salted_join(timed, probes.select(*timeline), timeline, "left_semi")
         .groupBy(*timeline, moment)
         .agg(F.min(nulls_last).alias("sale"))
-        .join(probes, timeline, "left_semi")
     )
 
     within_hour = Window.partitionBy(*timeline)

@@ -29,16 +29,27 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     return values.freqItems(["value"], share).first()[0]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys, null included, that are common enough in ``rows`` to need salt."""
+    return frequent_values(rows, F.xxhash64(*keys), HOT_KEY_SHARE)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    common: list[int] | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti join that spreads the common keys of ``rows`` over all tasks.
 
-    A pass over the key columns finds the common keys, null included. Their rows are salted with
-    the number of the partition they came from, which a retried task reproduces, and only their
-    ``lookup`` rows are copied once per salt. All other keys join as they normally would.
+    A pass over the key columns finds the ``hot_keys``, unless they are given as ``common``. Their
+    rows are salted with the number of the partition they came from, which a retried task
+    reproduces, and only their ``lookup`` rows are copied once per salt. All other keys join as they
+    normally would.
     """
     salts = parallelism(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    hot = key_hash.isin(frequent_values(rows, key_hash, HOT_KEY_SHARE))
+    hot = F.xxhash64(*keys).isin(hot_keys(rows, keys) if common is None else common)
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot, salts - 1).otherwise(0)
     # Equal keys hash alike only if they have the same type.

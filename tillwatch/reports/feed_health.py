@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import parse_store_number
 from tillwatch.operators import quality, sketches
-from tillwatch.operators.shops import at_unlisted_shops
+from tillwatch.operators.joins import salted_join
 from tillwatch.sources.feeds import AUDITS, FEEDS, SHOPS, TEXT, TRANSACTIONS
 from tillwatch.sources.landing import Landing
 
@@ -41,7 +41,8 @@ def orphaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only the store number is typed before the join, so the other fields are parsed for few rows.
     number = parse_store_number(F.col("store_number"))
     sales = landing.raw(TRANSACTIONS).withColumn("store_number", number)
-    return TRANSACTIONS.typed(at_unlisted_shops(sales, landing.shops()), "received_at")
+    orphans = salted_join(sales, landing.shops(), ["store_number"], "left_anti")
+    return TRANSACTIONS.typed(orphans, "received_at")
 
 
 def store_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
