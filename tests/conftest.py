@@ -19,6 +19,7 @@ def spark() -> SparkSession:
     session = start_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.ui.enabled": "false",
@@ -47,6 +48,8 @@ def settings(spark) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A landing folder with 60,000 sales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
