@@ -14,6 +14,7 @@ TABLES = (
     "test_purchases",
     "transaction_amendments",
     "csv_deliveries",
+    "training_sessions",
 )
 
 

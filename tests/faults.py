@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from tillwatch.storage.tables import Table
+
 MESSAGE = "stopped by the test"
 
 
@@ -29,3 +31,10 @@ def stopped_after(owner: object, method: str, calls: int = 1) -> Iterator[None]:
 def data_files(folder: str | Path) -> set[Path]:
     """The data files under a folder. Any rewrite gives them new names."""
     return set(Path(folder).rglob("part-*"))
+
+
+def period_files(table: Table, period: str) -> set[Path]:
+    """The data files of one of a table's periods, which must have some."""
+    found = {path for path in data_files(table.path) if path.parent.name == f"period={period}"}
+    assert found
+    return found

@@ -10,7 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources.feeds import AMENDMENT_SCHEMA, AUDITS, DELIVERY_SCHEMA, SHOPS, TRANSACTIONS
+from tillwatch.sources.feeds import (
+    AMENDMENT_SCHEMA,
+    AUDITS,
+    DELIVERY_SCHEMA,
+    SESSIONS,
+    SHOPS,
+    TRANSACTIONS,
+)
 from tillwatch.sources.landing import landed_schema
 
 RECEIVED = datetime(2025, 7, 1)
@@ -59,6 +66,10 @@ def audit(
     return dict(zip(AUDITS.fields, values, strict=True), received_at=received)
 
 
+def session(user="ann", *, store="001", day="2025-06-30", course="Refresher") -> dict:
+    return dict(zip(SESSIONS.fields, (store, user, day, course), strict=True))
+
+
 def amendment(number: int, action, ref, made=RECEIVED, **details) -> dict:
     header = {"amendment_id": number, "action": action, "amended_at": made}
     return {**header, **sale(ref=ref, **details)}
@@ -87,6 +98,7 @@ def land(
     shops: Sequence[dict] = (),
     amendments: Sequence[dict] = (),
     deliveries: Sequence[dict] = (),
+    sessions: Sequence[dict] = (),
 ) -> str:
     """Write the records as a landing folder and return its path."""
     tables = {
@@ -94,6 +106,7 @@ def land(
         TRANSACTIONS.name: arrow_table(transactions, landed_schema(TRANSACTIONS)),
         AUDITS.name: arrow_table(audits, landed_schema(AUDITS)),
         "transaction_amendments": arrow_table(amendments, AMENDMENT_SCHEMA),
+        SESSIONS.name: arrow_table(sessions, landed_schema(SESSIONS)),
         "csv_deliveries": arrow_table(deliveries, DELIVERY_SCHEMA),
     }
     folder.mkdir(parents=True, exist_ok=True)
@@ -167,6 +180,11 @@ def messy_records(seed: int) -> dict[str, list[dict]]:
         action = rng.choice(["upsert", "upsert", "upsert", "void", "void", "VOID", None])
         return amendment(number, action, made=rng.choice(days), **sale_details())
 
+    def course() -> dict:
+        details = event()
+        place = {name: details[name] for name in ("store", "day")}
+        return session(details["user"], **place, course=spoilt("Refresher"))
+
     def with_copies(records: list[dict]) -> list[dict]:
         return records + rng.choices(records, k=len(records) // 5)
 
@@ -178,6 +196,7 @@ def messy_records(seed: int) -> dict[str, list[dict]]:
             + [audit("cy", store="42", day="2020-01-01")]
         ),
         "amendments": with_copies([correction(number) for number in range(600)]),
+        "sessions": with_copies([course() for _ in range(9)] + [session(day="2025-03-01")]),
         "shops": [
             shop("7"),
             shop("007"),

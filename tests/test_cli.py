@@ -33,6 +33,15 @@ def test_stages_run_one_by_one_on_the_same_folder(run, tmp_path):
     assert {column.row_count for column in run("export", *output)} == {1}
 
 
+def test_amendments_get_the_store_width_of_the_load(run, tmp_path):
+    inputs = write_inputs(tmp_path / "in", [sale(store="1234")])
+    output = ["--output", str(tmp_path / "out")]
+    run("load", "--input", inputs, "--store-width", 5, *output)
+    missed = land(tmp_path / "landed", amendments=[amendment(1, "upsert", "R1", store="1234")])
+    assert main(["amend", "--data", missed, *output]) == 0
+    assert run("sql", "SELECT store_number FROM transactions", *output) == [("01234",)] * 2
+
+
 def test_refresh_shows_its_counts_or_reports_failure(spark, tmp_path, capsys, caplog):
     arguments = ["refresh", "--input", str(tmp_path), "--output", str(tmp_path / "out")]
     write_inputs(tmp_path, [sale()], [audit()], [shop()])
@@ -70,4 +79,4 @@ def test_a_stream_drains_its_inbox_in_small_batches(spark, tmp_path):
     folders = ["--inbox", str(tmp_path), "--output", str(tmp_path / "out")]
     assert main(["stream", "ingest", *folders, "--max-files-per-batch", "1"]) == 0
     stored = spark.read.parquet(f"{tmp_path}/out/transactions").collect()
-    assert sorted(row.batch for row in stored) == [0, 1, 2]
+    assert sorted(row.version for row in stored) == [0, 1, 2]

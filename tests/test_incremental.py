@@ -5,13 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from tests.compare import assert_same_rows, sql_rows
-from tests.faults import data_files, stopped_after
+from tests.faults import data_files, period_files, stopped_after
 from tests.records import audit, land, sale, sales, typed_sales
 from tillwatch.plans.daily_summary import DailySummary
 from tillwatch.plans.incremental import IncrementalFlags
 from tillwatch.reports.stored import backfill_late_days, incremental_training_flags
+from tillwatch.sources.landing import Landing
 from tillwatch.storage import files
-from tillwatch.storage.tables import RunningState
+from tillwatch.storage.tables import Table
 
 
 def expected_log(data_dir: str) -> list[tuple]:
@@ -30,11 +31,15 @@ def expected_log(data_dir: str) -> list[tuple]:
 
 
 def test_monthly_refreshes_resume_without_counting_a_batch_twice(spark, messy_dir, tmp_path):
-    with stopped_after(RunningState, "advance", calls=5):
+    landing = Landing(spark, messy_dir)
+    feeds = landing.transactions(), landing.audits()
+    early = [rows.where("received_at < '2025-04-30'") for rows in feeds]
+    IncrementalFlags(spark, str(tmp_path)).apply(*early)
+    with stopped_after(Table, "replace", calls=2):
         incremental_training_flags(spark, messy_dir, output_dir=str(tmp_path))
     log = incremental_training_flags(spark, messy_dir, output_dir=str(tmp_path))
     assert_same_rows(log, expected_log(messy_dir))
-    flags = IncrementalFlags(spark, str(tmp_path)).flags.read()
+    flags = IncrementalFlags(spark, str(tmp_path)).flags()
     assert_same_rows(flags, sql_rows(messy_dir, "training_flags"))
 
     finished = data_files(tmp_path)
@@ -42,6 +47,23 @@ def test_monthly_refreshes_resume_without_counting_a_batch_twice(spark, messy_di
     assert data_files(tmp_path) == finished
 
 
+@pytest.mark.parametrize("month", [6, 4], ids=["open month", "closed month"])
+def test_rows_added_to_a_logged_month_are_taken_in(spark, tmp_path, month):
+    output = str(tmp_path / "out")
+    rows = [sale(received=datetime(2025, number, 1)) for number in (3, 4, 6)]
+    incremental_training_flags(spark, land(tmp_path / "first", rows), output_dir=output)
+    job = IncrementalFlags(spark, output)
+    march = period_files(job.monthly_flags, "2025-03-01")
+
+    data_dir = land(tmp_path / "second", [*rows, sale("bo", received=datetime(2025, month, 20))])
+    log = incremental_training_flags(spark, data_dir, output_dir=output)
+    assert_same_rows(log, expected_log(data_dir))
+    assert_same_rows(job.flags(), sql_rows(data_dir, "training_flags"))
+    assert march <= data_files(output)
+    with pytest.raises(ValueError, match="offer 2025-04-01 again"):
+        job.apply(typed_sales(spark, rows[:1] * 2), Landing(spark, data_dir).audits())
+
+
 def test_a_fail_waits_for_its_cashier_and_expires_without_them(spark, tmp_path):
     rows = [
         sale("ann", day="2025-02-01", received=datetime(2025, 2, 1)),
@@ -62,7 +84,7 @@ def test_late_sales_rewrite_only_their_dates_and_count_once(spark, tmp_path):
     summary = DailySummary(spark, str(tmp_path))
     on_time = [sale(day="2025-06-01"), sale(day="2025-06-02"), sale(day="2025-06-02", store=None)]
     summary.rebuild(typed_sales(spark, on_time))
-    untouched = data_files(f"{summary.table.path}/period=2025-06-01")
+    untouched = period_files(summary.table, "2025-06-01")
     batches = {
         "first": typed_sales(spark, sales("ann", 1, 2, day="2025-06-02", store=None)),
         "second": typed_sales(spark, [sale(day=day) for day in ("2025-06-02", "2025-06-03", None)]),

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 from tillwatch.operators import corrections, signals
 from tillwatch.operators.joins import salted_join
 from tillwatch.operators.tallies import CASHIER_CATEGORY, tally
+from tillwatch.plans.views import register_signal_views
 from tillwatch.reports import all_reports
 from tillwatch.sources.deliveries import judge_deliveries
 from tillwatch.sources.landing import Landing
@@ -50,6 +51,21 @@ def test_the_flags_do_not_go_back_to_the_transactions(spark, messy_dir, plan):
     assert "till_transactions.parquet" not in text
 
 
+def test_the_flags_view_scans_the_sales_once(spark, settings, messy_dir, plan, capsys):
+    settings({"spark.sql.adaptive.enabled": False})
+    landing = Landing(spark, messy_dir)
+    register_signal_views(landing.transactions(), landing.audits())
+    spark.table("training_flags").explain("formatted")
+    assert capsys.readouterr().out.count("till_transactions.parquet") == 1
+
+
+def test_sales_are_narrowed_to_audited_hours_after_a_single_shuffle(report, plan):
+    above_the_scan = plan(report("audit_till_match")).partition("till_transactions.parquet")[0]
+    below_the_join = above_the_scan.rpartition("LeftSemi")[2]
+    assert below_the_join.count("Exchange") == 1
+    assert "Aggregate" not in below_the_join
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,15 +1,16 @@
 """Stored tables survive failed, stopped and repeated writes."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.faults import data_files, stopped_after
-from tillwatch.storage import files
+from tests.faults import data_files, period_files, stopped_after
+from tillwatch.storage import files, tables
 from tillwatch.storage.scratch import materialise, shared_folder
-from tillwatch.storage.tables import BatchTable, RunningState, Table
+from tillwatch.storage.tables import Table
 
 SCHEMA = "day date, amount bigint"
 MAY, JUNE = date(2025, 5, 9), date(2025, 6, 9)
@@ -53,7 +54,7 @@ def test_a_table_exists_once_written_even_without_rows(spark, tmp_path, frame):
 def test_rows_are_stored_with_the_declared_columns_and_types(spark, table):
     rows = spark.createDataFrame([("spare", 7, JUNE)], "note string, amount int, day date")
     table.replace(rows)
-    stored = spark.read.parquet(f"{table.path}/period=2025-06-01")
+    stored = spark.read.parquet(f"{table.path}/*/period=2025-06-01")
     assert stored.dtypes == [("day", "date"), ("amount", "bigint")]
 
 
@@ -65,40 +66,60 @@ def test_a_failed_write_keeps_the_table(table, frame):
         table.replace(spoil(frame((MAY, 7))))
     with pytest.raises(Exception, match="bad row"):
         table.update(table.periods(), spoil)
-    table.finish_update()
     assert amounts(table.read()) == [1, 2, 3]
 
 
 def test_an_update_touches_only_its_periods_and_can_empty_them(table):
-    may_files = data_files(f"{table.path}/period=2025-05-01")
+    may_files = period_files(table, "2025-05-01")
     table.update(["2025-06-01", "undated"], lambda rows: times_ten(rows.dropna()))
     assert amounts(table.read()) == [1, 20]
     assert may_files <= data_files(table.path)
 
 
-def test_an_update_that_stops_while_swapping_loses_nothing(table, frame):
-    with stopped_after(files, "write_note"):
+@pytest.mark.parametrize(
+    ("step", "expected"), [("children", [1, 2, 30]), ("write_note", [10, 20, 30])]
+)
+def test_an_update_that_stops_is_whole_or_absent_and_leaves_no_copy(spark, table, step, expected):
+    with stopped_after(files, step):
         table.update(["2025-05-01", "2025-06-01"], times_ten)
-    # The worst moment to stop: May's old files have gone and its new ones are not yet there.
-    frame().write.mode("overwrite").parquet(f"{table.path}/period=2025-05-01")
     table.update(["undated"], times_ten)
-    assert amounts(table.read()) == [10, 20, 30]
+    assert amounts(table.read()) == expected
+    assert amounts(spark.read.parquet(table.path)) == expected
+
+
+def test_a_note_that_is_cut_short_leaves_the_earlier_rows(table):
+    with stopped_after(files, "write_note"):
+        table.update(table.periods(), times_ten)
+    note = max(Path(table.path).glob("_note-*"), key=lambda path: path.stat().st_mtime)
+    files.write_note(table.spark, str(note), note.read_text()[:20])
+    assert amounts(table.read()) == [1, 2, 3]
 
 
 def test_a_batch_written_twice_is_stored_once(spark, tmp_path, frame):
-    table = BatchTable(spark, f"{tmp_path}/log", SCHEMA, dated_by="day")
+    table = Table(spark, f"{tmp_path}/log", SCHEMA, dated_by="day")
     table.append(frame((MAY, 1), (JUNE, 2)), batch_id=0)
     for _ in range(2):
         table.append(frame((JUNE, 3)), batch_id=1)
     assert amounts(table.read()) == [1, 2, 3]
-    assert amounts(table.read(["2025-06-01", "2030-01-01"], before=1)) == [2]
+    assert amounts(table.read(["2025-06-01", "2030-01-01"])) == [2, 3]
+
+
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
+    table = Table(spark, f"{tmp_path}/log", SCHEMA, dated_by="day")
+    table.append(frame((MAY, 0)), batch_id=0)
+    for batch in range(1, 11):
+        table.append(frame((JUNE, batch)), batch)
+    assert amounts(table.read()) == list(range(11))
+    assert len(period_files(table, "2025-06-01")) == 2
 
 
-def test_a_repeated_step_starts_from_the_same_state(spark, tmp_path, frame):
-    state = RunningState(spark, f"{tmp_path}/state", SCHEMA)
-    for step in (0, 0, 1, 2, 2):
-        latest = state.advance(step, frame((MAY, step)).union)
-    assert amounts(latest) == [0, 1, 2]
+def test_a_repeated_batch_updates_once(spark, tmp_path, frame):
+    state = Table(spark, f"{tmp_path}/state", SCHEMA, bucketed_by=("amount",), buckets=4)
+    for batch in (0, 0, 1, 2, 2):
+        rows = frame((MAY, batch))
+        state.update(state.periods_of(rows), rows.union, batch)
+    assert amounts(state.read()) == [0, 1, 2]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

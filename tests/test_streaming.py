@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, sql_rows
-from tests.faults import stopped_after
-from tests.records import land, sale, sales
+from tests.faults import data_files, stopped_after
+from tests.records import RECEIVED, arrow_table, land, sale, sales
 from tillwatch.sources.feeds import TRANSACTIONS
-from tillwatch.storage.tables import BatchTable, Table
+from tillwatch.sources.landing import landed_schema
+from tillwatch.storage.tables import Table
 from tillwatch.streaming.alerts import ZeroCheckAlerts
 from tillwatch.streaming.audit_context import FailedAuditContext
 from tillwatch.streaming.flags import LiveTrainingFlags
@@ -50,7 +51,7 @@ def feed_in_waves(job: StreamJob, data_dir: str, crash_after: tuple, in_order=Fa
 
 def test_ingest_stores_or_quarantines_every_row_once(spark, messy_dir, tmp_path):
     job = TransactionIngest(spark, str(tmp_path))
-    feed_in_waves(job, messy_dir, (BatchTable, "append"))
+    feed_in_waves(job, messy_dir, (Table, "append"))
     rows = sql_rows(messy_dir, "sales")
     assert_same_rows(job.transactions.read(), [row for *row, readable in rows if readable])
     quarantine = job.quarantine.read()
@@ -76,7 +77,7 @@ def test_a_job_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
 
 def test_copies_are_dropped_across_batches_and_restarts(spark, messy_dir, tmp_path):
     job = DeduplicatedIngest(spark, str(tmp_path))
-    feed_in_waves(job, messy_dir, (BatchTable, "append"))
+    feed_in_waves(job, messy_dir, (Table, "append"))
     query = """
         WITH typed AS (SELECT * EXCLUDE (received_at, readable) FROM sales)
         SELECT DISTINCT * FROM typed WHERE transaction_id IS NOT NULL
@@ -93,7 +94,7 @@ def test_live_flags_end_as_the_batch_flags(spark, messy_dir, tmp_path):
 
 def test_hourly_figures_leave_out_only_late_and_untimed_sales(spark, messy_dir, tmp_path):
     job = HourlyShopChecks(spark, str(tmp_path))
-    feed_in_waves(job, messy_dir, (Table, "update"))
+    feed_in_waves(job, messy_dir, (Table, "append"))
     on_time = "received_at <= transaction_datetime + INTERVAL 48 HOUR"
     hours = f"""
         SELECT
@@ -105,16 +106,16 @@ def test_hourly_figures_leave_out_only_late_and_untimed_sales(spark, messy_dir,
         SELECT * EXCLUDE (readable), if(transaction_datetime IS NULL, 'untimed', 'late')
         FROM sales WHERE ({on_time}) IS NOT TRUE
     """
-    assert_same_rows(job.hours.read(), sql_rows(messy_dir, "sales", hours))
+    assert_same_rows(job.hours(), sql_rows(messy_dir, "sales", hours))
     assert_same_rows(job.set_aside.read(), sql_rows(messy_dir, "sales", others))
 
 
-@pytest.mark.parametrize("tables_written", [1, 3])
+@pytest.mark.parametrize("tables_written", [1, 2, 3])
 def test_failed_audits_meet_their_sales_whichever_comes_first(
     spark, messy_dir, tmp_path, tables_written
 ):
     job = FailedAuditContext(spark, str(tmp_path))
-    feed_in_waves(job, messy_dir, (BatchTable, "append", tables_written))
+    feed_in_waves(job, messy_dir, (Table, "append", tables_written))
     query = """
         SELECT
             store_number, user_id, test_purchase_id, test_purchase_datetime,
@@ -148,10 +149,10 @@ def replayed_alerts(data_dir: str, limit: int) -> list[tuple]:
 @pytest.mark.parametrize("limit", [15, 2])
 def test_alerts_equal_a_replay_arrival_by_arrival(spark, messy_dir, tmp_path, limit):
     job = ZeroCheckAlerts(spark, str(tmp_path), limit)
-    feed_in_waves(job, messy_dir, (Table, "replace"), in_order=True)
+    feed_in_waves(job, messy_dir, (Table, "update"), in_order=True)
     expected = replayed_alerts(messy_dir, limit)
     assert expected
-    assert_same_rows(job.alerts.read(), expected)
+    assert_same_rows(job.alerts(), expected)
 
 
 def test_an_alert_waits_for_a_known_unchecked_sale_and_yields_to_a_check(spark, tmp_path):
@@ -161,5 +162,28 @@ def test_an_alert_waits_for_a_known_unchecked_sale_and_yields_to_a_check(spark,
     rows += sales("just in time", 0, 14, received=times[0])
     rows += sales("just in time", 1, 5, received=times[12])
     job = ZeroCheckAlerts(spark, str(tmp_path))
-    feed_in_waves(job, land(tmp_path / "landed", rows), (Table, "replace"), in_order=True)
-    assert job.alerts.read().collect() == [("001", "blank", "wine", times[24], 26, times[27])]
+    feed_in_waves(job, land(tmp_path / "landed", rows), (Table, "update"), in_order=True)
+    assert job.alerts().collect() == [("001", "blank", "wine", times[24], 26, times[27])]
+
+
+def deliver(job: StreamJob, name: str, rows: list[dict]) -> None:
+    """Run the job on one more file of sales."""
+    inbox = Path(job.folder, "inbox", TRANSACTIONS.name)
+    inbox.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, landed_schema(TRANSACTIONS)), inbox / f"{name}.parquet")
+    job.run(str(inbox.parent))
+
+
+def test_rows_of_one_moment_may_come_in_different_batches(spark, tmp_path):
+    job = ZeroCheckAlerts(spark, str(tmp_path))
+    deliver(job, "first", sales("cleared", 0, 15) + sales("recounted", 0, 15))
+    deliver(job, "second", sales("cleared", 1, 1) + sales("recounted", 0, 2))
+    assert job.alerts().collect() == [("001", "recounted", "wine", RECEIVED, 17, None)]
+
+
+def test_a_small_batch_leaves_the_state_of_other_buckets_untouched(spark, tmp_path):
+    job = ZeroCheckAlerts(spark, str(tmp_path), buckets=8)
+    deliver(job, "first", [sale(str(user)) for user in range(100)])
+    before = data_files(tmp_path / "zero_checks")
+    deliver(job, "second", [sale("7")])
+    assert (len(before), len(before - data_files(tmp_path))) == (8, 1)

@@ -60,6 +60,11 @@ def time_slot(moment: Column, width_seconds: int) -> Column:
     return F.floor(elapsed / width_seconds)
 
 
+def month_start(moment: str) -> Column:
+    """The first day of the calendar month that holds ``moment``."""
+    return F.trunc(F.col(moment).cast("date"), "month")
+
+
 def hour_start(moment: Column) -> Column:
     """``moment`` cut to the start of its clock hour."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))

@@ -1,38 +1,43 @@
 """Both feeds as one additive table: all that must be remembered to refresh the training flags.
 
 It has a tally per cashier and category, and one per user, category and date with a failed audit.
-Only the latter have a ``test_purchase_date``. Being a single aggregation, it can be the state of a
-streaming query as well as a stored table.
+Only the latter have a ``test_purchase_date``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.tallies import CASHIER_CATEGORY, COUNTS, present, roll_up, tally
+from tillwatch.operators.signals import is_recent
+from tillwatch.operators.tallies import CASHIER_CATEGORY, TALLY_SCHEMA, present, roll_up, tally
+from tillwatch.thresholds import Thresholds
 
-_KEYS = (*CASHIER_CATEGORY, "test_purchase_date")
+KEYS = (*CASHIER_CATEGORY, "test_purchase_date")
 
 SCHEMA = ", ".join(
-    [
-        *(f"{name} string" for name in CASHIER_CATEGORY),
-        "test_purchase_date date",
-        *(f"{name} bigint" for name in COUNTS),
-        "last_date date",
-    ]
+    [*(f"{name} string" for name in CASHIER_CATEGORY), "test_purchase_date date", TALLY_SCHEMA]
 )
 
 
-def summarise(transactions: DataFrame, audits: DataFrame) -> DataFrame:
-    """The history that these sales and audits make."""
-    fails = audits.where(~F.col("test_purchase_pass") & present("test_purchase_date")).select(
-        "user_id", "category", "test_purchase_date"
-    )
-    return tally(transactions.unionByName(fails, allowMissingColumns=True), *_KEYS)
+def events(transactions: DataFrame, audits: DataFrame) -> DataFrame:
+    """The sales and the dated fails together. A fail counts against its user at every shop."""
+    fails = audits.where(~F.col("test_purchase_pass") & present("test_purchase_date"))
+    return transactions.unionByName(fails.drop("store_number"), allowMissingColumns=True)
+
+
+def summarise(transactions: DataFrame, audits: DataFrame, *by: Column) -> DataFrame:
+    """The history that these sales and audits make, or one for each value of ``by``."""
+    return tally(events(transactions, audits), *by, *KEYS)
+
+
+def without_expired(history: DataFrame, today: Column, thresholds: Thresholds) -> DataFrame:
+    """Leave out the fails that are too old to count. Today only moves on, so they stay so."""
+    recent = is_recent("test_purchase_date", today, thresholds)
+    return history.where(F.coalesce(recent, F.lit(True)))
 
 
 def combine(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Two histories as one."""
-    return roll_up(earlier.unionByName(later), *_KEYS)
+    return roll_up(earlier.unionByName(later), *KEYS)
 
 
 def category_tallies(history: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tillwatch.operators.tallies import (
     CASHIER,
     latest_date,
     present,
+    roll_up,
     tally,
     tally_audits,
     total,
@@ -25,9 +26,9 @@ from tillwatch.storage.scratch import materialise
 LATE_AFTER_HOURS = 48
 
 
-def load_counts(shops: DataFrame, transactions: DataFrame, audits: DataFrame) -> DataFrame:
-    """Five labelled counts to compare with the source files after a load."""
-    per_store = tally(transactions, "store_number").join(_listing(shops), "store_number", "left")
+def load_counts(shops: DataFrame, tallies: DataFrame, audits: DataFrame) -> DataFrame:
+    """Five labelled counts to compare with the source files, given tallies by shop or finer."""
+    per_store = roll_up(tallies, "store_number").join(_listing(shops), "store_number", "left")
     unlisted = F.when(F.col("listed").isNull(), F.col("transactions"))
     # The aliases are the labels that the load report shows.
     counts = [

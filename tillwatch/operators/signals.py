@@ -22,16 +22,19 @@ from tillwatch.operators.percentiles import rate_percentiles
 from tillwatch.operators.tallies import (
     CASHIER,
     CASHIER_CATEGORY,
+    TALLY_SCHEMA,
     check_pass_rate,
     check_rate,
     combined_tally,
     latest_date,
     present,
+    repartitioned_whole,
     tally,
 )
 from tillwatch.storage.scratch import materialise
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
+PROFILE_SCHEMA = f"store_number string, user_id string, {TALLY_SCHEMA}, flagged_categories string"
 FLAGS_SCHEMA = (
     "store_number string, user_id string,"
     " total_transactions bigint, check_complete_rate double, check_rate_flag string,"
@@ -165,7 +168,10 @@ def tally_fails(audits: DataFrame) -> DataFrame:
 
 
 def recent_fails(
-    fail_tallies: DataFrame, today: Column, thresholds: Thresholds = DEFAULTS
+    fail_tallies: DataFrame,
+    today: Column,
+    thresholds: Thresholds = DEFAULTS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Per user, the sorted categories of their recent fails, one entry for each fail.
 
@@ -177,7 +183,7 @@ def recent_fails(
     )
     return (
         fail_tallies.where(is_recent("test_purchase_date", today, thresholds))
-        .groupBy("user_id")
+        .groupBy(*by, "user_id")
         .agg(sorted_list(F.flatten(repeats)).alias("failed_categories"))
     )
 
@@ -189,8 +195,8 @@ def category_stats(category_tallies: DataFrame) -> DataFrame:
     return identified.withColumns(stats).select(*CASHIER_CATEGORY, *stats)
 
 
-def _category_stat_columns() -> dict[str, Column]:
-    cashier = Window.partitionBy("user_id", "store_number")
+def _category_stat_columns(*by: str) -> dict[str, Column]:
+    cashier = Window.partitionBy(*by, "user_id", "store_number")
     checks, known = F.sum("checks").over(cashier), F.sum("known").over(cashier)
     return {
         "category_transactions": F.col("transactions"),
@@ -223,18 +229,22 @@ def category_issues(flags: DataFrame) -> DataFrame:
     return low.groupBy("user_id").agg(listed.alias("flagged_categories"))
 
 
-def cashier_profiles(category_tallies: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+def cashier_profiles(
+    category_tallies: DataFrame, thresholds: Thresholds = DEFAULTS, by: Sequence[str] = ()
+) -> DataFrame:
     """All that the flags need of the sales: a cashier's tally and their user's category issues.
 
     A user has one tally per shop and category however much they sell, so users partition evenly,
-    and that one shuffle serves the baselines, the lists and the totals.
+    and that one shuffle serves the baselines, the lists and the totals. Tallies that differ in the
+    ``by`` columns are kept apart.
     """
-    stats = category_tallies.repartition("user_id").withColumns(_category_stat_columns())
+    user = [*by, "user_id"]
+    stats = repartitioned_whole(category_tallies, *user).withColumns(_category_stat_columns(*by))
     is_issue = present(*CASHIER) & (F.col("category_check_rate_flag") == labels.BELOW_BASELINE)
-    at_all_shops = F.flatten(F.collect_list("issues").over(Window.partitionBy("user_id")))
+    at_all_shops = F.flatten(F.collect_list("issues").over(Window.partitionBy(*user)))
     return (
         category_flags(stats, thresholds)
-        .groupBy("user_id", "store_number")
+        .groupBy(*user, "store_number")
         .agg(*combined_tally(), F.collect_list(F.when(is_issue, F.col("category"))).alias("issues"))
         .withColumn("flagged_categories", sorted_list(at_all_shops))
         .drop("issues")
@@ -247,25 +257,31 @@ def stored_profiles(transactions: DataFrame, thresholds: Thresholds = DEFAULTS)
 
 
 def flags_from_profiles(
-    profiles: DataFrame, fail_tallies: DataFrame, thresholds: Thresholds = DEFAULTS
+    profiles: DataFrame,
+    fail_tallies: DataFrame,
+    thresholds: Thresholds = DEFAULTS,
+    by: Sequence[str] = (),
+    today: Column | None = None,
 ) -> DataFrame:
     """All four signals for every cashier. Signals 3 and 4 follow a user to each of their shops.
 
     ``profiles`` is read for the cutoffs, for the latest date and for the rows, so it is best
-    passed in stored.
+    passed in stored. Each group in ``by`` is judged alone, and ``today`` may then depend on it.
     """
-    fails = recent_fails(fail_tallies, latest_date(profiles, "last_date"), thresholds)
+    today = latest_date(profiles, "last_date") if today is None else today
+    fails = recent_fails(fail_tallies, today, thresholds, by)
     # Checks logged without a store or a user are not held against anyone.
     identified = present(*CASHIER)
     pass_stats = {
         "checks_completed": F.when(identified, F.col("checks")).otherwise(0),
         "check_pass_rate": F.when(identified, check_pass_rate()),
     }
-    stats = check_rate_stats(profiles.withColumns(pass_stats), *pass_stats, "flagged_categories")
+    kept = [*by, *pass_stats, "flagged_categories"]
     return (
-        check_rate_flags(stats, thresholds)
-        .join(fails.withColumn("failed", F.lit(True)), "user_id", "left")
+        check_rate_flags(check_rate_stats(profiles.withColumns(pass_stats), *kept), thresholds, by)
+        .join(fails.withColumn("failed", F.lit(True)), [*by, "user_id"], "left")
         .select(
+            *by,
             *CASHIER,
             "total_transactions",
             round_rate(F.col("check_complete_rate")).alias("check_complete_rate"),

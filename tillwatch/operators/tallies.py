@@ -15,6 +15,7 @@ CASHIER = ("store_number", "user_id")
 CASHIER_CATEGORY = (*CASHIER, "category")
 
 COUNTS = ("transactions", "known", "checks", "outcomes", "passes")
+TALLY_SCHEMA = ", ".join([*(f"{name} bigint" for name in COUNTS), "last_date date"])
 
 
 def tally(transactions: DataFrame, *keys: Column | str) -> DataFrame:
@@ -49,6 +50,18 @@ def roll_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     return tallies.groupBy(*keys).agg(*combined_tally())
 
 
+def repartitioned_whole(tallies: DataFrame, *keys: str) -> DataFrame:
+    """Partition tallies by ``keys`` so that all their uses in one query share a single scan.
+
+    Spark prunes each use down to the counts that it needs, and can then no longer reuse their
+    shuffle. It cannot prune inside an array.
+    """
+    packed = tallies.withColumn("packed", F.array(*COUNTS, F.unix_date("last_date")))
+    unpacked = {name: F.col("packed")[place] for place, name in enumerate(COUNTS)}
+    unpacked["last_date"] = F.date_from_unix_date(F.col("packed")[len(COUNTS)].cast("int"))
+    return packed.repartition(*keys).withColumns(unpacked).drop("packed")
+
+
 def check_rate() -> Column:
     """A tally's share of sales with an ID check, among those that say."""
     return F.try_divide("checks", "known")

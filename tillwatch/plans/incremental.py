@@ -1,84 +1,123 @@
 """Refresh the training flags from each month's arrivals, without reading earlier sales again."""
 
-from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import history, signals
-from tillwatch.operators.tallies import latest_date
-from tillwatch.sources.feeds import RECEIVED_AT, Feed
-from tillwatch.sources.landing import Landing
-from tillwatch.storage.scratch import materialise, scratch_folder
-from tillwatch.storage.tables import UNDATED, RunningState, Table
+from tillwatch.functions.clock import month_start
+from tillwatch.operators import history, reviews, signals
+from tillwatch.operators.tallies import total
+from tillwatch.storage.scratch import materialise
+from tillwatch.storage.tables import Table
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
-_LOG_SCHEMA = (
-    "batch_month date, new_transactions bigint, new_audits bigint, today date,"
+_LOG_FIELDS = (
+    "new_transactions bigint, new_audits bigint, today date,"
     " check_rate_flags bigint, pass_rate_flags bigint, recent_fail_flags bigint,"
     " category_check_flags bigint, total_users bigint"
 )
 
 
 class IncrementalFlags:
-    """Adds each batch to stored tallies, and labels every cashier anew from those.
+    """Adds each month's arrivals to stored tallies, and labels every cashier anew from those.
 
     Everyone is labelled anew because the cutoffs and the latest date move with each batch.
 
     Attributes:
-        flags: The training flags over all batches so far.
+        monthly_flags: The training flags as they stood after each ``batch_month``.
         log: One row per batch. It is written last, and is what marks the batch as done.
     """
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULTS) -> None:
+        def by_month(name: str, fields: str) -> Table:
+            return Table(spark, f"{folder}/{name}", f"batch_month date, {fields}", "batch_month")
+
         self._thresholds = thresholds
-        self._history = RunningState(spark, f"{folder}/state/history", history.SCHEMA)
-        self.flags = Table(spark, f"{folder}/training_flags", signals.FLAGS_SCHEMA)
-        self.log = Table(spark, f"{folder}/refresh_log", _LOG_SCHEMA, dated_by="batch_month")
+        self._histories = by_month("state/history", history.SCHEMA)
+        self.monthly_flags = by_month("training_flags", signals.FLAGS_SCHEMA)
+        self.log = by_month("refresh_log", _LOG_FIELDS)
+
+    def flags(self) -> DataFrame:
+        """The stored training flags over all batches so far."""
+        return self.monthly_flags.read(self.log.periods()[-1:]).drop("batch_month")
 
-    def apply(self, month: date, transactions: DataFrame, audits: DataFrame) -> None:
-        """Take in all that arrived in a calendar month, unless that month is in the log already.
+    def catch_up(self, transactions: DataFrame, audits: DataFrame) -> None:
+        """Given all that has ever arrived, take in the newest logged month and those after it.
 
-        A month is taken in only once, so offer it when it is over.
+        That month may have been open when it was logged. If the tables' sizes show that an older
+        one has changed too, the flags are rebuilt from that month on.
         """
-        month = month.replace(day=1)
-        done = self.log.periods()
-        if month.isoformat() in done:
+        if done := self.log.periods():
+            is_new = month_start("received_at") >= date.fromisoformat(done[-1])
+            self.apply(transactions.where(is_new), audits.where(is_new))
+            logged = self.log.read().agg(total("new_transactions"), total("new_audits")).first()
+            if logged == (transactions.count(), audits.count()):
+                return
+        self.apply(transactions, audits)
+
+    def apply(self, transactions: DataFrame, audits: DataFrame) -> None:
+        """Take in all that has arrived in one or more calendar months.
+
+        A month that is in the log with the same counts is passed over. One with other counts is
+        done again from the state before it, so the logged months after it must be offered too.
+        Several months are worked out side by side, each as if the later ones had not yet come.
+        """
+        month = month_start("received_at").alias("batch_month")
+        arrived = materialise(history.summarise(transactions, audits, month))
+        batches = materialise(_batch_sizes(arrived, audits.select(month)))
+        offered = sorted(batches.collect())
+        logged = sorted(self.log.read().collect())
+        done = {entry[:3] for entry in logged}
+        first = next((batch.batch_month for batch in offered if batch[:3] not in done), None)
+        if first is None:
             return
-        arrived = history.summarise(transactions, audits)
-        state = self._history.advance(len(done), lambda earlier: history.combine(earlier, arrived))
-        sales, fails = history.category_tallies(state), history.fail_tallies(state)
-        profiles = materialise(signals.cashier_profiles(sales, self._thresholds))
-        self.flags.replace(signals.flags_from_profiles(profiles, fails, self._thresholds))
-
-        batch = {
-            "batch_month": F.lit(month),
-            "new_transactions": transactions.agg(F.count("*")).scalar(),
-            "new_audits": audits.agg(F.count("*")).scalar(),
-            "today": latest_date(profiles, "last_date"),
-        }
-        entry = signals.flag_summary(self.flags.read()).withColumns(batch)
-        self.log.replace(entry, [month.isoformat()])
-
-
-def monthly_arrivals(
-    landing: Landing, *feeds: Feed, skip: Sequence[str] = ()
-) -> Iterator[tuple[date, list[DataFrame]]]:
-    """Each calendar month in which anything arrived, in order, with its rows of each feed.
-
-    The feeds are typed and split by month in one pass, so no batch scans another month's rows.
-    ``skip`` gives the first days of months to leave out.
-    """
-    folder = scratch_folder(landing.spark)
-    arrival_month = F.trunc(F.col("received_at").cast("date"), "month")
-    wanted = ~arrival_month.isin([date.fromisoformat(month) for month in skip])
-    tables = []
-    for feed in feeds:
-        schema = f"{feed.schema}, {RECEIVED_AT}"
-        table = Table(landing.spark, f"{folder}/{feed.table}", schema, dated_by="received_at")
-        table.replace(feed.typed(landing.raw(feed).where(wanted), "received_at"))
-        tables.append(table)
-    # A table without rows has only the undated period, which is no month.
-    for month in sorted({month for table in tables for month in table.periods()} - {UNDATED}):
-        yield date.fromisoformat(month), [table.read([month]) for table in tables]
+        offered = [batch for batch in offered if batch.batch_month >= first]
+        months = [batch.batch_month for batch in offered]
+        if missing := {entry[0] for entry in logged if entry[0] > first} - set(months):
+            raise ValueError(f"The arrivals of {first} changed, so offer {min(missing)} again too")
+
+        before = [entry for entry in logged if entry.batch_month < first][-1:]
+        latest = [entry.today for entry in before] + [batch.last_date for batch in offered]
+        todays = list(accumulate(latest, _later))[len(before) :]
+        state = self._histories.read([entry.batch_month.isoformat() for entry in before])
+        additions = state.unionByName(arrived.where(F.col("batch_month") >= first))
+        self._refresh(additions, batches.where(F.col("batch_month") >= first), months, todays)
+
+    def _refresh(
+        self, additions: DataFrame, batches: DataFrame, months: list[date], todays: list
+    ) -> None:
+        periods = [month.isoformat() for month in months]
+        review = reviews.first_from(F.col("batch_month"), months)
+
+        def store(table: Table, rows: DataFrame) -> DataFrame:
+            dated = rows.withColumn("batch_month", reviews.date_of(F.col("review"), months))
+            table.replace(table.clustered(dated), periods)
+            return table.read(periods).withColumn("review", review)
+
+        additions = additions.withColumn("review", review)
+        histories = store(self._histories, reviews.accumulate(additions, todays, self._thresholds))
+        flags = reviews.flags_by_review(histories, todays, self._thresholds)
+        counts = store(self.monthly_flags, flags).groupBy("batch_month").agg(*signals.flag_counts())
+        entries = batches.join(counts, "batch_month", "left").fillna(0)
+        self.log.replace(entries.withColumn("today", reviews.date_of(review, todays)), periods)
+
+
+def _batch_sizes(arrived: DataFrame, audits: DataFrame) -> DataFrame:
+    """Per ``batch_month``, its sales and audits and the date of its latest sale."""
+    reports = audits.withColumn("audits", F.lit(1))
+    return (
+        history.category_tallies(arrived)
+        .unionByName(reports, allowMissingColumns=True)
+        .groupBy("batch_month")
+        .agg(
+            total("transactions").alias("new_transactions"),
+            total("audits").alias("new_audits"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
+
+
+def _later(*days: date | None) -> date | None:
+    return max(filter(None, days), default=None)

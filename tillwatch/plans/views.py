@@ -40,10 +40,9 @@ def register_views(warehouse: Warehouse, thresholds: Thresholds = DEFAULTS) -> l
 
     The views show the new rows whenever this session changes a table through the warehouse.
     """
-    warehouse.register_views()
-    shops, transactions, audits = (
-        warehouse.spark.table(feed.table) for feed in (SHOPS, TRANSACTIONS, AUDITS)
-    )
+    shops, transactions, audits = warehouse.shops(), warehouse.transactions(), warehouse.audits()
+    _register({SHOPS.table: shops, TRANSACTIONS.table: transactions, AUDITS.table: audits})
+    warehouse.keep_views_current(lambda: register_views(warehouse, thresholds))
     audit_views = {
         "shop_overall_performance": scorecards.shop_performance(audits, shops),
         "test_purchases_processed": scorecards.with_time_labels(audits),

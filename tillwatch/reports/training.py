@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import backtest, corrections, priorities, scorecards, signals, variants
+from tillwatch.operators import (
+    backtest,
+    coaching,
+    corrections,
+    priorities,
+    scorecards,
+    signals,
+    variants,
+)
 from tillwatch.operators.tallies import CASHIER, CASHIER_CATEGORY, latest_date, tally
 from tillwatch.plans.exports import export_model
 from tillwatch.plans.refresh import signal_stage
@@ -195,5 +203,21 @@ def signal_backtest(
     return backtest.fail_rate_by_signal(outcomes)
 
 
+def training_case_log(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Each training need from the monthly review that raises it until it clears, met or not."""
+    landing = Landing(spark, data_dir)
+    feeds = landing.transactions(), landing.audits(), landing.sessions()
+    return coaching.case_log(*feeds, thresholds)
+
+
+def training_effect(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Check rates and audit results before and after each session, against untrained peers."""
+    landing = Landing(spark, data_dir)
+    feeds = landing.transactions(), landing.audits(), landing.sessions()
+    return coaching.training_effect(*feeds, days)
+
+
 def _flags(landing: Landing, thresholds: Thresholds) -> DataFrame:
     return signals.training_flags(landing.transactions(), landing.audits(), thresholds)

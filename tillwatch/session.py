@@ -16,11 +16,6 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Sales arrive roughly in date order, so a task can write its few months without sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # The live training flags keep a tally per cashier and category, too many for the JVM's heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

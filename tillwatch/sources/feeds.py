@@ -1,4 +1,4 @@
-"""The three feeds: their columns, and how their text becomes typed rows."""
+"""The feeds: their columns, and how their text becomes typed rows."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
@@ -146,6 +146,13 @@ AUDITS = Feed(
     },
 )
 
+SESSIONS = Feed(
+    name="training_sessions",
+    table="training_sessions",
+    fields={"store_number": STORE_NUMBER, "user_id": TEXT, "session_date": DATE, "course": TEXT},
+)
+
+# The feeds that the shops deliver and the warehouse stores.
 FEEDS = (SHOPS, TRANSACTIONS, AUDITS)
 
 RECEIVED_AT = "received_at timestamp_ntz"

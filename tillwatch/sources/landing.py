@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources import feeds
-from tillwatch.sources.feeds import AUDITS, SHOPS, TRANSACTIONS, Feed
+from tillwatch.sources.feeds import AUDITS, SESSIONS, SHOPS, TRANSACTIONS, Feed
 
 
 def landed_schema(feed: Feed) -> str:
@@ -36,6 +36,10 @@ class Landing:
         """Typed audit reports, with ``received_at``."""
         return AUDITS.typed(self.raw(AUDITS), "received_at")
 
+    def sessions(self) -> DataFrame:
+        """Typed records of users taking a training course."""
+        return SESSIONS.typed(self.raw(SESSIONS))
+
     def amendments(self) -> DataFrame:
         """Corrections to till transactions, exactly as they were sent."""
         return self._read("transaction_amendments", feeds.AMENDMENT_SCHEMA)

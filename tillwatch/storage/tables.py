@@ -1,11 +1,17 @@
 """Parquet folders that jobs keep between runs, written so that any step can be run again.
 
-Every change goes through Spark's own overwrite modes. A folder may have one writer at a time.
+A change writes its rows once, to a folder ``version=<n>`` that is not in use, and then switches a
+small note that lists the current folders. A job that stops at any point thus leaves either the old
+rows or the new ones. Replaced folders are then overwritten with no rows, and their numbers are used
+again. A table may have one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,20 +19,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.storage import files
-from tillwatch.storage.scratch import materialise
 
 UNDATED = "undated"
 WHOLE = "all"
+# This many of a period's appended folders, each as often merged as the others, become one.
+FOLDERS_PER_MERGE = 8
+
+# For each period, the version of each of its folders and how often its rows have been merged.
+_Folders = dict[str, list[tuple[int, int]]]
+
+
+@dataclass(frozen=True)
+class _Note:
+    """What a table holds after its ``change``-th change, and which folders that has replaced."""
+
+    change: int = 0
+    batch: int = -1
+    folders: _Folders = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
-class _DatedFolder:
-    """Rows in subfolders named ``period=<first day>``, so that a job can touch only some of them.
+class Table:
+    """Rows divided into *periods*, so that a job can read or rewrite only some of them.
 
     Attributes:
-        dated_by: The date or timestamp column that decides the period. Rows in which it is null go
-            to the period ``undated``. Without such a column there is one period, ``all``.
+        dated_by: The date or timestamp column that decides the period, which is named by its first
+            day. Rows in which it is null go to the period ``undated``.
         period: The length of a period.
+        bucketed_by: Without ``dated_by``, columns whose hash picks one of ``buckets`` periods.
+            Without either there is one period, ``all``.
     """
 
     spark: SparkSession
@@ -34,14 +56,23 @@ class _DatedFolder:
     schema: str
     dated_by: str | None = None
     period: Literal["day", "week", "month"] = "month"
+    bucketed_by: tuple[str, ...] = ()
+    buckets: int = 1
+
+    def exists(self) -> bool:
+        """Whether a write has ever succeeded, even one of no rows."""
+        return self._note().change > 0
+
+    def last_batch(self) -> int:
+        """The number of the latest batch that has been taken in, or -1."""
+        return self._note().batch
 
     def periods(self) -> list[str]:
-        """The periods that have been written, in order."""
-        names = files.children(self.spark, self.path)
-        return [name.removeprefix("period=") for name in names if name.startswith("period=")]
+        """The periods that have rows, in order."""
+        return sorted(self._note().folders)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that ``rows`` fall in. The calendar, not the row count, limits how many."""
+        """The periods that ``rows`` fall in. The calendar or the buckets limit how many."""
         return sorted(row[0] for row in rows.select(self._period()).distinct().collect())
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -51,149 +82,137 @@ class _DatedFolder:
         """
         return rows.withColumn("period", self._period()).hint("rebalance", "period").drop("period")
 
-    def _period(self) -> Column:
-        if self.dated_by is None:
-            return F.lit(WHOLE)
-        day = F.col(self.dated_by).cast("date")
-        first_day = day if self.period == "day" else F.trunc(day, self.period)
-        return F.coalesce(first_day.cast("string"), F.lit(UNDATED))
-
-    def _folder(self, period: str) -> str:
-        return f"{self.path}/period={period}"
-
-    def _scan(self, periods: Collection[str] | None, *subfolder_fields: str) -> DataFrame:
-        if periods is None:
-            paths = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            paths = [self._folder(name) for name in self.periods() if name in periods]
-        schema = ", ".join([self.schema, "period string", *subfolder_fields])
-        return _read(self.spark, schema, paths, basePath=self.path).drop("period")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, in its order and with its types."""
-        schema = StructType.fromDDL(self.schema)
-        return rows.select(*schema.names).to(schema)
-
-    def _swap_in(self, rows: DataFrame, **subfolders: Column) -> None:
-        """Replace just the subfolders that get rows, and only once every task has succeeded."""
-        subfolders = {"period": self._period(), **subfolders}
-        writer = self._conform(rows).withColumns(subfolders).write.partitionBy(*subfolders)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-
-class Table(_DatedFolder):
-    """A table whose rows are replaced, as a whole or period by period."""
-
-    def exists(self) -> bool:
-        """Whether a write has ever succeeded, even one of no rows."""
-        return bool(self.periods())
-
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of ``periods``, or of the whole table. Empty if nothing has been stored."""
-        return self._scan(periods)
+        folders = self._note().folders
+        return self._scan({p: folders[p] for p in folders if periods is None or p in periods})
 
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None) -> None:
         """Make ``rows`` the contents of ``periods``, or of the whole table.
 
-        If computing them fails, the table stays as it was. They must not be read from the table
-        itself; ``update`` is for that.
-        """
-        self.finish_update()
-        self._overwrite(rows, periods)
-        if not self.exists():
-            self._write_empty(UNDATED if self.dated_by else WHOLE)
-
-    def update(self, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``periods`` with ``change`` of them.
-
-        The new rows are first written beside the table and noted as pending. A job that stops
-        while they replace the old ones has thus lost nothing, and the next write finishes its work.
+        If computing them fails, the table stays as it was.
         """
-        self.finish_update()
-        if periods:
-            changed = self._conform(change(self.read(periods)))
-            changed.write.mode("overwrite").parquet(self._pending_rows)
-            files.write_note(self.spark, self._pending_note, json.dumps(sorted(periods)))
-            self.finish_update()
+        folders = self._note().folders
+        spared = {} if periods is None else {p: folders[p] for p in folders if p not in periods}
+        self._write(rows, spared)
+
+    def update(
+        self,
+        periods: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> None:
+        """Replace the rows of ``periods`` with ``change`` of them; once only for a ``batch_id``."""
+        note = self._note()
+        if periods and (batch_id is None or batch_id > note.batch):
+            spared = {p: folders for p, folders in note.folders.items() if p not in periods}
+            self._write(change(self.read(periods)), spared, batch_id)
 
     def upsert(self, rows: DataFrame, key: str, pick: Callable[[DataFrame], DataFrame]) -> None:
-        """Add ``rows``, with ``pick`` choosing the one that stands among those that share a key.
-
-        Only the periods that the rows fall in, or that hold one of their keys, are rewritten.
+        """Add ``rows``, with ``pick`` choosing the one that stands among those that share a key."""
+        periods = self.periods_with_keys(rows, key)
+        self.update(periods, lambda stored: self.clustered(pick(stored.unionByName(rows))))
+
+    def periods_with_keys(self, rows: DataFrame, key: str) -> list[str]:
+        """The periods that ``rows`` fall in, or that hold one of their keys."""
+        rivals = self.read().join(rows.select(key), key, "left_semi")
+        return self.periods_of(rivals.unionByName(rows))
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add a batch, unless it has been added before. Batches are numbered upwards.
+
+        Folders are merged as they pile up, through ``condense``. After ``n`` batches a period has
+        about ``log n`` of them, and a row has been written that many times.
         """
-        self.finish_update()
-        rivals = self.read().join(rows.select(key).distinct(), key, "left_semi")
-        periods = self.periods_of(rivals.unionByName(rows))
-        self.update(periods, lambda stored: pick(stored.unionByName(rows)))
-
-    def pending_periods(self) -> list[str]:
-        """The periods that an update has begun to replace but not finished."""
-        try:
-            return json.loads(files.read_note(self.spark, self._pending_note))
-        except json.JSONDecodeError:
-            # The note is blank, or was cut short before the table had been touched.
-            return []
-
-    def finish_update(self) -> None:
-        """Put pending rows in place, if there are any."""
-        if periods := self.pending_periods():
-            self._overwrite(_read(self.spark, self.schema, [self._pending_rows]), periods)
-            files.write_note(self.spark, self._pending_note, "")
-
-    def _overwrite(self, rows: DataFrame, periods: Collection[str] | None) -> None:
-        """Swap ``rows`` in, then empty the periods that kept their files because they got none."""
-        names = [name for name in self.periods() if periods is None or name in periods]
-        old_files = {name: files.any_part_file(self.spark, self._folder(name)) for name in names}
-        self._swap_in(rows)
-        for name, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                self._write_empty(name)
-
-    def _write_empty(self, period: str) -> None:
-        _read(self.spark, self.schema, []).write.mode("overwrite").parquet(self._folder(period))
-
-    @property
-    def _pending_rows(self) -> str:
-        return f"{self.path}.pending/rows"
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}.pending/periods.json"
-
-
-class BatchTable(_DatedFolder):
-    """A table that grows by numbered batches. Writing a batch again replaces it."""
-
-    def read(self, periods: Collection[str] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of ``periods``, or of all; with ``before``, only those of earlier batches."""
-        rows = self._scan(periods, "batch bigint")
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch."""
-        self._swap_in(rows, batch=F.lit(batch_id))
+        note = self._note()
+        if batch_id > note.batch:
+            self._write(rows, note.folders, batch_id)
+        for merges in count():
+            folders = self._note().folders
+            alike = {p: [f for f in own if f[1] == merges] for p, own in folders.items()}
+            due = {p: own for p, own in alike.items() if len(own) >= FOLDERS_PER_MERGE}
+            if not due:
+                return
+            spared = {p: [f for f in own if f not in due.get(p, ())] for p, own in folders.items()}
+            self._write(self.clustered(condense(self._scan(due))), spared, merges=merges + 1)
+
+    def _write(
+        self, rows: DataFrame, spared: _Folders, batch_id: int | None = None, merges: int = 0
+    ) -> None:
+        """Make the table ``rows`` and the folders in ``spared``."""
+        note = self._tidy(self._note())
+        in_use = _versions(note.folders)
+        version = next(number for number in count() if number not in in_use)
+        target, schema = f"{self.path}/version={version}", StructType.fromDDL(self.schema)
+        rows = rows.select(*schema.names).to(schema).withColumn("period", self._period())
+        rows.write.partitionBy("period").options(**_WHOLE_FOLDER).parquet(target, "overwrite")
+
+        folders = {period: list(own) for period, own in spared.items() if own}
+        for name in files.children(self.spark, target):
+            if name.startswith("period="):
+                folders.setdefault(name.removeprefix("period="), []).append((version, merges))
+        idle = {f"version={number}" for number in in_use - _versions(folders)}
+        gone = set(_names(note.folders)) - set(_names(folders))
+        replaced = sorted(idle | {name for name in gone if name.partition("/")[0] not in idle})
+        batch = note.batch if batch_id is None else batch_id
+        self._tidy(self._switch(_Note(note.change + 1, batch, folders, replaced)))
+
+    def _tidy(self, note: _Note) -> _Note:
+        """Leave no rows in the folders that the last change replaced."""
+        if not note.replaced:
+            return note
+        nothing = self.spark.range(0).withColumn("period", F.lit(WHOLE))
+
+        def empty(name: str) -> None:
+            writer = nothing.write.partitionBy("period").options(**_WHOLE_FOLDER)
+            writer.parquet(f"{self.path}/{name}", "overwrite")
+
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(empty, note.replaced))
+        return self._switch(_Note(note.change + 1, note.batch, note.folders))
+
+    def _switch(self, note: _Note) -> _Note:
+        """Two notes are written in turn, so one that is cut short leaves the other in force."""
+        path = f"{self.path}/_note-{note.change % 2}.json"
+        files.write_note(self.spark, path, json.dumps(asdict(note)))
+        return note
+
+    def _note(self) -> _Note:
+        notes = [_Note()]
+        for turn in range(2):
+            text = files.read_note(self.spark, f"{self.path}/_note-{turn}.json")
+            with suppress(json.JSONDecodeError):
+                notes.append(_Note(**json.loads(text)))
+        return max(notes, key=lambda note: note.change)
+
+    def _scan(self, folders: _Folders) -> DataFrame:
+        if paths := [f"{self.path}/{name}" for name in _names(folders)]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        no_rows = F.lit(None).cast(f"array<struct<{self.schema}>>")
+        return self.spark.range(0).select(F.inline(no_rows))
 
+    def _period(self) -> Column:
+        if self.dated_by:
+            day = F.col(self.dated_by).cast("date")
+            first_day = day if self.period == "day" else F.trunc(day, self.period)
+            return F.coalesce(first_day.cast("string"), F.lit(UNDATED))
+        if self.bucketed_by:
+            return F.pmod(F.xxhash64(*self.bucketed_by), F.lit(self.buckets)).cast("string")
+        return F.lit(WHOLE)
 
-@dataclass(frozen=True)
-class RunningState:
-    """Totals that each step of a job, counted from 0, takes over from the step before.
 
-    Steps write to two folders in turn, so one that is run again still finds its input intact.
-    """
+# A session that overwrites dynamically would leave an interrupted write's periods in the folder.
+_WHOLE_FOLDER = {"partitionOverwriteMode": "static"}
 
-    spark: SparkSession
-    path: str
-    schema: str
 
-    def advance(self, step: int, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store ``change`` of the previous step's state as that of ``step``, and return it."""
-        source, target = (f"{self.path}/{('even', 'odd')[n % 2]}" for n in (step - 1, step))
-        previous = _read(self.spark, self.schema, [source] if step else [])
-        return materialise(change(previous), target)
+def _versions(folders: _Folders) -> set[int]:
+    return {version for own in folders.values() for version, _ in own}
 
 
-def _read(spark: SparkSession, schema: str, paths: list[str], **options: str) -> DataFrame:
-    """The Parquet rows under ``paths``; an empty frame if there are no paths."""
-    if not paths:
-        return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
-    return spark.read.schema(schema).options(**options).parquet(*paths)
+def _names(folders: _Folders) -> list[str]:
+    return [f"version={version}/period={p}" for p, own in folders.items() for version, _ in own]

@@ -8,8 +8,9 @@ from tillwatch.functions.parsing import parse_text
 from tillwatch.operators.joins import salted_join
 from tillwatch.operators.tallies import CASHIER, CASHIER_CATEGORY, present
 from tillwatch.sources.feeds import TRANSACTIONS
-from tillwatch.storage.tables import RunningState, Table
-from tillwatch.streaming.job import StreamJob
+from tillwatch.storage.scratch import cached
+from tillwatch.storage.tables import Table
+from tillwatch.streaming.job import STATE_BUCKETS, StreamJob
 
 _STATE_SCHEMA = (
     "store_number string, user_id string, category string,"
@@ -17,30 +18,39 @@ _STATE_SCHEMA = (
     " first_unchecked_at timestamp_ntz, cleared_at timestamp_ntz,"
     " alerted_at timestamp_ntz, transactions_at_alert bigint"
 )
+_ALERT = ("alerted_at", "transactions_at_alert")
 
 
 class ZeroCheckAlerts(StreamJob):
     """Alerts once per cashier and category, and notes when their first check clears the alert.
 
     The alert is dated by the arrival that brought them to ``min_transactions`` sales, with one or
-    more known to be unchecked and none checked. Batches must follow the order of ``received_at``
-    and keep rows with equal times together; inside a batch, order does not matter.
+    more known to be unchecked and none checked. Batches must follow the order of ``received_at``,
+    but may divide rows with equal times; inside a batch, order does not matter.
 
-    Attributes:
-        alerts: One row for each cashier and category that has ever alerted.
+    The state lies in ``buckets`` by shop and user, a number that must stay the same for a folder,
+    and a batch rewrites only the buckets of its own cashiers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_transactions: int = 15) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_transactions: int = 15,
+        buckets: int = STATE_BUCKETS,
+    ) -> None:
         super().__init__(spark, folder)
         self._min_transactions = min_transactions
-        self._sellers = RunningState(spark, f"{folder}/state/zero_checks", _STATE_SCHEMA)
-        self.alerts = Table(
-            spark,
-            f"{folder}/zero_check_alerts",
-            "store_number string, user_id string, category string,"
-            " alerted_at timestamp_ntz, transactions_at_alert bigint, cleared_at timestamp_ntz",
+        self._sellers = Table(
+            spark, f"{folder}/zero_checks", _STATE_SCHEMA, bucketed_by=CASHIER, buckets=buckets
         )
 
+    def alerts(self) -> DataFrame:
+        """The stored alerts: one row for each cashier and category that has ever alerted."""
+        alerted = self._sellers.read().where(present("alerted_at"))
+        category = parse_text(F.col("category")).alias("category")
+        return alerted.select(*CASHIER, category, *_ALERT, "cleared_at")
+
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
         arrival, checked = F.col("received_at"), F.col("id_check_complete")
         sales = (
@@ -59,21 +69,25 @@ class ZeroCheckAlerts(StreamJob):
         return {"zero_checks": sales.writeStream.foreachBatch(self._take_in)}
 
     def _take_in(self, sales: DataFrame, batch_id: int) -> None:
-        sellers = self._sellers.advance(batch_id, lambda earlier: self._advance(earlier, sales))
-        alerts = sellers.where(present("alerted_at"))
-        self.alerts.replace(alerts.withColumn("category", parse_text(F.col("category"))))
+        with cached(sales):
+            touched = self._sellers.periods_of(sales)
+            self._sellers.update(touched, lambda earlier: self._advance(earlier, sales), batch_id)
 
     def _advance(self, earlier: DataFrame, sales: DataFrame) -> DataFrame:
         """A seller's state stands in for all their earlier sales, as if they had come at once."""
+        # More rows of the latest moment may follow, so an alert raised then is judged again.
+        settled = F.col("alerted_at") < F.col("received_at")
+        earlier = earlier.withColumns({name: F.when(settled, F.col(name)) for name in _ALERT})
         arrivals = earlier.unionByName(sales, allowMissingColumns=True)
         totals = self._materialise(_combine(arrivals), "zero_check_totals")
         raised = _new_alerts(arrivals, totals, self._min_transactions)
-        return _combine(totals.unionByName(raised, allowMissingColumns=True))
+        sellers = _combine(totals.unionByName(raised, allowMissingColumns=True))
+        return self._sellers.clustered(sellers)
 
 
 def _combine(arrivals: DataFrame) -> DataFrame:
     """One row of state per cashier and category."""
-    earliest = ("first_unchecked_at", "cleared_at", "alerted_at", "transactions_at_alert")
+    earliest = ("first_unchecked_at", "cleared_at", *_ALERT)
     return arrivals.groupBy(*CASHIER_CATEGORY).agg(
         F.max("received_at").alias("received_at"),
         F.sum("transactions").alias("transactions"),

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions import clock
-from tillwatch.operators.joins import salted_join
+from tillwatch.operators.joins import hot_keys, salted_join
 from tillwatch.operators.tallies import CASHIER, present
 from tillwatch.sources.feeds import AUDITS, TRANSACTIONS
 from tillwatch.storage.scratch import cached
-from tillwatch.storage.tables import BatchTable
+from tillwatch.storage.tables import Table
 from tillwatch.streaming.job import StreamJob
 
 _CASHIER_FIELDS = "store_number string, user_id string"
@@ -18,6 +18,7 @@ _SALE_FIELDS = (
     "transaction_id string, transaction_datetime timestamp_ntz,"
     " category string, id_check_complete boolean"
 )
+_MEETING = (*CASHIER, "slot")
 _AUDIT_COLUMNS = (*CASHIER, "test_purchase_id", "test_purchase_datetime")
 _SALE_COLUMNS = (
     *CASHIER,
@@ -32,8 +33,8 @@ class FailedAuditContext(StreamJob):
     """Pairs failed audits with the same cashier's sales in the ``minutes`` up to them.
 
     Either side may come first, by any length of time, so a join of two streams would hold every
-    sale in its state for ever. Both sides are stored by week instead, and each batch is joined with
-    the weeks that it can reach. A pair is written by the batch that brings its later half.
+    sale in its state for ever. Both sides are stored by date instead, and each batch is joined with
+    the dates that it can reach. A pair is written by the batch that brings its later half.
 
     Attributes:
         context: The pairs.
@@ -44,21 +45,21 @@ class FailedAuditContext(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 60) -> None:
         super().__init__(spark, folder)
         self._reach_seconds = 60 * minutes
-        self._sales = BatchTable(
+        self._sales = Table(
             spark,
             f"{folder}/state/timed_sales",
             f"{_CASHIER_FIELDS}, {_SALE_FIELDS}",
             dated_by="transaction_datetime",
-            period="week",
+            period="day",
         )
-        self._fails = BatchTable(
+        self._fails = Table(
             spark,
             f"{folder}/state/timed_fails",
             f"{_CASHIER_FIELDS}, {_AUDIT_FIELDS}",
             dated_by="test_purchase_datetime",
             period="week",
         )
-        self.context = BatchTable(
+        self.context = Table(
             spark,
             f"{folder}/failed_audit_context",
             f"{_CASHIER_FIELDS}, {_AUDIT_FIELDS}, {_SALE_FIELDS}",
@@ -76,27 +77,32 @@ class FailedAuditContext(StreamJob):
         with cached(events):
             new_sales = events.where(sold_at.isNotNull()).select(*_SALE_COLUMNS)
             new_fails = events.where(tested_at.isNotNull()).select(*_AUDIT_COLUMNS)
-            self._sales.append(new_sales, batch_id)
-            self._fails.append(new_fails, batch_id)
-
-            sale_weeks = _periods_between(self._sales, new_fails, tested_at - reach, tested_at)
+            sale_days = _periods_between(self._sales, new_fails, tested_at - reach, tested_at)
             fail_weeks = _periods_between(self._fails, new_sales, sold_at, sold_at + reach)
-            of_new_fails = self._pair(new_fails, self._sales.read(sale_weeks))
-            of_old_fails = self._pair(self._fails.read(fail_weeks, before=batch_id), new_sales)
+            hot = hot_keys(self._slotted(new_sales), _MEETING)
+            sales = self._sales.read(sale_days).unionByName(new_sales)
+            of_new_fails = self._pair(new_fails, sales, hot)
+            of_old_fails = self._pair(self._fails.read(fail_weeks), new_sales, hot)
+            # The pairs go first, so that they are never made from tables that hold this batch.
             self.context.append(of_new_fails.unionByName(of_old_fails), batch_id)
+            self._sales.append(self._sales.clustered(new_sales), batch_id)
+            self._fails.append(self._fails.clustered(new_fails), batch_id)
+
+    def _slotted(self, sales: DataFrame) -> DataFrame:
+        slot = clock.time_slot(F.col("transaction_datetime"), self._reach_seconds)
+        return sales.withColumn("slot", slot)
 
-    def _pair(self, fails: DataFrame, sales: DataFrame) -> DataFrame:
+    def _pair(self, fails: DataFrame, sales: DataFrame, hot: list[int]) -> DataFrame:
         """Joining on time slots as well spreads a shared login's rows, and meets only near ones."""
         sold_at, tested_at = F.col("transaction_datetime"), F.col("test_purchase_datetime")
         width = self._reach_seconds
         audit_slot = clock.time_slot(tested_at, width)
         probes = fails.withColumn("slot", F.explode(F.array(audit_slot - 1, audit_slot)))
-        slotted = sales.withColumn("slot", clock.time_slot(sold_at, width))
-        near = salted_join(slotted, probes, [*CASHIER, "slot"], "inner")
+        near = salted_join(self._slotted(sales), probes, _MEETING, "inner", hot)
         return near.where(sold_at.between(tested_at - clock.seconds(width), tested_at))
 
 
-def _periods_between(table: BatchTable, rows: DataFrame, start: Column, end: Column) -> list[str]:
+def _periods_between(table: Table, rows: DataFrame, start: Column, end: Column) -> list[str]:
     """The periods of ``table`` that overlap the span from ``start`` to ``end`` of any row."""
     days = F.explode(F.sequence(start.cast("date"), end.cast("date")))
     return table.periods_of(rows.select(days.alias(table.dated_by)))

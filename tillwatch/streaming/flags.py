@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.operators import history, signals
+from tillwatch.operators.tallies import latest_date, tally
 from tillwatch.sources.feeds import AUDITS, TRANSACTIONS
 from tillwatch.storage.tables import Table
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import STATE_BUCKETS, StreamJob
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
 
 class LiveTrainingFlags(StreamJob):
-    """Tallies both feeds in Spark's state store, and labels every cashier anew after each batch.
+    """Keeps tallies of both feeds, and labels every cashier anew after each batch.
 
-    The state has a row per cashier and category and a row per day with a fail, never one per sale.
-    Everyone is labelled anew because any batch can move the cutoffs or make old fails expire.
+    The tallies have a row per cashier and category and a row per day with a recent fail, never one
+    per sale. They and the cashiers' profiles lie in ``buckets`` by user, a number that must stay
+    the same for a folder, and a batch rewrites only the buckets of its own users. Everyone is
+    labelled anew because any batch can move the cutoffs or make old fails expire.
 
     Attributes:
         flags: The training flags over all that has arrived.
@@ -22,17 +25,37 @@ class LiveTrainingFlags(StreamJob):
 
     feeds = (TRANSACTIONS, AUDITS)
 
-    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULTS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        thresholds: Thresholds = DEFAULTS,
+        buckets: int = STATE_BUCKETS,
+    ) -> None:
         super().__init__(spark, folder)
+        by_user = {"bucketed_by": ("user_id",), "buckets": buckets}
         self._thresholds = thresholds
+        self._history = Table(spark, f"{folder}/state/history", history.SCHEMA, **by_user)
+        self._profiles = Table(spark, f"{folder}/state/profiles", signals.PROFILE_SCHEMA, **by_user)
         self.flags = Table(spark, f"{folder}/live_training_flags", signals.FLAGS_SCHEMA)
 
     def writers(self, uploads: DataFrame, reports: DataFrame) -> dict[str, DataStreamWriter]:
-        state = history.summarise(TRANSACTIONS.typed(uploads), AUDITS.typed(reports))
-        return {"flags": state.writeStream.outputMode("complete").foreachBatch(self._relabel)}
-
-    def _relabel(self, state: DataFrame, batch_id: int) -> None:
-        state = self._materialise(state, "live_history")
-        sales, fails = history.category_tallies(state), history.fail_tallies(state)
-        profiles = self._materialise(signals.cashier_profiles(sales, self._thresholds), "profiles")
+        events = history.events(TRANSACTIONS.typed(uploads), AUDITS.typed(reports))
+        return {"flags": events.writeStream.foreachBatch(self._take_in)}
+
+    def _take_in(self, events: DataFrame, batch_id: int) -> None:
+        arrived = self._materialise(tally(events, *history.KEYS), "arrived")
+        touched = self._history.periods_of(arrived)
+        today = latest_date(self._profiles.read(), "last_date")
+
+        def add_to(earlier: DataFrame) -> DataFrame:
+            combined = history.combine(earlier, arrived)
+            current = history.without_expired(combined, today, self._thresholds)
+            return self._history.clustered(current)
+
+        self._history.update(touched, add_to, batch_id)
+        sales = history.category_tallies(self._history.read(touched))
+        profiles = signals.cashier_profiles(sales, self._thresholds)
+        self._profiles.replace(self._profiles.clustered(profiles), touched)
+        profiles, fails = self._profiles.read(), history.fail_tallies(self._history.read())
         self.flags.replace(signals.flags_from_profiles(profiles, fails, self._thresholds))

@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.clock import hour_start
-from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.quality import LATE_AFTER_HOURS, arrived_late
-from tillwatch.operators.tallies import check_rate, tally, with_known
+from tillwatch.operators.tallies import check_rate, present, tally
 from tillwatch.sources.feeds import RECEIVED_AT, TRANSACTIONS
-from tillwatch.storage.tables import BatchTable, Table
+from tillwatch.storage.scratch import cached
+from tillwatch.storage.tables import Table
 from tillwatch.streaming.job import StreamJob
 
 _KEYS = ("store_number", "hour_start")
+_COUNTS = ("transactions", "checks", "known")
 
 
 class HourlyShopChecks(StreamJob):
-    """Counts sales per shop and clock hour, and upserts the hours that each batch changes.
+    """Appends each batch's counts per shop and clock hour, and adds them up as they pile up.
 
     A sale is late by its own ``received_at``. A watermark would instead make that depend on batch
-    boundaries, and let one till with a fast clock close everyone's hours. The state that it would
-    have bounded is a row per shop and hour, however much the shops sell.
+    boundaries, and let one till with a fast clock close everyone's hours. Since counts add up, the
+    job needs no state for a watermark to bound.
 
     Attributes:
-        hours: The hourly figures.
         set_aside: Sales that were not counted; ``reason`` is ``late`` or ``untimed``.
     """
 
@@ -32,38 +32,36 @@ class HourlyShopChecks(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._late_after_hours = late_after_hours
-        self.hours = Table(
+        self._counts = Table(
             spark,
             f"{folder}/hourly_shop_checks",
             "store_number string, hour_start timestamp_ntz,"
-            " transactions bigint, checks bigint, check_rate double",
+            " transactions bigint, checks bigint, known bigint",
             dated_by="hour_start",
         )
-        self.set_aside = BatchTable(
+        self.set_aside = Table(
             spark,
             f"{folder}/uncounted_transactions",
             f"{TRANSACTIONS.schema}, {RECEIVED_AT}, reason string",
         )
 
+    def hours(self) -> DataFrame:
+        """The stored figures, one row per shop and hour."""
+        return _add_up(self._counts.read()).withColumn("check_rate", check_rate()).drop("known")
+
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
-        moment, late = F.col("transaction_datetime"), arrived_late(self._late_after_hours)
-        sales = TRANSACTIONS.typed(uploads, "received_at")
-        counted = with_known(sales, "transaction_datetime").where(~late)
-        figures = tally(counted, "store_number", hour_start(moment).alias("hour_start")).select(
-            *_KEYS, "transactions", "checks", check_rate().alias("check_rate")
-        )
-        reason = F.when(moment.isNull(), "untimed").otherwise("late")
-        uncounted = sales.where(F.coalesce(late, F.lit(True))).withColumn("reason", reason)
-        return {
-            "hourly": figures.writeStream.outputMode("update").foreachBatch(self._upsert),
-            "uncounted": uncounted.writeStream.foreachBatch(self.set_aside.append),
-        }
+        untimed, late = ~present("transaction_datetime"), arrived_late(self._late_after_hours)
+        reason = F.when(untimed, "untimed").when(late, "late")
+        sales = TRANSACTIONS.typed(uploads, "received_at").withColumn("reason", reason)
+        return {"hourly": sales.writeStream.foreachBatch(self._take_in)}
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """The changed hours come with their totals so far, so a repeated batch is harmless."""
-        changed = self._materialise(changed, "changed_hours")
+    def _take_in(self, sales: DataFrame, batch_id: int) -> None:
+        hour = hour_start(F.col("transaction_datetime")).alias("hour_start")
+        with cached(sales):
+            counts = tally(sales.where(~present("reason")), "store_number", hour)
+            self._counts.append(self._counts.clustered(counts), batch_id, _add_up)
+            self.set_aside.append(sales.where(present("reason")), batch_id)
 
-        def overlay(stored: DataFrame) -> DataFrame:
-            return null_safe_join(stored, changed, _KEYS, "left_anti").unionByName(changed)
 
-        self.hours.update(self.hours.periods_of(changed), overlay)
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -8,7 +8,7 @@ from tillwatch.operators.tallies import present
 from tillwatch.sources.feeds import RECEIVED_AT, TRANSACTIONS
 from tillwatch.sources.landing import landed_schema
 from tillwatch.storage.scratch import cached
-from tillwatch.storage.tables import BatchTable
+from tillwatch.storage.tables import Table
 from tillwatch.streaming.job import StreamJob
 
 
@@ -22,13 +22,13 @@ class TransactionIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.transactions = BatchTable(
+        self.transactions = Table(
             spark,
             f"{folder}/transactions",
             f"{TRANSACTIONS.schema}, {RECEIVED_AT}",
             dated_by="transaction_date",
         )
-        self.quarantine = BatchTable(
+        self.quarantine = Table(
             spark, f"{folder}/quarantine", f"{landed_schema(TRANSACTIONS)}, reason string"
         )
 
@@ -46,7 +46,7 @@ class DeduplicatedIngest(StreamJob):
     """Stores the first of any rows that share an id and all typed values. Rows without an id stay.
 
     A copy may follow its original by any length of time, so no watermark could bound a state store.
-    But copies share a date, so the stored weeks that a batch touches are all the memory it needs.
+    But copies share a date, so the stored days that a batch touches are all the memory it needs.
 
     Attributes:
         transactions: The typed rows without copies.
@@ -54,12 +54,12 @@ class DeduplicatedIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.transactions = BatchTable(
+        self.transactions = Table(
             spark,
             f"{folder}/distinct_transactions",
             TRANSACTIONS.schema,
             dated_by="transaction_date",
-            period="week",
+            period="day",
         )
 
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
@@ -69,7 +69,7 @@ class DeduplicatedIngest(StreamJob):
     def _store_new(self, sales: DataFrame, batch_id: int) -> None:
         table, identified = self.transactions, present("transaction_id")
         with cached(sales):
-            stored = table.read(table.periods_of(sales), before=batch_id)
+            stored = table.read(table.periods_of(sales))
             unseen = _unseen(sales.where(identified), stored.where(identified))
             table.append(table.clustered(unseen.unionByName(sales.where(~identified))), batch_id)
 

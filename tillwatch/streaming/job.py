@@ -10,6 +10,9 @@ from tillwatch.sources.feeds import TRANSACTIONS, Feed
 from tillwatch.sources.landing import landed_schema
 from tillwatch.storage.scratch import materialise
 
+# How many parts a job's state is kept in by default. A very large estate needs thousands.
+STATE_BUCKETS = 16
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in one folder, and resumes from it after a stop.
