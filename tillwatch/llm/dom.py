@@ -80,7 +80,7 @@ def parse(page: str) -> list[Node]:
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
-    at = int(page.startswith("﻿"))
+    at = int(page.startswith("\ufeff"))
     while found := _MARKUP.search(page, at):
         if found.start() > at:
             yield "text", page[at : found.start()], ""
@@ -96,7 +96,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 def _decode(text: str) -> str:
-    return html.unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 @dataclass(slots=True)
@@ -133,7 +133,8 @@ class _Builder:
             parent, text = self._stack[-1].node, " ".join("".join(self._parts).split())
             names = self._names.pop() if len(self._names) == 1 else ""
             depth = self.nodes[parent].depth + 1
-            self.nodes.append(Node("#text", parent, depth, names, text, min(self._linked, len(text))))
+            linked = min(self._linked, len(text))
+            self.nodes.append(Node("#text", parent, depth, names, text, linked))
         self._parts, self._linked, self._names = [], 0, set()
 
     def start(self, tag: str, attributes: str) -> None:
@@ -150,7 +151,8 @@ class _Builder:
             return
         names, hidden = _describe(attributes) if attributes else ("", False)
         unseen = outer.unseen or hidden or tag in NOT_PROSE
-        inner = _Open(tag, outer.node, unseen, outer.link or tag == "a" and "href" in attributes.lower())
+        link = outer.link or (tag == "a" and "href" in attributes.lower())
+        inner = _Open(tag, outer.node, unseen, link)
         if tag in BLOCKS:
             inner.node = len(self.nodes)
             self.nodes.append(Node(tag, outer.node, self.nodes[outer.node].depth + 1, names))
@@ -165,7 +167,9 @@ class _Builder:
         if tag in BLOCKS:
             self.end_text()
         # The end of an inline element ends no block that was begun inside it, unless it hid it.
-        while self._open[tag] and (tag in BLOCKS or self._stack[-1].unseen or self._stack[-1].tag not in BLOCKS):
+        while self._open[tag]:
+            if tag not in BLOCKS and self._stack[-1].tag in BLOCKS and not self._stack[-1].unseen:
+                break
             closed = self._stack.pop().tag
             self._open[closed] -= 1
             if closed == tag:

@@ -1,7 +1,6 @@
 """What the content model sees of each node: its tag, its names, its text and its place."""
 
 import re
-from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -49,10 +48,13 @@ NAME_GROUPS = {
 # Phrases of page furniture, looked for in short blocks.
 _CUES = re.compile(
     r"©|\b(?:advertisement|all rights reserved|comments?|cookies?|copyright|newsletter|posted by"
-    r"|privacy|read more|related|reply|share|sign (?:in|up)|sponsored|subscribe)\b|\b(?:says|wrote):",
+    r"|privacy|read more|related|reply|share|sign (?:in|up)|sponsored|subscribe)\b"
+    r"|\b(?:says|wrote):",
     re.IGNORECASE,
 )
 _CUE_CHARS = 200
+_STORY_CHARS = 250
+_MASTHEAD_DEPTH = 8
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TAG = {group: number for number, group in enumerate(TAG_GROUPS)}
 _GROUP_OF = {tag: _TAG[group] for group, tags in TAG_GROUPS.items() for tag in tags.split()}
@@ -69,7 +71,7 @@ def describe(pages: list[list[Node]]) -> Trees:
     offsets = offsets_of([len(page) for page in pages])
     roots = offsets[owners_of(offsets)]
     facts = [
-        (node.parent, node.depth, _GROUP_OF.get(node.tag, 0), _name_bits(node.names) * (node.depth > 0))
+        (node.parent, node.depth, _GROUP_OF.get(node.tag, 0), node.depth and _name_bits(node.names))
         + (len(node.text), node.linked, node.controls, *_text_marks(node.text))
         for node in nodes
     ]
@@ -78,32 +80,44 @@ def describe(pages: list[list[Node]]) -> Trees:
     trees = Trees(roots + np.maximum(parents, 0), depths, is_prose + 2 * is_text)
     parents = trees.parents
 
-    headline, twins = (np.concatenate([mark(page) for page in pages]) for mark in (_headline, _twins))
+    headline = np.concatenate(list(map(_headline, pages)))
+    looks = roots + np.concatenate(list(map(_first_lookalikes, pages)))
+    twins = np.bincount(looks)[looks] > 1
+    size, links, blocks = map(trees.sum_below, (chars, linked, is_text))
     holds_headline = trees.sum_below(headline) > 0
     furniture = (names >= _BIT_OF["menu"]) | np.isin(tags, [_TAG["margin"], _TAG["form"]])
-    in_furniture = trees.sum_above(furniture & ~holds_headline) > 0
+    # A wrapper of the whole page may be named after the sidebar that it makes room for.
+    furniture &= ~holds_headline & (size < size[roots])
+    in_furniture = trees.sum_above(furniture) > 0
     unlinked = chars - linked
-    size, links, blocks, plain = map(trees.sum_below, (chars, linked, is_text, unlinked * ~in_furniture))
+    plain = trees.sum_below(unlinked * ~in_furniture)
 
     # The story is the smallest element with the headline and further text. The densest element is
     # the one with the most text in paragraphs of its own.
     wordy = holds_headline & (plain > trees.sum_below(headline * plain))
     story = wordy & (np.bincount(parents, wordy & (depths > 0), len(nodes)) == 0)
+    # A story may go on in further elements of the same name.
+    story |= (np.bincount(looks, story)[looks] > 0) & [bool(node.names) for node in nodes]
     own_prose = np.bincount(parents, plain * (is_prose | (blocks == 1)) * (depths > 0), len(nodes))
     own_prose *= ~is_prose & ((blocks > 1) | (plain == plain[roots]))
-    density = own_prose / np.maximum(np.maximum.reduceat(own_prose, offsets[:-1]), 1)[owners_of(offsets)]
+    most_prose = np.maximum.reduceat(own_prose, offsets[:-1])[owners_of(offsets)]
+    density = own_prose / np.maximum(most_prose, 1)
     seen = np.cumsum(headline)
     before_headline = holds_headline[roots] & (seen == seen[roots]) & ~holds_headline
     nested_twin = twins * ~is_prose * ~is_text * (blocks > 1) * (tags != _TAG["table"])
-    marked_content = np.isin(tags, [_TAG["article"], _TAG["main"]]) | (names == 1)
+    marked_content = np.isin(tags, [_TAG["article"], _TAG["main"]]) | (names == _BIT_OF["content"])
+    marked_content &= ~furniture
     link_share, count = links / np.maximum(size, 1), np.maximum(blocks, 1)
+    in_story = trees.sum_above(story) > 0
+    # A heading over a tag line and a menu is more likely the name of the site.
+    solid = trees.sum_below(story & (plain > _STORY_CHARS) & (link_share < 0.2))[roots] > 0
 
     measures = np.column_stack(
         [
             np.log1p(size) / 5,
             np.log1p(blocks) / 2,
             link_share,
-            link_share > 0.9,
+            (link_share > 0.9) & ~is_text,
             plain / np.maximum(plain[roots], 1),
             density,
             trees.sum_below(density == 1) > 0,
@@ -112,11 +126,13 @@ def describe(pages: list[list[Node]]) -> Trees:
             holds_headline,
             before_headline,
             story,
-            trees.sum_above(story) > 0,
-            holds_headline[roots] & ~holds_headline & (trees.sum_above(story) == 0),
+            in_story,
+            in_story & solid,
+            ~in_story & ~holds_headline & holds_headline[roots],
+            ~in_story & ~holds_headline & solid,
             trees.sum_above(marked_content) > 0,
             (trees.sum_below(marked_content)[roots] > 0) & (trees.sum_above(marked_content) == 0),
-            furniture & ~holds_headline,
+            furniture,
             in_furniture,
             twins,
             nested_twin,
@@ -154,15 +170,27 @@ def _headline(page: list[Node]) -> np.ndarray:
         if node.text and tag in HEADINGS:
             titled = node.text in page[0].names and 3 * len(node.text) >= len(page[0].names)
             if titled or tag == "h1":
-                rated.append((2 * titled + (tag == "h1") - 2 * (node.linked > 0), len(node.text), -node.parent))
+                rating = 2 * titled + (tag == "h1") - 2 * (node.linked > 0)
+                rated.append((rating - 4 * _in_masthead(page, node), len(node.text), -node.parent))
     marks = np.zeros(len(page))
     if rated and max(rated)[0] >= 0:
         marks[-max(rated)[-1]] = 1
     return marks
 
 
-def _twins(page: list[Node]) -> np.ndarray:
-    """Marks the nodes that have a sibling with the same tag and first name."""
-    keys = [(node.parent, node.tag, node.names.partition(" ")[0]) for node in page]
-    counts = Counter(keys)
-    return np.array([counts[key] > 1 for key in keys], float)
+def _in_masthead(page: list[Node], node: Node) -> bool:
+    """Whether a heading lies in the header of the whole site rather than of an article."""
+    above = []
+    while len(above) < _MASTHEAD_DEPTH and (node := page[node.parent]).depth:
+        above.append(node)
+    names = [_name_bits(node.names) for node in above]
+    if _BIT_OF["content"] in names or any(node.tag in ("article", "main") for node in above):
+        return False
+    marks = (_BIT_OF["header"], _BIT_OF["menu"])
+    return any(node.tag == "header" or bits in marks for node, bits in zip(above[1:], names[1:]))
+
+
+def _first_lookalikes(page: list[Node]) -> list[int]:
+    """For each node, the first of its siblings that has the same tag and first name."""
+    keys, firsts = [(node.parent, node.tag, node.names.partition(" ")[0]) for node in page], {}
+    return [firsts.setdefault(key, at) for at, key in enumerate(keys)]

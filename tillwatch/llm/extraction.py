@@ -16,10 +16,12 @@ from tillwatch.llm.tasks import text_function, whole_text, with_fields
 from tillwatch.llm.tree_model import TreeModel
 
 STATES = BOILERPLATE, WRAPPER, CONTENT = range(3)
+# No block is kept below this probability, so a page of nothing but furniture has no text.
+LEAST_CHANCE = 0.15
 
 
 def learn_content_model(
-    labelled_pages: DataFrame, sample_pages: int = 1000, penalty: float = 0.5, steps: int = 80
+    labelled_pages: DataFrame, sample_pages: int = 1000, penalty: float = 0.5, steps: int = 150
 ) -> TreeModel:
     """Fit the model to at most ``sample_pages`` pages, chosen by hash.
 
@@ -33,22 +35,31 @@ def learn_content_model(
     pages = [parse(row.html) for row in sample]
     wanted = [set(row.text.split("\n")) - {""} for row in sample]
     trees = describe(pages)
-    is_content = np.array([node.text in lines for page, lines in zip(pages, wanted) for node in page])
+    marks = [node.text in lines for page, lines in zip(pages, wanted) for node in page]
 
     offsets = offsets_of([len(page) for page in pages])
-    held = trees.sum_below(is_content)
-    holds_all = (held == held[offsets[owners_of(offsets)]]) & (trees.depths > 0) & (trees.kinds == 0)
+    held = trees.sum_below(np.array(marks))
+    roots = offsets[owners_of(offsets)]
+    holds_all = (held == held[roots]) & (trees.depths > 0) & (trees.kinds == 0)
     wraps = np.bincount(trees.parents, holds_all, len(held)) > 0
     labels = np.select([held == 0, wraps], [BOILERPLATE, WRAPPER], CONTENT)
     return TreeModel.fit(trees, labels, len(STATES), LINK_KINDS, penalty, steps)
 
 
 def main_texts(model: TreeModel, pages: list[str], threshold: float = 0.5) -> list[str]:
-    """The blocks of each page that are content with at least that probability, one to a line."""
+    """The content blocks of each page, one to a line.
+
+    A block is kept if its probability is at least ``threshold`` times that of the page's likeliest.
+    So if the model cannot decide which of three elements is the article, it does not drop them all.
+    """
     trees = [parse(page) for page in pages]
     marginals, _, _ = model.infer(describe(trees))
-    kept = iter((marginals[:, CONTENT] >= threshold).tolist())
-    return ["\n".join(node.text for node in nodes if next(kept) and node.text) for nodes in trees]
+    chances, texts = iter(marginals[:, CONTENT].tolist()), []
+    for nodes in trees:
+        blocks = [(chance, node.text) for node, chance in zip(nodes, chances) if node.text]
+        least = max(threshold * max(blocks, default=[0])[0], LEAST_CHANCE)
+        texts.append("\n".join(text for chance, text in blocks if chance >= least))
+    return texts
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) -> DataFrame:
