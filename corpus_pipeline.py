@@ -43,11 +43,12 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of a repeated passage, and count ``n_chars`` again.
 
-    A document goes if that leaves only white space. Untouched texts, null ones too, stay as they are.
+    A document goes if that leaves only white space. Untouched texts, null ones too, do not change.
     """
     touched = F.col("n_removed") > 0
     others = [name for name in docs.columns if name != "text"]
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("rest")), MIN_REPEAT_BYTES)
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("rest"))
+    cut = remove_repeats(packed, MIN_REPEAT_BYTES)
     columns = {name: F.col("rest")[name] for name in others}
     columns["text"] = F.when(touched, F.col("kept_text")).otherwise(F.col("text"))
     if "n_chars" in columns:
@@ -63,7 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row, ``doc_id``, ``token_ids``, ``n_tokens`` and ``decoded``. Null text has no ids."""
+    """Per row, ``doc_id``, ``token_ids``, ``n_tokens`` and ``decoded``. Null text has no ids."""
     return bpe.round_trip(docs.select("doc_id", "text"), WORD_TOKENIZER).drop("text")
 
 
