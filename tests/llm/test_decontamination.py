@@ -18,7 +18,8 @@ def plain_overlaps(text: str, items: list[str]) -> list[tuple]:
     for item_id, item in enumerate(re.findall(r"\w+", item.lower()) for item in items):
         covered = bytearray(len(words))
         for shift in range(-len(item), len(words)):
-            equal = [at for at, word in enumerate(item, shift) if at >= 0 and [word] == words[at : at + 1]]
+            inside = range(max(shift, 0), min(shift + len(item), len(words)))
+            equal = [at for at in inside if words[at] == item[at - shift]]
             for first, last in zip(equal, equal[MIN_MATCHES - 1 :]):
                 if last - first < WINDOW:
                     covered[first : last + 1] = b"\1" * (last + 1 - first)
@@ -55,7 +56,8 @@ def test_odd_rows_and_short_items(spark):
     item, eight = prose("item", 30), "one two three four five six seven éight"
     items = [(None, item), (1, eight), (2, "far too short"), (3, None), (4, ""), (5, "la " * 20)]
     clean = [*ODD_TEXTS, "far too short", edited(eight, 2), item[: len(item) // 4]]
-    dirty = [item, item, f"{prose('long', 200_000)} {item}", eight.upper().replace(" ", "—"), "la " * 5000]
+    dirty = [item, item, f"{prose('long', 200_000)} {item}"]
+    dirty += [eight.upper().replace(" ", "—"), "la " * 5000]
     rows = documents(spark, clean + dirty, [None] * len(clean + dirty))
     rows = with_clashes(rows, "row", "overlaps", "contaminated")
     found = find_overlaps(rows, table(spark, items, ITEMS)).select("text", "row", "contaminated")

@@ -1,4 +1,4 @@
-"""Parsing, exact marginals, and extraction from unseen pages. The pages are made up for the tests."""
+"""Parsing, exact marginals, and extraction from unseen pages, which are made up for the tests."""
 
 import random
 from itertools import product
@@ -91,7 +91,7 @@ def test_unseen_and_odd_pages(spark):
     pages = [*map(page, range(200, 240)), page(200), page(0, paragraphs=10_000)]
     pages += [(None, ""), ("", ""), ("<nav><a href=/>home</a></nav>", "")]
     pages += [(deep + "<div>" * 5000, deep_text)]
-    rows = with_clashes(table(spark, [(html,) for html, _ in pages], "html string"), "text", "n_chars")
+    rows = with_clashes(table(spark, pages, LABELLED), "text", "n_chars")
     assert_same_rows(extract_main_text(rows, model), [(*page, len(page[1])) for page in pages])
     assert extract_main_text(table(spark, [], "html string"), model).collect() == []
 

@@ -60,7 +60,8 @@ def test_components_of_chains_and_random_links(spark):
     rng = random.Random(0)
     chain = rng.sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *(rng.sample(range(60, 200), 2) for _ in range(110))]
-    found = roots(table(spark, [(max(link), min(link)) for link in links], "node long, parent long"))
+    downwards = [(max(link), min(link)) for link in links]
+    found = roots(table(spark, downwards, "node long, parent long"))
     expected = {node: root for node, root in plain_classes(200, links).items() if node != root}
     assert keyed(found, "node", "parent") == expected
 

@@ -15,7 +15,8 @@ PASSAGE, ITEM = prose("passage", 60), prose("item", 25)
 
 @pytest.fixture
 def folder(spark, tmp_path) -> str:
-    table(spark, [(0, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = table(spark, [(0, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -25,7 +26,7 @@ def test_each_stage_acts_on_its_own_cases(spark, folder):
     texts |= {20: texts[0], 21: edited(texts[1], 70)}
     texts |= {30: f"{prose(30, 90)}<{PASSAGE}>", 31: f"[{PASSAGE}]{prose(31, 90)}", 32: PASSAGE}
     texts |= {40: f"{prose(40, 90)} {edited(ITEM, 6, 13, 20)}"}
-    rows = [(n, text, "aa" if n < 9 else None, None, text and len(text) or 0) for n, text in texts.items()]
+    rows = [(n, text, "aa" if n < 9 else None, None, len(text or "")) for n, text in texts.items()]
     docs = source = with_clashes(table(spark, [*rows, rows[2]], DOCUMENTS), *CLASHES)
 
     *filters, (_, tokenize) = corpus_pipeline.STAGES

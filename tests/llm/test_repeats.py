@@ -30,17 +30,24 @@ def plain_marks(contents: list[bytes], window: int) -> list[bytearray]:
 
 def assert_exact(spark, texts, ids=None, window=400, **limits):
     contents, expected = [(text or "").encode() for text in texts], []
-    for doc_id, content, marked in zip(ids or range(len(texts)), contents, plain_marks(contents, window)):
+    marks = plain_marks(contents, window)
+    for doc_id, content, marked in zip(ids or range(len(texts)), contents, marks):
         spans = [run.span() for run in re.finditer(b"\1+", marked)]
         kept = bytes(byte for byte, mark in zip(content, marked) if not mark)
         expected.append((doc_id, "clash", len(content), sum(marked), kept, spans))
     rows = with_clashes(documents(spark, texts, ids), "digest", "row", "spans", "kept")
     found = remove_repeats(rows, window, **limits)
-    assert_same_rows(found.select("doc_id", "digest", "n_bytes", "n_removed", "kept", "removed"), expected)
+    columns = ["doc_id", "digest", "n_bytes", "n_removed", "kept", "removed"]
+    assert_same_rows(found.select(columns), expected)
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.text("ab\0", max_size=60)), st.integers(1, 9), st.integers(0, 9), st.integers(1, 9))
+@given(
+    texts=st.lists(st.text("ab\0", max_size=60)),
+    anchor=st.integers(1, 9),
+    slack=st.integers(0, 9),
+    batch=st.integers(1, 9),
+)
 def test_an_index_finds_every_repeat_however_it_is_batched(texts, anchor, slack, batch):
     contents, window = [text.encode() for text in texts], anchor + slack
     pieces, index = cut_pieces(Texts.of(contents), window, anchor), IndexFamily(window, anchor)

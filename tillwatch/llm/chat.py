@@ -123,8 +123,10 @@ def format_conversations(
 
     texts = [whole_text(name).alias(name) for name in ("role", "text")]
     rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts).repartition("conv_id")
-    rows = rows.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text").drop("turn")
-    fields = "conv_id long, part int, formatted string, loss_spans array<struct<start: long, stop: long>>"
+    order = ("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    rows = rows.sortWithinPartitions(*order).drop("turn")
+    spans = "loss_spans array<struct<start: long, stop: long>>"
+    fields = f"conv_id long, part int, formatted string, {spans}"
     return map_batches(rows, lambda batches: as_columns(render_all(batches)), fields)
 
 

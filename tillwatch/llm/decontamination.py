@@ -55,7 +55,7 @@ class SeedIndex:
 
     @classmethod
     def of(cls, item_ids: list[int | None], texts: list[str]) -> "SeedIndex":
-        """Index the items. The sieve holds the leading bits of the seeds, to refuse most at once."""
+        """Index the items. The sieve holds the seeds' leading bits, to refuse most at once."""
         words = plain_words(Texts.of(texts))
         firsts, hashes = seeds(words)
         order = np.argsort(hashes)
@@ -81,11 +81,13 @@ class SeedIndex:
             there = self.firsts[ranges(lows[hits], counts[hits])]
             owners, items, first, stop = self._verify(words, here, there)
             origins = (owners * len(self.item_ids) + items) * width - words.offsets[owners]
-            starts, stops = merged(np.append(starts, origins + first), np.append(stops, origins + stop))
+            starts, stops = np.append(starts, origins + first), np.append(stops, origins + stop)
+            starts, stops = merged(starts, stops)
 
         owners, items = np.divmod(starts // width, max(len(self.item_ids), 1))
         found = pa.StructArray.from_arrays(
-            [self.item_ids.take(items), starts % width, stops - starts], ["item_id", "first_word", "n_words"]
+            [self.item_ids.take(items), starts % width, stops - starts],
+            ["item_id", "first_word", "n_words"],
         )
         return [pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), found)]
 
@@ -111,7 +113,9 @@ class SeedIndex:
         return owners[hit], items[hit], first, stop
 
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
+def find_overlaps(
+    documents: DataFrame, benchmark: DataFrame, block_bytes: int = 8 << 20
+) -> DataFrame:
     """Add ``overlaps`` with the ``benchmark`` and ``contaminated``, in place of any so named.
 
     A document overlaps an item where 13 of 16 consecutive words agree, which includes any 13 in a
@@ -146,13 +150,16 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes: int =
             passes.append(stored(rows.select("digest", F.explode(_search(spark, index, text)))))
             index.destroy()
         earlier = reduce(DataFrame.union, passes).groupBy("digest")
-        rows = rows.join(stored(earlier.agg(F.collect_set("col").alias("earlier"))), "digest", "left")
+        earlier = stored(earlier.agg(F.collect_set("col").alias("earlier")))
+        rows = rows.join(earlier, "digest", "left")
         overlaps = F.concat(overlaps, F.coalesce("earlier", F.array()))
 
-    added = {"overlaps": F.sort_array(F.array_distinct(overlaps)), "contaminated": F.size(overlaps) > 0}
+    overlaps = F.sort_array(F.array_distinct(overlaps))
+    added = {"overlaps": overlaps, "contaminated": F.size(overlaps) > 0}
     others = {name: F.col("row")[name] for name in documents.columns if name.lower() not in added}
     return rows.select(*(column.alias(name) for name, column in (others | added).items()))
 
 
 def _search(spark: SparkSession, index: Broadcast, text: Column) -> Column:
-    return text_function(spark, lambda texts: index.value.overlaps(texts), _OVERLAPS)(text)["overlaps"]
+    search = text_function(spark, lambda texts: index.value.overlaps(texts), _OVERLAPS)
+    return search(text)["overlaps"]

@@ -45,10 +45,11 @@ class Grammar:
         while len(symbols):
             lengths = self._lengths[symbols]
             wanted = (places < len(ids)) & (places + lengths > 0)
-            done, open_ = np.flatnonzero(wanted & (lengths == 1)), np.flatnonzero(wanted & (lengths > 1))
+            done = np.flatnonzero(wanted & (lengths == 1))
+            inner = np.flatnonzero(wanted & (lengths > 1))
             ids[places[done]] = self.alphabet[symbols[done]]
-            left, right = self.rules[symbols[open_] - len(self.alphabet)].T
-            places = np.concatenate([places[open_], places[open_] + self._lengths[left]])
+            left, right = self.rules[symbols[inner] - len(self.alphabet)].T
+            places = np.concatenate([places[inner], places[inner] + self._lengths[left]])
             symbols = np.concatenate([left, right])
         return ids
 
@@ -59,7 +60,9 @@ class Grammar:
         return tuple(part.astype(kind).tobytes() for part, kind in zip(parts, ("<u4", symbol) * 2))
 
     @classmethod
-    def from_bytes(cls, alphabet: bytes, rules: bytes, lengths: bytes, sequence: bytes) -> "Grammar":
+    def from_bytes(
+        cls, alphabet: bytes, rules: bytes, lengths: bytes, sequence: bytes
+    ) -> "Grammar":
         """The reverse of ``to_bytes``."""
         symbol = _symbol_type((len(alphabet) + len(lengths)) // 4)
         return cls(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.statistics import COUNTS, rates, with_labels, with_statistics
+from tillwatch.llm.statistics import rates, with_labels, with_statistics
 from tillwatch.llm.tasks import stored, vector_function
 
 SCORE_STEPS = 1000
@@ -40,7 +40,7 @@ class Forest:
 
     @classmethod
     def grow(cls, sample: np.ndarray, trees: int, tree_rows: int, seed: int) -> "Forest":
-        """Grow each tree on ``tree_rows`` rows of ``sample``, to the usual depth of log2 of that."""
+        """Grow each tree on ``tree_rows`` rows of ``sample``, to a depth of log2 of that."""
         random = np.random.default_rng(seed)
         tree_rows = min(tree_rows, len(sample))
         first_leaf = 1 << (tree_rows - 1).bit_length()
@@ -126,7 +126,8 @@ def apply_quality_rules(
     measures = F.array(*rates())
     examples = stored(with_labels(counted.where(~failed), labels))
 
-    good = examples.where(F.col("quality") == 1).orderBy(F.xxhash64("doc_id", F.lit(seed)), measures)
+    lottery = F.xxhash64("doc_id", F.lit(seed))
+    good = examples.where(F.col("quality") == 1).orderBy(lottery, measures)
     sample = np.array([row[0] for row in good.limit(sample_rows).select(measures).collect()])
     score = F.lit(0.0)
     if len(sample):
@@ -135,7 +136,7 @@ def apply_quality_rules(
 
     step = F.floor(F.col("anomaly_score") * SCORE_STEPS)
     first_rejected = _calibrate(examples.withColumn("anomaly_score", score), step)
-    scored = counted.select("doc_id", *COUNTS, failed.alias("base_failed"), score.alias("anomaly_score"))
+    scored = counted.withColumns({"base_failed": failed, "anomaly_score": score})
     return scored.withColumn("kept", ~F.col("base_failed") & (step < first_rejected))
 
 

@@ -43,7 +43,9 @@ class Profiles:
         return [names[nearest], cosines.max(axis=1).clip(0, 1)]
 
 
-def learn_profiles(documents: DataFrame, dimensions: int = 4096, max_languages: int = 500) -> Profiles:
+def learn_profiles(
+    documents: DataFrame, dimensions: int = 4096, max_languages: int = 500
+) -> Profiles:
     """Bundle every ``text`` that has a ``lang`` into that language's prototype.
 
     Rows without a language or without a letter add nothing, and repeated rows count again. Each
@@ -58,7 +60,8 @@ def learn_profiles(documents: DataFrame, dimensions: int = 4096, max_languages:
                 labels = batch["lang"][rows].dictionary_encode()
                 owners, trigrams, weights = count_trigrams(Texts.of(batch["text"][rows]))
                 owners, names = labels.indices.to_numpy()[owners], labels.dictionary.to_pylist()
-                for name, vector in zip(names, bundle(owners, trigrams, weights, len(names), dimensions)):
+                vectors = bundle(owners, trigrams, weights, len(names), dimensions)
+                for name, vector in zip(names, vectors):
                     totals[name] = totals.get(name, 0) + vector.astype(np.int64)
                 _require_few(len(totals), max_languages)
         for name, vector in totals.items():
@@ -147,7 +150,8 @@ def bundle(
     sums = np.zeros((count, dimensions), np.float32)
     for step, (first, length) in enumerate(zip(*runs(steps[order]))):
         entries = order[first : first + length]
-        vectors = trigram_vectors(distinct[step * TRIGRAMS_AT_ONCE :][:TRIGRAMS_AT_ONCE], dimensions)
+        chosen = distinct[step * TRIGRAMS_AT_ONCE :][:TRIGRAMS_AT_ONCE]
+        vectors = trigram_vectors(chosen, dimensions)
         users, rows = np.unique(owners[entries], return_inverse=True)
         cells = rows * len(vectors) + columns[entries]
         table = np.bincount(cells, weights[entries], len(users) * len(vectors))

@@ -116,7 +116,7 @@ class Shingles:
         return (a > 0) & (a * a.T >= (threshold - _BOUND_SLACK) * (a + a.T - a * a.T))
 
     def join_classes(self, classes: np.ndarray, threshold: float) -> np.ndarray:
-        """Give similar texts the lower of their ``classes``. Texts of one class are not compared."""
+        """Give similar texts the lower of their ``classes``. Classmates are not compared."""
         classes = classes.copy()
         for first, partners in enumerate(np.triu(self.may_reach(threshold), 1)):
             for second in np.flatnonzero(partners & (classes != classes[first])):

@@ -52,7 +52,9 @@ def remove_repeats(
     """
     content = whole_text().cast("binary")
     named = documents.select(
-        F.xxhash64("doc_id").alias("doc"), F.xxhash64(content).alias("digest"), F.struct("*").alias("row")
+        F.xxhash64("doc_id").alias("doc"),
+        F.xxhash64(content).alias("digest"),
+        F.struct("*").alias("row"),
     )
     content = whole_text("row.text").cast("binary")
     texts = named.select(*_DOCUMENT, F.lit(0).cast("long").alias("start"), content.alias("content"))
@@ -77,7 +79,9 @@ def remove_repeats(
     return joined.select(*(column.alias(name) for name, column in (others | added).items()))
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_pieces: int, task_pieces: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, window: int, anchor_pieces: int, task_pieces: int
+) -> DataFrame:
     """Stretches, which may overlap, that together cover just the repeated windows of ``texts``."""
     if anchor_pieces < 4:
         raise ValueError("anchor_pieces must be at least 4, or salted anchors may never thin out")
@@ -138,8 +142,9 @@ def _fetch(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     def slice_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             contents = Texts.of(batch["content"])
-            data, shifts = contents.data.tobytes(), contents.offsets[:-1] - batch["start"].to_numpy()
-            all_owners, all_pieces = batch["pieces"].value_parent_indices(), batch["pieces"].flatten()
+            data, lists = contents.data.tobytes(), batch["pieces"]
+            shifts = contents.offsets[:-1] - batch["start"].to_numpy()
+            all_owners, all_pieces = lists.value_parent_indices(), lists.flatten()
             for at in range(0, len(all_pieces), BATCH_PIECES):
                 owners = all_owners[at : at + BATCH_PIECES].to_numpy()
                 key, salts, start, lead, length = all_pieces[at : at + BATCH_PIECES].flatten()
@@ -149,7 +154,8 @@ def _fetch(pieces: DataFrame, texts: DataFrame) -> DataFrame:
                 yield [*names, key, salts, start, lead, content]
 
     fields = ", ".join(f"{name} long" for name in (*_DOCUMENT, *details[:-1])) + ", content binary"
-    return map_batches(distinct.join(wanted, list(_SOURCE)).withColumn("pieces", twice), slice_texts, fields)
+    requests = distinct.join(wanted, list(_SOURCE)).withColumn("pieces", twice)
+    return map_batches(requests, slice_texts, fields)
 
 
 def _index(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
@@ -162,7 +168,7 @@ def _index(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
                 batch = whole[at : at + BATCH_PIECES]
                 texts = Texts.of(batch["content"])
                 sources = np.column_stack([batch[name].to_numpy() for name in _DOCUMENT])
-                leads, starts, salts = (batch[name].to_numpy() for name in ("lead", "start", "salts"))
+                leads, starts, salts = (batch[c].to_numpy() for c in ("lead", "start", "salts"))
                 repeats, novel = index.add(texts, leads, sources, starts)
                 for spans in repeats:
                     yield [*spans.sources.T, spans.starts, spans.stops, [None] * len(spans.stops)]
@@ -173,7 +179,8 @@ def _index(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
                 content = _slices(texts.data.tobytes(), offsets + first, offsets + last)
                 yield [*sources[rows].T, starts[rows] + first, starts[rows] + last, content]
 
-    return map_batches(pieces, search, "doc long, digest long, start long, stop long, content binary")
+    fields = "doc long, digest long, start long, stop long, content binary"
+    return map_batches(pieces, search, fields)
 
 
 def _cut_out(texts: Texts, spans: pa.Array) -> list:
@@ -185,7 +192,8 @@ def _cut_out(texts: Texts, spans: pa.Array) -> list:
         parts = _slices(content, np.append(0, stops), np.append(starts, len(content)))
         kept, text = b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)
         removed = list(zip(starts.tolist(), stops.tolist()))
-        results[row] = len(content) - len(kept), removed, kept, None if text.encode() == kept else text
+        mended = None if text.encode() == kept else text
+        results[row] = len(content) - len(kept), removed, kept, mended
     return list(map(list, zip(*results)))
 
 

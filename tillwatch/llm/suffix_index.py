@@ -112,7 +112,9 @@ class IndexFamily:
         whole[:, 1:] &= array.behind[:, :-1] != END
         return whole
 
-    def _scan(self, array: SuffixArray, first: int, novel: np.ndarray, within_batch: bool) -> list[Spans]:
+    def _scan(
+        self, array: SuffixArray, first: int, novel: np.ndarray, within_batch: bool
+    ) -> list[Spans]:
         """Walk the runs of suffixes with one anchor, and strike their repeats from ``novel``."""
         common = _common_prefixes(array.ahead)
         starts = np.flatnonzero(common < self._anchor_length)

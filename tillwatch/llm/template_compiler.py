@@ -116,14 +116,20 @@ def _fold_statement(statement: Statement, known: dict, operations: Mapping) -> t
             return (Assign(name, value),)
         case Loop(name, items, body):
             inside = {key: value for key, value in known.items() if key not in (name, "loop")}
-            return (Loop(name, _fold_value(items, known, operations), fold(body, inside, operations)),)
+            items = _fold_value(items, known, operations)
+            return (Loop(name, items, fold(body, inside, operations)),)
     test = _fold_value(statement.test, known, operations)
     if isinstance(test, Constant):
         return fold(statement.then if test.value else statement.otherwise, known, operations)
     sides = dict(known), dict(known)
-    branch = Branch(test, fold(statement.then, sides[0], operations), fold(statement.otherwise, sides[1], operations))
+    then = fold(statement.then, sides[0], operations)
+    branch = Branch(test, then, fold(statement.otherwise, sides[1], operations))
     # A constant that either side may change must be a variable from here on.
-    changed = [name for name in known if any(side.get(name, side) is not known[name] for side in sides)]
+    changed = [
+        name
+        for name, value in known.items()
+        if any(name not in side or side[name] is not value for side in sides)
+    ]
     return (*(Assign(name, Constant(known.pop(name))) for name in changed), branch)
 
 

@@ -13,12 +13,22 @@ from collections import deque
 from dataclasses import dataclass
 
 # Operators from the loosest to the tightest.
-LEVELS = (("or",), ("and",), ("not",), ("==", "!=", "<", "<=", ">", ">=", "in"), ("~",), ("+", "-"), ("%",))
+LEVELS = (
+    ("or",),
+    ("and",),
+    ("not",),
+    ("==", "!=", "<", "<=", ">", ">=", "in"),
+    ("~",),
+    ("+", "-"),
+    ("%",),
+)
 LITERALS = {"true": True, "false": False, "none": None}
 
 _STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _TAG = re.compile(
-    rf"""\{{(?P<kind>[{{%])(?P<left>-?)(?P<code>(?:{_STRING}|[^'"])*?)(?P<right>-?)(?P<end>[}}%])\}}"""
+    r"\{(?P<kind>[{%])(?P<left>-?)"
+    rf"""(?P<code>(?:{_STRING}|[^'"])*?)"""
+    r"(?P<right>-?)(?P<end>[}%])\}"
     r"|\{#.*?#\}",
     re.DOTALL,
 )
@@ -107,7 +117,8 @@ def _split(source: str) -> deque:
     parts, at, trim = deque(), 0, False
     for tag in [*_TAG.finditer(source), None]:
         text = source[at : tag.start() if tag else None]
-        if re.search(r"\{[{%#]", text) or tag and tag["kind"] and tag["kind"] + tag["end"] not in ("{}", "%%"):
+        mismatched = tag and tag["kind"] and tag["kind"] + tag["end"] not in ("{}", "%%")
+        if mismatched or re.search(r"\{[{%#]", text):
             raise TemplateError(f"A tag after position {at} is not closed")
         text = text.lstrip() if trim else text
         parts.append(Write(Constant(text.rstrip() if tag and tag["left"] else text)))
@@ -199,7 +210,8 @@ class _Code:
             return self._suffixes(self._atom())
         if LEVELS[level] == ("not",):
             negated = self.accept("not")
-            return Apply("not", (self._operation(level),)) if negated else self._operation(level + 1)
+            value = self._operation(level if negated else level + 1)
+            return Apply("not", (value,)) if negated else value
         value = self._operation(level + 1)
         while operator := self.accept(*LEVELS[level]):
             value = Apply(operator, (value, self._operation(level + 1)))

@@ -45,7 +45,7 @@ class Vocabulary:
     def __init__(self, spec: str):
         parsed, library = json.loads(spec), Tokenizer.from_str(spec)
         model = parsed["model"]
-        merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.ids: dict[str, int] = model["vocab"]
         self.word_end: str = model.get("end_of_word_suffix") or ""
         self.lookahead = sufficient_lookahead(merges)
@@ -63,7 +63,7 @@ class Vocabulary:
         self.separator = b"" if parsed["decoder"] else b" "
         byte_of = _bytes_of_symbols() if parsed["decoder"] else {}
         self.spellings = {
-            token_id: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+            token_id: _spell(token, byte_of)
             for token, token_id in (self.ids | self._special).items()
         }
 
@@ -138,7 +138,8 @@ class Encoder:
             if left + right == whole:
                 return cut, False
             halves = left[-1:] + right[:1]
-            if list(map(type, halves)) == [str, str] and whole == [*left[:-1], "".join(halves), *right[1:]]:
+            joinable = list(map(type, halves)) == [str, str]
+            if joinable and whole == [*left[:-1], "".join(halves), *right[1:]]:
                 return cut, True
         return None
 
@@ -203,8 +204,13 @@ def _unfinished_bytes(content: bytes) -> int:
     return 0
 
 
+def _spell(token: str, byte_of: dict[str, int]) -> bytes:
+    return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+
+
 def _bytes_of_symbols() -> dict[str, int]:
     """Visible Latin-1 characters spell their own byte; the other bytes are spelt from U+0100 up."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     others = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(256 + n): byte for n, byte in enumerate(others)}
+    moved = {chr(256 + place): byte for place, byte in enumerate(others)}
+    return {chr(byte): byte for byte in visible} | moved

@@ -54,7 +54,7 @@ class TreeModel:
     link_weights: np.ndarray
 
     def infer(self, trees: Trees) -> tuple[np.ndarray, np.ndarray, float]:
-        """Each node's marginals, the expected count of each link's states, and the log normalizer."""
+        """Each node's marginals, the expected counts of linked states, and the log normalizer."""
         links = np.exp(self.link_weights.clip(-_LOG_LIMIT, _LOG_LIMIT))
         below = (trees.features @ self.node_weights.astype(trees.features.dtype)).astype(float)
         upward = []
@@ -80,10 +80,11 @@ class TreeModel:
     def fit(
         cls, trees: Trees, labels: np.ndarray, states: int, kinds: int, penalty: float, steps: int
     ) -> "TreeModel":
-        """Maximize the likelihood of ``labels``, less ``penalty`` times half the squared weights."""
+        """Maximize the log likelihood of ``labels``, less a ``penalty`` on squared weights."""
         children = trees.depths > 0
         seen_links = np.zeros((kinds, states, states))
-        np.add.at(seen_links, (trees.kinds[children], labels[trees.parents[children]], labels[children]), 1)
+        linked = trees.kinds[children], labels[trees.parents[children]], labels[children]
+        np.add.at(seen_links, linked, 1)
 
         def counts(marginals: np.ndarray, links: np.ndarray) -> np.ndarray:
             return np.append(links, trees.features.T @ marginals.astype(trees.features.dtype))
