@@ -19,13 +19,15 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Texts, mix, random_bits
+from tillwatch.llm.arrays import Texts, mix, offsets_of, random_bits, runs
 from tillwatch.llm.components import roots
 from tillwatch.llm.probminhash import EXACT_SLACK, Shingles
 from tillwatch.llm.tasks import (
+    ARROW_BATCH_BYTES,
     as_columns,
     map_batches,
     stored,
@@ -35,10 +37,12 @@ from tillwatch.llm.tasks import (
     whole_text,
     with_fields,
 )
+from tillwatch.operators.joins import salted_join
 from tillwatch.session import parallelism
 
 # What a document adds to a tile besides its shingles. This bounds the documents in a tile too.
 DOCUMENT_LOAD = 600
+SHARD_TEXT_BYTES = 8 << 20
 _TILE = ("group", "row", "column")
 
 
@@ -83,8 +87,9 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
     tiles = tiles.withColumns({"column": F.col("row"), "class_id": F.col("doc_id")})
 
     first_copies = originals.select("fingerprint", F.col("doc_id").alias("parent"))
-    copies = sketches.join(first_copies, "fingerprint").where(F.col("doc_id") != F.col("parent"))
-    copies = copies.select(F.col("doc_id").alias("node"), "parent")
+    copies = sketches.select("fingerprint", F.col("doc_id").alias("node"))
+    copies = salted_join(copies, first_copies, ["fingerprint"], "inner").drop("fingerprint")
+    copies = stored(copies.where(F.col("node") != F.col("parent")))
     links = roots(_check(tiles, texts, matching).unionByName(copies))
     leftovers = stored(_tiles_for_outsiders(crowds, links, matching))
     if not leftovers.isEmpty() and not (more := stored(_check(leftovers, texts, matching))).isEmpty():
@@ -131,22 +136,7 @@ def _thin_out(members: DataFrame, texts: DataFrame, matching: Matching) -> DataF
     Call the odds of a text the weight of its shingles that no other has, over that of the rest.
     Two texts have a similarity of at most ``1 / (1 + the sum of their odds)``.
     """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            for rows in text_portions(batch["text"]):
-                shingles = Shingles.of(Texts.of(batch["text"][rows]), matching.shingle_words)
-                hashes, at, holders = np.unique(shingles.hashes, return_index=True, return_counts=True)
-                owners = (batch[name][rows].take(shingles.owners[at]) for name in ("doc_id", "digest"))
-                yield [hashes.view(np.int64), holders, *owners, shingles.shares()[at]]
-
-    texts = texts.join(members, "doc_id", "left_semi").withColumn("digest", F.xxhash64("text"))
-    fields = "shingle long, holders long, doc_id long, digest long, share double"
-    holder = [F.min(name).alias(name) for name in ("doc_id", "digest", "share")]
-    shingles = map_batches(texts, list_shingles, fields).groupBy("shingle")
-    own = shingles.agg(F.sum("holders").alias("holders"), *holder).where("holders = 1")
-    own = own.unionByName(texts.select("doc_id", "digest"), allowMissingColumns=True)
-    own = own.groupBy("doc_id", "digest").agg(F.coalesce(F.sum("share"), F.lit(0.0)).alias("share"))
+    own = _own_shares(texts.join(members, "doc_id", "left_semi"), matching)
     odds = F.col("share") / F.greatest(1 - F.col("share"), F.lit(EXACT_SLACK))
     rated = stored(members.join(own.groupBy("doc_id").agg(F.min(odds).alias("odds")), "doc_id"))
 
@@ -156,6 +146,44 @@ def _thin_out(members: DataFrame, texts: DataFrame, matching: Matching) -> DataF
     return stored(kept.select("group", "doc_id", "load", F.col("hub.doc_id").alias("hub")))
 
 
+def _own_shares(texts: DataFrame, matching: Matching) -> DataFrame:
+    """Per ``doc_id`` and text, the ``share`` of its weight in shingles that no other text has.
+
+    Shingles cross the shuffle as arrays, one for each *shard* of their hashes, and a shard is small
+    enough to be counted in memory.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(texts.sparkSession.sparkContext.defaultParallelism, size // SHARD_TEXT_BYTES)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for rows in text_portions(batch["text"], ARROW_BATCH_BYTES):
+                shingles = Shingles.of(Texts.of(batch["text"][rows]), matching.shingle_words)
+                hashes = shingles.hashes.view(np.int64)
+                _, at, holders = np.unique(hashes, return_index=True, return_counts=True)
+                by_shard = np.argsort(hashes[at] % shards)
+                at, shares = at[by_shard], (shingles.shares()[at] * (holders == 1))[by_shard]
+                owners = batch[rows].select(["doc_id", "digest"]).take(shingles.owners[at])
+                firsts, sizes = runs(hashes[at] % shards)
+                columns = (hashes[at], shares, *owners.columns)
+                lists = (pa.ListArray.from_arrays(offsets_of(sizes), values) for values in columns)
+                yield [hashes[at[firsts]] % shards, *lists]
+
+    def count(shard: pa.Table) -> pa.Table:
+        names = ("shingle", "share", "doc_id", "digest")
+        flat = pa.table({name: pc.list_flatten(shard[name]) for name in names})
+        _, at, holders = np.unique(flat["shingle"], return_index=True, return_counts=True)
+        own = flat.take(at[holders == 1]).group_by(["doc_id", "digest"], use_threads=False)
+        return own.aggregate([("share", "sum")])
+
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    arrays = "shingle array<long>, share array<double>, doc_id array<long>, digest array<long>"
+    dealt = map_batches(texts, deal, f"shard long, {arrays}").groupBy("shard")
+    counted = dealt.applyInArrow(count, "doc_id long, digest long, share_sum double")
+    counted = counted.unionByName(texts.drop("text"), allowMissingColumns=True).fillna(0)
+    return counted.groupBy("doc_id", "digest").agg(F.sum("share_sum").alias("share"))
+
+
 def _tiles_around_hubs(crowds: DataFrame, matching: Matching) -> DataFrame:
     sizes = stored(crowds.groupBy("group").agg(_blocks(F.col("load"), matching).alias("blocks")))
     every, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among("blocks"))
@@ -198,7 +226,7 @@ def _check(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
             yield from {(old, new) for old, new in zip(before, after) if old != new}
 
     filled = tiles.join(texts, "doc_id").select(*_TILE, "class_id", "text")
-    dealt = filled.repartition(parallelism(texts.sparkSession), *_TILE).distinct()
+    dealt = filled.repartitionByRange(parallelism(texts.sparkSession), *_TILE).distinct()
     dealt = dealt.sortWithinPartitions(*_TILE, "class_id")
     return map_batches(dealt, lambda batches: as_columns(links(batches)), "node long, parent long")
 
