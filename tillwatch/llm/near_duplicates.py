@@ -74,7 +74,8 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
     sketches = stored(_sketch(texts, matching))
-    originals = sketches.where(F.col("load") > DOCUMENT_LOAD).groupBy("fingerprint", "load", "buckets")
+    worded = sketches.where(F.col("load") > DOCUMENT_LOAD)
+    originals = worded.groupBy("fingerprint", "load", "buckets")
     originals = stored(originals.agg(F.min("doc_id").alias("doc_id")))
     members = stored(_groups(originals))
     texts = stored(texts.join(members, "doc_id", "left_semi"))
@@ -92,7 +93,8 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
     copies = stored(copies.where(F.col("node") != F.col("parent")))
     links = roots(_check(tiles, texts, matching).unionByName(copies))
     leftovers = stored(_tiles_for_outsiders(crowds, links, matching))
-    if not leftovers.isEmpty() and not (more := stored(_check(leftovers, texts, matching))).isEmpty():
+    more = leftovers if leftovers.isEmpty() else stored(_check(leftovers, texts, matching))
+    if not more.isEmpty():
         links = roots(links.unionByName(more))
     return _with_class(sketches.select("doc_id").distinct(), links)
 
@@ -104,7 +106,7 @@ def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching())
     """
     classes = near_duplicate_classes(documents, matching)
     dropped = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    named = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    named = documents.select("doc_id", F.struct("*").alias("row")).dropna(subset="doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     kept = named.join(dropped, "doc_id", "left_anti").withColumn("place", place).where("place = 1")
     return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
@@ -119,13 +121,15 @@ def _sketch(texts: DataFrame, matching: Matching) -> DataFrame:
         return [shingles.fingerprints(), np.diff(shingles.offsets) + DOCUMENT_LOAD, list(buckets)]
 
     fields = "fingerprint binary, load long, buckets array<long>"
-    return with_fields(texts, text_function(texts.sparkSession, sketch, fields)("text")).drop("text")
+    apply = text_function(texts.sparkSession, sketch, fields)
+    return with_fields(texts, apply("text")).drop("text")
 
 
 def _groups(originals: DataFrame) -> DataFrame:
     """``group``, ``doc_id`` and ``load`` of the documents that share a bucket with another."""
     entries = originals.select("doc_id", "load", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("group"), F.count("*").alias("size"))
+    lowest, size = F.min("doc_id").alias("group"), F.count("*").alias("size")
+    buckets = entries.groupBy("bucket").agg(lowest, size)
     shared = stored(buckets.where(F.col("size") > 1).drop("size"))
     return entries.join(shared, "bucket").drop("bucket").distinct()
 
