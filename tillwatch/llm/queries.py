@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table of texts, dealt out to all cores if it is stored in too few files to occupy them."""
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def grammar_token_shards(
     spark: SparkSession, folder: str, tokenizer: str = BYTE_TOKENIZER, output_dir: str | None = None
 ) -> DataFrame:
@@ -41,7 +47,7 @@ def grammar_token_shards(
 
 def isolation_forest_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base statistics, and whether the rules and the forest keep it."""
-    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    documents, labels = read_texts(spark, folder), read_table(spark, folder, "labels")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_quality_rules(documents, labels)
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
@@ -49,7 +55,7 @@ def isolation_forest_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def spaced_seed_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document overlaps the benchmark, in how many items, and at most how far."""
-    documents, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    documents, items = read_texts(spark, folder), read_table(spark, folder, "benchmark")
     return find_overlaps(documents.select("doc_id", "text"), items).select(
         "doc_id",
         "contaminated",
@@ -60,7 +66,7 @@ def spaced_seed_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def hyperdimensional_language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is held out from learning."""
-    documents = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=4))
+    documents = read_texts(spark, folder).withColumn("held_out", _in_fold(2, of=4))
     profiles = learn_profiles(documents.where(~F.col("held_out")))
     return identify_language(documents, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -84,7 +90,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_bpe(spark: SparkSession, folder: str, tokenizer: str = WORD_TOKENIZER) -> DataFrame:
     """Each document's token count, with digests of its ids and of their decoded text."""
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.round_trip(read_table(spark, folder, "documents"), tokenizer).select(
+    return bpe.round_trip(read_texts(spark, folder), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
@@ -94,7 +100,7 @@ def streaming_bpe(spark: SparkSession, folder: str, tokenizer: str = WORD_TOKENI
 
 def quadratic_discriminant_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score. The labels of a fifth of them are held out from learning."""
-    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    documents, labels = read_texts(spark, folder), read_table(spark, folder, "labels")
     held_out = _in_fold(0, of=5)
     scored = score_quality(documents, labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
