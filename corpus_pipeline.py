@@ -11,7 +11,7 @@ from tillwatch.llm import bpe
 from tillwatch.llm.decontamination import find_overlaps
 from tillwatch.llm.language import UNDETERMINED, identify_language, learn_profiles
 from tillwatch.llm.near_duplicates import drop_near_duplicates
-from tillwatch.llm.queries import WORD_TOKENIZER, read_table
+from tillwatch.llm.queries import WORD_TOKENIZER, read_table, read_texts
 from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.tasks import stored
 
@@ -46,15 +46,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes if that leaves only white space. Untouched texts, null ones too, do not change.
     """
     touched = F.col("n_removed") > 0
-    others = [name for name in docs.columns if name != "text"]
-    packed = docs.select("doc_id", "text", F.struct(*others).alias("rest"))
-    cut = remove_repeats(packed, MIN_REPEAT_BYTES)
-    columns = {name: F.col("rest")[name] for name in others}
-    columns["text"] = F.when(touched, F.col("kept_text")).otherwise(F.col("text"))
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(touched, F.length("kept_text")).otherwise(columns["n_chars"])
+    cut = remove_repeats(_packed(docs), MIN_REPEAT_BYTES)
+    document = F.col("document").withField("text", F.col("kept_text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.length("kept_text"))
     left = cut.where(~touched | F.col("kept_text").rlike(r"\S"))
-    return left.select(*(columns[name].alias(name) for name in docs.columns))
+    return left.select(F.inline(F.array(F.when(touched, document).otherwise(F.col("document")))))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,12 +76,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The text, and the whole row out of reach of the columns that an operator adds."""
-    return docs.select("text", F.struct("*").alias("document"))
+    """The id and text, and the whole row out of reach of the columns that an operator adds."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
