@@ -87,6 +87,14 @@ def test_an_update_that_stops_is_whole_or_absent_and_leaves_no_copy(spark, table
     assert amounts(spark.read.parquet(table.path)) == expected
 
 
+def test_files_of_an_earlier_run_are_passed_over_but_not_removed(table, monkeypatch):
+    earlier = data_files(table.path)
+    monkeypatch.delitem(tables._written, table.path)
+    table.update(table.periods(), times_ten)
+    assert amounts(table.read()) == [10, 20, 30]
+    assert earlier <= data_files(table.path)
+
+
 def test_a_note_that_is_cut_short_leaves_the_earlier_rows(table):
     with stopped_after(files, "write_note"):
         table.update(table.periods(), times_ten)

@@ -2,11 +2,15 @@
 
 A change writes its rows once, to a folder ``version=<n>`` that is not in use, and then switches a
 small note that lists the current folders. A job that stops at any point thus leaves either the old
-rows or the new ones. Replaced folders are then overwritten with no rows, and their numbers are used
-again. A table may have one writer at a time.
+rows or the new ones. A table may have one writer at a time.
+
+Replaced folders that this run wrote are emptied at once. Those of earlier runs are left alone until
+a later change writes its rows under the same number, so only the note tells which rows are current.
 """
 
 import json
+import posixpath
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -28,15 +32,17 @@ FOLDERS_PER_MERGE = 8
 # For each period, the version of each of its folders and how often its rows have been merged.
 _Folders = dict[str, list[tuple[int, int]]]
 
+# For each table's path, the folders that this run has filled.
+_written: dict[str, set[str]] = defaultdict(set)
+
 
 @dataclass(frozen=True)
 class _Note:
-    """What a table holds after its ``change``-th change, and which folders that has replaced."""
+    """What a table holds after its ``change``-th change."""
 
     change: int = 0
     batch: int = -1
     folders: _Folders = field(default_factory=dict)
-    replaced: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -115,7 +121,7 @@ class Table:
 
     def periods_with_keys(self, rows: DataFrame, key: str) -> list[str]:
         """The periods that ``rows`` fall in, or that hold one of their keys."""
-        rivals = self.read().join(rows.select(key), key, "left_semi")
+        rivals = self.read().join(rows.select(key).distinct(), key, "left_semi")
         return self.periods_of(rivals.unionByName(rows))
 
     def append(
@@ -145,7 +151,7 @@ class Table:
         self, rows: DataFrame, spared: _Folders, batch_id: int | None = None, merges: int = 0
     ) -> None:
         """Make the table ``rows`` and the folders in ``spared``."""
-        note = self._tidy(self._note())
+        note = self._note()
         in_use = _versions(note.folders)
         version = next(number for number in count() if number not in in_use)
         target, schema = f"{self.path}/version={version}", StructType.fromDDL(self.schema)
@@ -156,16 +162,15 @@ class Table:
         for name in files.children(self.spark, target):
             if name.startswith("period="):
                 folders.setdefault(name.removeprefix("period="), []).append((version, merges))
-        idle = {f"version={number}" for number in in_use - _versions(folders)}
-        gone = set(_names(note.folders)) - set(_names(folders))
-        replaced = sorted(idle | {name for name in gone if name.partition("/")[0] not in idle})
-        batch = note.batch if batch_id is None else batch_id
-        self._tidy(self._switch(_Note(note.change + 1, batch, folders, replaced)))
-
-    def _tidy(self, note: _Note) -> _Note:
-        """Leave no rows in the folders that the last change replaced."""
-        if not note.replaced:
-            return note
+                _written[self.path].add(f"version={version}/{name}")
+        self._switch(_Note(note.change + 1, note.batch if batch_id is None else batch_id, folders))
+        self._empty_own_except(set(_names(folders)))
+
+    def _empty_own_except(self, current: set[str]) -> None:
+        """Empty the other folders that this run filled, a whole version at a time if it is idle."""
+        in_use = {posixpath.dirname(name) for name in current}
+        stale = {(posixpath.dirname(name), name) for name in _written[self.path] - current}
+        _written[self.path] &= current
         nothing = self.spark.range(0).withColumn("period", F.lit(WHOLE))
 
         def empty(name: str) -> None:
@@ -173,14 +178,12 @@ class Table:
             writer.parquet(f"{self.path}/{name}", "overwrite")
 
         with ThreadPoolExecutor(8) as pool:
-            list(pool.map(empty, note.replaced))
-        return self._switch(_Note(note.change + 1, note.batch, note.folders))
+            list(pool.map(empty, {name if whole in in_use else whole for whole, name in stale}))
 
-    def _switch(self, note: _Note) -> _Note:
+    def _switch(self, note: _Note) -> None:
         """Two notes are written in turn, so one that is cut short leaves the other in force."""
         path = f"{self.path}/_note-{note.change % 2}.json"
         files.write_note(self.spark, path, json.dumps(asdict(note)))
-        return note
 
     def _note(self) -> _Note:
         notes = [_Note()]
