@@ -130,9 +130,13 @@ def format_conversations(
     return map_batches(rows, lambda batches: as_columns(render_all(batches)), fields)
 
 
-def audit_conversations(parts: DataFrame, chat_format: ChatFormat = INSTRUCT) -> DataFrame:
+def audit_conversations(
+    parts: DataFrame, chat_format: ChatFormat = INSTRUCT, in_order: bool = False
+) -> DataFrame:
     """Read formatted conversations back, and give digests to compare with their source.
 
+    Parts that come straight from ``format_conversations`` are ``in_order``, which saves a shuffle.
+
     Returns:
         Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each turn's role and text, each followed
         by a line break; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss
@@ -154,13 +158,14 @@ def audit_conversations(parts: DataFrame, chat_format: ChatFormat = INSTRUCT) ->
                     loss_chars += len(text)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
-    rows = parts.select("conv_id", "part", "formatted", "loss_spans").repartition("conv_id")
+    rows = parts.select("conv_id", "part", "formatted", "loss_spans")
+    if not in_order:
+        rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     fields = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
         "formatted_chars long"
     )
-    ordered = rows.sortWithinPartitions("conv_id", "part")
-    return map_batches(ordered, lambda batches: as_columns(audit(batches)), fields)
+    return map_batches(rows, lambda batches: as_columns(audit(batches)), fields)
 
 
 def _parts(output: Iterable, part_chars: int) -> Iterator[tuple[str, list]]:
