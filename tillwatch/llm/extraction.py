@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import Texts, offsets_of, owners_of
 from tillwatch.llm.dom import parse
 from tillwatch.llm.dom_features import LINK_KINDS, describe
-from tillwatch.llm.tasks import text_function, whole_text, with_fields
+from tillwatch.llm.tasks import bounded_sample, text_function, whole_text, with_fields
 from tillwatch.llm.tree_model import TreeModel
 
 STATES = BOILERPLATE, WRAPPER, CONTENT = range(3)
@@ -28,8 +28,7 @@ def learn_content_model(
     Each has its ``html`` and its main ``text``, one block to a line. Pages in which either is null
     are ignored, and it is an error if none is left.
     """
-    known = labelled_pages.select("html", "text").dropna()
-    sample = known.orderBy(F.xxhash64("html", "text")).limit(sample_pages).collect()
+    sample = bounded_sample(labelled_pages.select("html", "text").dropna(), sample_pages)
     if not sample:
         raise ValueError("There are no labelled pages to learn from")
     pages = [parse(row.html) for row in sample]

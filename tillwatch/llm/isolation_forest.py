@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.statistics import rates, with_labels, with_statistics
-from tillwatch.llm.tasks import stored, vector_function
+from tillwatch.llm.tasks import bounded_sample, stored, vector_function
 
 SCORE_STEPS = 1000
 
@@ -126,9 +126,8 @@ def apply_quality_rules(
     measures = F.array(*rates())
     examples = stored(with_labels(counted.where(~failed), labels))
 
-    lottery = F.xxhash64("doc_id", F.lit(seed))
-    good = examples.where(F.col("quality") == 1).orderBy(lottery, measures)
-    sample = np.array([row[0] for row in good.limit(sample_rows).select(measures).collect()])
+    good = examples.where(F.col("quality") == 1).select("doc_id", measures.alias("measures"))
+    sample = np.array([row.measures for row in bounded_sample(good, sample_rows, seed)])
     score = F.lit(0.0)
     if len(sample):
         forest = Forest.grow(sample, trees, tree_rows, seed)

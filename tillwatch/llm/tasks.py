@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -124,6 +124,16 @@ def as_columns(rows: Iterator[tuple]) -> Iterator[list]:
         yield list(map(list, zip(*held)))
 
 
+def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> list[Row]:
+    """At most ``size`` rows to fit a model on, chosen by hash and so the same on every run.
+
+    A filter thins the rows first, so that all tasks together send little more than ``size``.
+    """
+    lottery = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1 << 53)) / (1 << 53)
+    thinned = rows.where(lottery * rows.count() < 2 * size + 100)
+    return thinned.orderBy(lottery).limit(size).collect()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that it took to make them.
 
