@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch import labels
 from tillwatch.functions.rates import wilson_interval
 from tillwatch.operators import signals
+from tillwatch.operators.joins import salted_join
 from tillwatch.operators.tallies import CASHIER, present, tally
 from tillwatch.storage.scratch import materialise
 
@@ -72,7 +73,7 @@ def category_issue_pairs(category_flags: DataFrame) -> DataFrame:
     weight, a_is_low, b_is_low = F.col("weight"), F.col("a_is_low"), F.col("b_is_low")
     by_chance = F.col("low_a").cast("double") * F.col("low_b")
     return (
-        first.join(low_together, "category_a")
+        salted_join(first, low_together, ["category_a"], "inner")
         .join(second, [*profile, "category_b"])
         .groupBy(*pair)
         .agg(
