@@ -53,6 +53,7 @@ class Table:
         dated_by: The date or timestamp column that decides the period, which is named by its first
             day. Rows in which it is null go to the period ``undated``.
         period: The length of a period.
+        in_date_order: Whether files are sorted by date, so that ``read_days_of`` can skip pages.
         bucketed_by: Without ``dated_by``, columns whose hash picks one of ``buckets`` periods.
             Without either there is one period, ``all``.
     """
@@ -62,6 +63,7 @@ class Table:
     schema: str
     dated_by: str | None = None
     period: Literal["day", "week", "month"] = "month"
+    in_date_order: bool = False
     bucketed_by: tuple[str, ...] = ()
     buckets: int = 1
 
@@ -93,6 +95,13 @@ class Table:
         folders = self._note().folders
         return self._scan({p: folders[p] for p in folders if periods is None or p in periods})
 
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the date of one of ``rows``, or like one of them, none."""
+        day = F.col(self.dated_by)
+        periods = dict(rows.select(day, self._period()).distinct().collect())
+        wanted = day.isNull() | day.isin(set(periods) - {None})
+        return self.read(set(periods.values())).where(wanted)
+
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None) -> None:
         """Make ``rows`` the contents of ``periods``, or of the whole table.
 
@@ -156,6 +165,8 @@ class Table:
         version = next(number for number in count() if number not in in_use)
         target, schema = f"{self.path}/version={version}", StructType.fromDDL(self.schema)
         rows = rows.select(*schema.names).to(schema).withColumn("period", self._period())
+        if self.in_date_order:
+            rows = rows.sortWithinPartitions("period", self.dated_by)
         rows.write.partitionBy("period").options(**_WHOLE_FOLDER).parquet(target, "overwrite")
 
         folders = {period: list(own) for period, own in spared.items() if own}

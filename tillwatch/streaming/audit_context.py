@@ -19,10 +19,11 @@ _SALE_FIELDS = (
     " category string, id_check_complete boolean"
 )
 _MEETING = (*CASHIER, "slot")
-_AUDIT_COLUMNS = (*CASHIER, "test_purchase_id", "test_purchase_datetime")
+_AUDIT_COLUMNS = (*CASHIER, "test_purchase_id", "test_purchase_date", "test_purchase_datetime")
 _SALE_COLUMNS = (
     *CASHIER,
     "transaction_id",
+    "transaction_date",
     "transaction_datetime",
     "category",
     "id_check_complete",
@@ -48,16 +49,17 @@ class FailedAuditContext(StreamJob):
         self._sales = Table(
             spark,
             f"{folder}/state/timed_sales",
-            f"{_CASHIER_FIELDS}, {_SALE_FIELDS}",
-            dated_by="transaction_datetime",
-            period="day",
+            f"{_CASHIER_FIELDS}, {_SALE_FIELDS}, transaction_date date",
+            dated_by="transaction_date",
+            period="week",
+            in_date_order=True,
         )
         self._fails = Table(
             spark,
             f"{folder}/state/timed_fails",
-            f"{_CASHIER_FIELDS}, {_AUDIT_FIELDS}",
-            dated_by="test_purchase_datetime",
-            period="week",
+            f"{_CASHIER_FIELDS}, {_AUDIT_FIELDS}, test_purchase_date date",
+            dated_by="test_purchase_date",
+            in_date_order=True,
         )
         self.context = Table(
             spark,
@@ -77,12 +79,11 @@ class FailedAuditContext(StreamJob):
         with cached(events):
             new_sales = events.where(sold_at.isNotNull()).select(*_SALE_COLUMNS)
             new_fails = events.where(tested_at.isNotNull()).select(*_AUDIT_COLUMNS)
-            sale_days = _periods_between(self._sales, new_fails, tested_at - reach, tested_at)
-            fail_weeks = _periods_between(self._fails, new_sales, sold_at, sold_at + reach)
+            old_sales = _days_between(self._sales, new_fails, tested_at - reach, tested_at)
+            old_fails = _days_between(self._fails, new_sales, sold_at, sold_at + reach)
             hot = hot_keys(self._slotted(new_sales), _MEETING)
-            sales = self._sales.read(sale_days).unionByName(new_sales)
-            of_new_fails = self._pair(new_fails, sales, hot)
-            of_old_fails = self._pair(self._fails.read(fail_weeks), new_sales, hot)
+            of_new_fails = self._pair(new_fails, old_sales.unionByName(new_sales), hot)
+            of_old_fails = self._pair(old_fails, new_sales, hot)
             # The pairs go first, so that they are never made from tables that hold this batch.
             self.context.append(of_new_fails.unionByName(of_old_fails), batch_id)
             self._sales.append(self._sales.clustered(new_sales), batch_id)
@@ -102,7 +103,7 @@ class FailedAuditContext(StreamJob):
         return near.where(sold_at.between(tested_at - clock.seconds(width), tested_at))
 
 
-def _periods_between(table: Table, rows: DataFrame, start: Column, end: Column) -> list[str]:
-    """The periods of ``table`` that overlap the span from ``start`` to ``end`` of any row."""
+def _days_between(table: Table, rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """What ``table`` holds for the days from ``start`` to ``end`` of any of ``rows``."""
     days = F.explode(F.sequence(start.cast("date"), end.cast("date")))
-    return table.periods_of(rows.select(days.alias(table.dated_by)))
+    return table.read_days_of(rows.select(days.alias(table.dated_by)))

@@ -59,7 +59,8 @@ class DeduplicatedIngest(StreamJob):
             f"{folder}/distinct_transactions",
             TRANSACTIONS.schema,
             dated_by="transaction_date",
-            period="day",
+            period="week",
+            in_date_order=True,
         )
 
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
@@ -69,7 +70,7 @@ class DeduplicatedIngest(StreamJob):
     def _store_new(self, sales: DataFrame, batch_id: int) -> None:
         table, identified = self.transactions, present("transaction_id")
         with cached(sales):
-            stored = table.read(table.periods_of(sales))
+            stored = table.read_days_of(sales)
             unseen = _unseen(sales.where(identified), stored.where(identified))
             table.append(table.clustered(unseen.unionByName(sales.where(~identified))), batch_id)
 
