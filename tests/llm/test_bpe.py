@@ -4,7 +4,7 @@ import random
 from functools import cache
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
@@ -32,7 +32,6 @@ def test_the_lookahead_follows_chains_of_rising_rank():
 
 
 @both_tokenizers
-@settings(deadline=None, database=None, max_examples=300)
 @given(text=st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_pieces_encode_as_the_whole_text_does(name, text):
     vocabulary, library = both(name)
@@ -55,7 +54,6 @@ def test_a_long_stream_is_encoded_in_bounded_memory(monkeypatch, name, alphabet)
 
 
 @both_tokenizers
-@settings(deadline=None, database=None)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(49_400, 50_300)))
 def test_any_ids_decode_one_at_a_time_as_they_do_together(name, ids):
     vocabulary, library = both(name)

@@ -5,7 +5,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
@@ -22,6 +22,7 @@ LABELLED = "html string, text string"
     ("page", "blocks"),
     [
         ("<p>a <b>b</b>c\n\t d<br>e", ["a bc d e"]),
+        ("a<br>\n<br/>b<br>c", ["a", "b c"]),
         ("<p><b>one<br><P>two</p>three", ["one", "two", "three"]),
         ("&lt;p&gt; &amp;amp; &#233;&#xE9;&nbsp;&nosuch;", ["<p> &amp; éé &nosuch;"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style>a<!-- <p> -->b', ["ab"]),
@@ -40,7 +41,6 @@ def test_blocks_of_text(page, blocks):
 MARKUP = "<p> </p> <div> </div> <li> <td> <tr> <h1> </h2> <a\thref> </a> <b> </b> <svg> < > \" = x"
 
 
-@settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(MARKUP.split(" ")) | st.text(max_size=3)).map("".join))
 def test_any_markup_gives_a_tree_with_finite_features(page):
     nodes = parse(page)

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, keyed
@@ -36,7 +36,6 @@ def plain_classes(count: int, links) -> dict[int, int]:
     return dict(enumerate(classes))
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text("abcde", min_size=1).map(" ".join), min_size=2, max_size=2))
 def test_the_similarity_equals_its_definition_and_respects_its_bound(texts):
     shingles, expected = Shingles.of(Texts.of(texts), 1), plain_similarity(*texts, size=1)

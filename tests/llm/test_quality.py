@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, keyed
@@ -31,7 +31,6 @@ def counted(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats)
 
 
-@settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(["a ", "a\n", "é#" * 5, "\r"])).map("".join)))
 def test_statistics_equal_a_plain_count(texts):
     assert list(zip(*count_texts(Texts.of(texts))[:5])) == list(map(counted, texts))

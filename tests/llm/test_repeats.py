@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, keyed
@@ -41,7 +41,6 @@ def assert_exact(spark, texts, ids=None, window=400, **limits):
     assert_same_rows(found.select(columns), expected)
 
 
-@settings(deadline=None, database=None, max_examples=200)
 @given(
     texts=st.lists(st.text("ab\0", max_size=60)),
     anchor=st.integers(1, 9),

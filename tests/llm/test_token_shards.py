@@ -5,7 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
@@ -17,7 +17,6 @@ from tillwatch.llm.queries import BYTE_TOKENIZER, grammar_token_shards
 from tillwatch.llm.token_shards import read_token_shards, write_token_shards
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 1, 1, 7, 70_000]), max_size=300), st.data())
 def test_any_stretch_expands_to_the_original(ids, data):
     grammar = Grammar.from_bytes(*compress(np.array(ids, int), min_uses=2).to_bytes())

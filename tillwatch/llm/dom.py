@@ -63,7 +63,8 @@ def parse(page: str) -> list[Node]:
     """The nodes of ``page`` in page order, from a root whose ``names`` is the page's title.
 
     Any text parses. Character references are decoded, and white space and ``<br>`` within a block
-    become one space. Scripts, styles, controls and hidden elements give no text.
+    become one space, but an empty line ends the block. Scripts, styles, controls and hidden
+    elements give no text.
     """
     builder = _Builder()
     for kind, value, attributes in _tokens(page):
@@ -117,6 +118,7 @@ class _Builder:
         self._open = Counter()
         self._parts: list[str] = []
         self._linked = 0
+        self._after_break = False
         self._names: set[str] = set()
 
     def add_text(self, text: str) -> None:
@@ -125,6 +127,7 @@ class _Builder:
             self._parts.append(text := _decode(text))
             if visible := len(text.strip()):
                 self._linked += visible * inside.link
+                self._after_break = False
                 self._names.add(inside.inline_names)
 
     def end_text(self) -> None:
@@ -145,8 +148,8 @@ class _Builder:
             self._end_implied(tag)
         outer = self._stack[-1]
         self.nodes[outer.node].controls += tag in CONTROLS
-        if tag == "br":
-            self.add_text(" ")
+        if tag == "br" and not outer.unseen:
+            self._break_line()
         if tag in VOID or tag in RAW_TEXT or attributes.endswith("/") and tag not in BLOCKS | {"a"}:
             return
         names, hidden = _describe(attributes) if attributes else ("", False)
@@ -175,6 +178,12 @@ class _Builder:
             if closed == tag:
                 break
 
+    def _break_line(self) -> None:
+        if self._after_break:
+            self.end_text()
+        self._parts.append(" ")
+        self._after_break = True
+
     def _end_implied(self, tag: str) -> None:
         if self._stack[-1].unseen and any(map(self._open.get, NOT_PROSE)):
             return
