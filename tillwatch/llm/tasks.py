@@ -1,6 +1,7 @@
 """Running this package's array code inside Spark tasks, on portions of bounded size."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -161,7 +162,7 @@ def _equip(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark)}/{package.name}-tasks.zip"
+    path = f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _equipped.add(spark.sparkContext)
