@@ -78,7 +78,7 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
     originals = worded.groupBy("fingerprint", "load", "buckets")
     originals = stored(originals.agg(F.min("doc_id").alias("doc_id")))
     members = stored(_groups(originals))
-    texts = stored(texts.join(members, "doc_id", "left_semi"))
+    texts = stored(texts.join(members, "doc_id", "left_semi").distinct())
 
     crowded = members.groupBy("group").agg(F.sum("load").alias("load"))
     crowded = stored(crowded.where(F.col("load") > matching.tile_load).select("group"))
@@ -164,9 +164,11 @@ def _own_shares(texts: DataFrame, matching: Matching) -> DataFrame:
             for rows in text_portions(batch["text"], ARROW_BATCH_BYTES):
                 shingles = Shingles.of(Texts.of(batch["text"][rows]), matching.shingle_words)
                 hashes = shingles.hashes.view(np.int64)
-                _, at, holders = np.unique(hashes, return_index=True, return_counts=True)
-                by_shard = np.argsort(hashes[at] % shards)
-                at, shares = at[by_shard], (shingles.shares()[at] * (holders == 1))[by_shard]
+                _, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+                # Every text sends its first shingle, so one with none of its own still gets a row.
+                at = np.union1d(at, runs(shingles.owners)[0])
+                at = at[np.argsort(hashes[at] % shards)]
+                shares = shingles.shares()[at] * (np.bincount(which)[which[at]] == 1)
                 owners = batch[rows].select(["doc_id", "digest"]).take(shingles.owners[at])
                 firsts, sizes = runs(hashes[at] % shards)
                 columns = (hashes[at], shares, *owners.columns)
@@ -174,18 +176,18 @@ def _own_shares(texts: DataFrame, matching: Matching) -> DataFrame:
                 yield [hashes[at[firsts]] % shards, *lists]
 
     def count(shard: pa.Table) -> pa.Table:
-        names = ("shingle", "share", "doc_id", "digest")
+        names = ["shingle", "share", "doc_id", "digest"]
         flat = pa.table({name: pc.list_flatten(shard[name]) for name in names})
-        _, at, holders = np.unique(flat["shingle"], return_index=True, return_counts=True)
-        own = flat.take(at[holders == 1]).group_by(["doc_id", "digest"], use_threads=False)
-        return own.aggregate([("share", "sum")])
+        _, which = np.unique(flat["shingle"], return_inverse=True)
+        own = flat["share"].to_numpy() * (np.bincount(which)[which] == 1)
+        by_text = flat.append_column("own", [own]).group_by(names[2:], use_threads=False)
+        return by_text.aggregate([("own", "sum")])
 
     texts = texts.withColumn("digest", F.xxhash64("text"))
     arrays = "shingle array<long>, share array<double>, doc_id array<long>, digest array<long>"
     dealt = map_batches(texts, deal, f"shard long, {arrays}").groupBy("shard")
-    counted = dealt.applyInArrow(count, "doc_id long, digest long, share_sum double")
-    counted = counted.unionByName(texts.drop("text"), allowMissingColumns=True).fillna(0)
-    return counted.groupBy("doc_id", "digest").agg(F.sum("share_sum").alias("share"))
+    counted = dealt.applyInArrow(count, "doc_id long, digest long, own_sum double")
+    return counted.groupBy("doc_id", "digest").agg(F.sum("own_sum").alias("share"))
 
 
 def _tiles_around_hubs(crowds: DataFrame, matching: Matching) -> DataFrame:
@@ -230,7 +232,7 @@ def _check(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
             yield from {(old, new) for old, new in zip(before, after) if old != new}
 
     filled = tiles.join(texts, "doc_id").select(*_TILE, "class_id", "text")
-    dealt = filled.repartitionByRange(parallelism(texts.sparkSession), *_TILE).distinct()
+    dealt = filled.repartitionByRange(parallelism(texts.sparkSession), *_TILE)
     dealt = dealt.sortWithinPartitions(*_TILE, "class_id")
     return map_batches(dealt, lambda batches: as_columns(links(batches)), "node long, parent long")
 
