@@ -6,8 +6,6 @@ read whole. Each row is handled by itself, so repeated rows stay and an empty ta
 The new columns take the place of any that have the same names.
 """
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +13,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Texts
 from tillwatch.llm.pieces import PieceMemo, read_tokenizer
-from tillwatch.llm.tasks import array_function, text_function, whole_text, with_fields
+from tillwatch.llm.tasks import (
+    array_function,
+    kept_between_tasks,
+    text_function,
+    whole_text,
+    with_fields,
+)
 from tillwatch.llm.transducer import Decoder, Encoder, Vocabulary
 
 IDS_AT_ONCE = 4096
@@ -65,12 +69,12 @@ def _decode(spec: str, lists: pa.Array) -> pa.Array:
     return pa.array([text_of(row.values) for row in lists], pa.string())
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _vocabulary(spec: str) -> Vocabulary:
     return Vocabulary(spec)
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _memo(spec: str) -> PieceMemo:
     """The encoder is back in its first state after each word, so its output can be remembered."""
     encoder = Encoder(_vocabulary(spec))

@@ -5,6 +5,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,8 @@ ARROW_BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _equipped = weakref.WeakSet()
+# In a Python worker: the one job step that it last worked for, and what it has built for that.
+_workshop: dict[uuid.UUID | None, dict] = {None: {}}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -34,6 +37,22 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def kept_between_tasks(build: Callable[[str], object]) -> Callable[[str], object]:
+    """Let a worker keep what ``build`` gives, until Spark hands it a task of another step.
+
+    Workers outlive jobs, so an ordinary cache would hold its memory through all later ones.
+    """
+
+    @wraps(build)
+    def built_once(argument: str) -> object:
+        (built,) = _workshop.values()
+        if (build, argument) not in built:
+            built[build, argument] = build(argument)
+        return built[build, argument]
+
+    return built_once
+
+
 def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about ``size`` bytes. A text is never divided."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, size)
@@ -66,8 +85,10 @@ def array_function(
 ) -> Callable[..., Column]:
     """Make a column function from one of Arrow arrays."""
     _equip(spark)
+    step = uuid.uuid4()
 
     def apply(*columns: pa.Array) -> pa.Array:
+        _work_for(step)
         return compute(*columns)
 
     return F.arrow_udf(apply, result_type)
@@ -97,10 +118,12 @@ def map_batches(
 ) -> DataFrame:
     """Pass each task's rows through ``compute``, which yields lists of arrays for ``fields``."""
     _equip(rows.sparkSession)
+    step = uuid.uuid4()
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _work_for(step)
         return (pa.record_batch(result, schema=arrow_schema) for result in compute(batches))
 
     return rows.mapInArrow(apply, schema)
@@ -150,6 +173,13 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(_CLEANUP_SETTING, before)
 
 
+def _work_for(step: uuid.UUID) -> None:
+    if step not in _workshop:
+        _workshop.clear()
+        _workshop[step] = {}
+        pa.default_memory_pool().release_unused()
+
+
 def _equip(spark: SparkSession) -> None:
     """Keep Arrow batches small, and send the library to executors that may not have it."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

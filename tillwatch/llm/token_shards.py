@@ -10,7 +10,6 @@ A store is a folder of two Parquet tables:
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -23,7 +22,7 @@ from tokenizers import Tokenizer
 from tillwatch.llm.arrays import Texts, offsets_of
 from tillwatch.llm.grammar import Grammar, compress
 from tillwatch.llm.pieces import PieceMemo, read_tokenizer
-from tillwatch.llm.tasks import map_batches, text_portions, tuples, whole_text
+from tillwatch.llm.tasks import kept_between_tasks, map_batches, text_portions, tuples, whole_text
 from tillwatch.session import parallelism
 
 PORTION_BYTES = 1 << 20
@@ -127,7 +126,7 @@ def _shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{path}/shards")
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _encoder(spec: str) -> PieceMemo:
     # Spark gives each task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
