@@ -50,8 +50,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     document = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("kept_text"))
-    left = cut.where(~touched | F.col("kept_text").rlike(r"\S"))
-    return left.select(F.inline(F.array(F.when(touched, document).otherwise(F.col("document")))))
+    # Exploding drops the emptied rows; a filter would have Spark cut every text twice.
+    left = F.when(~touched, F.array("document"))
+    return cut.select(F.inline(left.when(F.col("kept_text").rlike(r"\S"), F.array(document))))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
