@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, library_tokenizer, prose, table, with_clashes
 from tillwatch.llm import bpe, transducer
 from tillwatch.llm.arrays import Texts
-from tillwatch.llm.pieces import PieceMemo, read_tokenizer
+from tillwatch.llm.pieces import PieceMemo, one_by_one, read_tokenizer
 from tillwatch.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillwatch.llm.transducer import Decoder, Encoder, Vocabulary, sufficient_lookahead
 
@@ -36,7 +36,7 @@ def test_the_lookahead_follows_chains_of_rising_rank():
 def test_pieces_encode_as_the_whole_text_does(name, text):
     vocabulary, library = both(name)
     encoder = Encoder(vocabulary)
-    memo = PieceMemo(lambda pieces: [encoder.feed(piece) + encoder.close() for piece in pieces])
+    memo = PieceMemo(one_by_one(lambda piece: encoder.feed(piece) + encoder.close()))
     assert memo(Texts.of([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 

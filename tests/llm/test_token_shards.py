@@ -46,7 +46,7 @@ def test_a_grammar_may_have_more_symbols_than_two_bytes_can_name():
 
 @pytest.mark.parametrize("slots", [1, 200, 10_000])
 def test_remembering_and_forgetting_pieces_changes_no_id(slots):
-    memo = pieces.PieceMemo(lambda unknown: [list(piece.encode()) for piece in unknown], slots)
+    memo = pieces.PieceMemo(pieces.one_by_one(lambda piece: list(piece.encode())), slots)
     for seed in range(30):
         text = f"{prose(seed, 30)} {'a' * 22}{seed} b" + "\0" * seed
         assert memo(Texts.of([text]))[0].tolist() == list(text.encode())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Texts
-from tillwatch.llm.pieces import PieceMemo, read_tokenizer
+from tillwatch.llm.pieces import PieceMemo, one_by_one, read_tokenizer
 from tillwatch.llm.tasks import (
     array_function,
     kept_between_tasks,
@@ -78,4 +78,4 @@ def _vocabulary(spec: str) -> Vocabulary:
 def _memo(spec: str) -> PieceMemo:
     """The encoder is back in its first state after each word, so its output can be remembered."""
     encoder = Encoder(_vocabulary(spec))
-    return PieceMemo(lambda pieces: (encoder.feed(piece) + encoder.close() for piece in pieces))
+    return PieceMemo(one_by_one(lambda piece: encoder.feed(piece) + encoder.close()))

@@ -8,7 +8,7 @@ from functools import cached_property
 
 import numpy as np
 
-from tillwatch.llm.arrays import offsets_of, ranges, runs
+from tillwatch.llm.arrays import GOLDEN, offsets_of, runs
 
 # Each pass takes the pairs down to this fraction of the previous pass's lowest frequency.
 FREQUENCY_STEP = 16
@@ -38,20 +38,23 @@ class Grammar:
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Only the rules above them are visited."""
         start = max(start, 0)
-        ids = np.empty(max(min(stop, len(self)) - start, 0), "<u4")
+        size = max(min(stop, len(self)) - start, 0)
         first = np.searchsorted(self._offsets[1:], start, side="right")
         last = np.searchsorted(self._offsets[:-1], stop)
         symbols, places = self.sequence[first:last], self._offsets[first:last] - start
+        lefts, rights = self.rules.T.copy()
+        # Each symbol is written where it starts, and later overwritten by its first part. What
+        # starts outside the stretch lands in a spare cell at either end.
+        cells = np.zeros(size + 2, symbols.dtype)
         while len(symbols):
-            lengths = self._lengths[symbols]
-            wanted = (places < len(ids)) & (places + lengths > 0)
-            done = np.flatnonzero(wanted & (lengths == 1))
-            inner = np.flatnonzero(wanted & (lengths > 1))
-            ids[places[done]] = self.alphabet[symbols[done]]
-            left, right = self.rules[symbols[inner] - len(self.alphabet)].T
-            places = np.concatenate([places[inner], places[inner] + self._lengths[left]])
-            symbols = np.concatenate([left, right])
-        return ids
+            cells.put(places + 1, symbols, mode="clip")
+            inner = np.flatnonzero(symbols >= len(self.alphabet))
+            rules, places = symbols[inner].astype(np.int64) - len(self.alphabet), places[inner]
+            wanted = (places < size) & (places + self.rule_lengths[rules] > 0)
+            rules, places = rules[wanted], places[wanted]
+            symbols = np.concatenate([lefts[rules], rights[rules]])
+            places = np.concatenate([places, places + self._lengths.take(symbols[: len(rules)])])
+        return self.alphabet.astype("<u4").take(cells[1:-1])
 
     def to_bytes(self) -> tuple[bytes, ...]:
         """The four attributes as little-endian integers: symbols in 2 bytes if they fit, else 4."""
@@ -88,24 +91,27 @@ def compress(ids: np.ndarray, min_uses: int = 5) -> Grammar:
     rule takes the room of four symbols, so by default it is made only if it saves five.
     """
     present = np.bincount(ids) > 0
-    alphabet, sequence = np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
-    # A pair and its position are sorted as one integer, which limits the number of symbols.
-    symbol_bits = (63 - len(ids).bit_length()) // 2
+    alphabet = np.flatnonzero(present)
+    sequence = (np.cumsum(present) - 1).astype(np.uint32).take(ids)
     lengths, symbol_of = [1] * len(alphabet), {}
     bar = len(ids)
     while len(sequence) > 1:
-        bar, pairs, ranks = _rank_pairs(sequence, symbol_bits, bar, min_uses)
+        bar, pairs, ranks = _rank_pairs(sequence, len(lengths), bar, min_uses)
         at = _winners(ranks)
-        symbols = np.full(len(pairs) + 1, -1)
-        uses = np.bincount(ranks[at], minlength=len(symbols)).tolist()
+        ranks = ranks[at]
+        symbols = np.zeros(len(pairs) + 1, np.uint32)
+        uses = np.bincount(ranks, minlength=len(symbols)).tolist()
         for rank, pair in enumerate(pairs, start=1):
-            if pair not in symbol_of and uses[rank] >= min_uses and len(lengths) < 1 << symbol_bits:
+            if uses[rank] >= min_uses and pair not in symbol_of:
                 symbol_of[pair] = len(lengths)
                 lengths.append(lengths[pair[0]] + lengths[pair[1]])
-            symbols[rank] = symbol_of.get(pair, -1)
-        at = at[symbols[ranks[at]] >= 0]
-        sequence[at] = symbols[ranks[at]]
-        sequence = np.delete(sequence, at + 1)
+            symbols[rank] = symbol_of.get(pair, 0)
+        symbols = symbols.take(ranks)
+        at = at[symbols > 0]
+        sequence[at] = symbols[symbols > 0]
+        stays = np.ones(len(sequence), bool)
+        stays[at + 1] = False
+        sequence = sequence[np.flatnonzero(stays)]
         if bar == min_uses and len(at) <= LEAST_GAIN * len(sequence):
             break
     rules = np.array(list(symbol_of), np.int64).reshape(-1, 2)
@@ -113,28 +119,29 @@ def compress(ids: np.ndarray, min_uses: int = 5) -> Grammar:
 
 
 def _rank_pairs(
-    sequence: np.ndarray, symbol_bits: int, last_bar: int, min_uses: int
+    sequence: np.ndarray, symbols: int, last_bar: int, min_uses: int
 ) -> tuple[int, list[tuple[int, int]], np.ndarray]:
     """This pass's lowest frequency, the pairs that reach it, and each position's rank among them.
 
-    Ranks count from 1 for the least frequent pair. Positions with any other pair have rank 0.
+    Ranks count from 1 for the least frequent pair. Positions with any other pair have rank 0. So do
+    those of the few pairs that lose their slot in the lookup table, which wait for a later pass.
     """
-    place_bits = 63 - 2 * symbol_bits
-    keys = sequence[:-1] << symbol_bits
-    keys |= sequence[1:]
-    keys <<= place_bits
-    keys |= np.arange(len(keys))
-    keys.sort()
-    firsts, counts = runs(keys >> place_bits)
+    key_type = np.uint32 if symbols < 1 << 16 else np.uint64
+    keys = sequence[:-1].astype(key_type) * symbols + sequence[1:]
+    in_order = np.sort(keys)
+    firsts, counts = runs(in_order)
     bar = max(min_uses, min(last_bar, int(counts.max())) // FREQUENCY_STEP)
     frequent = np.flatnonzero(counts >= bar)
-    frequent = frequent[np.argsort(counts[frequent], kind="stable")]
-    firsts, counts = firsts[frequent], counts[frequent]
-    ranks = np.zeros(len(keys), np.int32)
-    places = keys[ranges(firsts, counts)] & (1 << place_bits) - 1
-    ranks[places] = np.repeat(np.arange(1, len(frequent) + 1, dtype=np.int32), counts)
-    left, right = np.divmod(keys[firsts] >> place_bits, 1 << symbol_bits)
-    return bar, list(zip(left.tolist(), right.tolist())), ranks
+    pairs = in_order[firsts[frequent[np.argsort(counts[frequent], kind="stable")]]]
+
+    key_bits, slot_bits = 8 * keys.itemsize, len(pairs).bit_length() + 4
+    factor = (GOLDEN * (2 * len(keys) + 1)) % (1 << key_bits)
+    slots, last = np.unique((pairs * factor >> key_bits - slot_bits)[::-1], return_index=True)
+    table = np.zeros(1 << slot_bits, np.min_scalar_type(len(pairs)))
+    table[slots] = len(pairs) - last
+    ranks = table.take(keys * factor >> key_bits - slot_bits)
+    ranks *= np.insert(pairs, 0, 0).take(ranks) == keys
+    return bar, list(zip(*(half.tolist() for half in np.divmod(pairs, symbols)))), ranks
 
 
 def _winners(ranks: np.ndarray) -> np.ndarray:
@@ -142,9 +149,10 @@ def _winners(ranks: np.ndarray) -> np.ndarray:
     wins = ranks > 0
     wins[1:] &= ranks[1:] >= ranks[:-1]
     wins[:-1] &= ranks[:-1] >= ranks[1:]
-    at = np.flatnonzero(wins)
-    run_starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
-    return at[(at - run_starts) & 1 == 0]
+    followers = 1 + np.flatnonzero(wins[1:] & wins[:-1])
+    seconds = np.maximum.accumulate(np.where(np.diff(followers, prepend=-2) > 1, followers, 0))
+    wins[followers] = (followers - seconds) & 1
+    return np.flatnonzero(wins)
 
 
 def _symbol_type(symbols: int) -> str:

@@ -7,11 +7,11 @@ after it. A text can therefore be cut there, and its ids are those of its pieces
 import json
 import os
 import string
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 from tillwatch.llm.arrays import GOLDEN, WHITE_SPACE, Texts, byte_set, mix, offsets_of, ranges
 
@@ -67,6 +67,11 @@ def read_tokenizer(path: str) -> str:
     return content
 
 
+def one_by_one(encode: Callable[[str], list[int]]) -> Callable[[pa.Array], pa.ListArray]:
+    """An encoder for ``PieceMemo`` from one of single pieces."""
+    return lambda pieces: pa.array(map(encode, pieces.to_pylist()), pa.list_(pa.int32()))
+
+
 class PieceMemo:
     """Encodes texts through ``encode``, which is asked only for pieces that are not remembered.
 
@@ -74,7 +79,7 @@ class PieceMemo:
     searched for all pieces at once. Keys are the pieces' own bytes. A full table starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], slots: int = MEMO_SLOTS):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], slots: int = MEMO_SLOTS):
         self._encode, self._slots = encode, slots
         self._forget()
 
@@ -88,7 +93,7 @@ class PieceMemo:
         absent = np.flatnonzero(places < 0)
         unknown = Texts(texts.data, cuts).strings().take(absent).dictionary_encode()
         which = unknown.indices.to_numpy()
-        places[absent] = self._store(list(self._encode(unknown.dictionary.to_pylist())))[which]
+        places[absent] = self._store(self._encode(unknown.dictionary))[which]
         distinct = absent[np.unique(which, return_index=True)[1]]
         self._remember(keys[:, distinct], places[distinct])
 
@@ -102,11 +107,11 @@ class PieceMemo:
         self._ids = np.zeros((IDS_PER_SLOT + 1) * self._slots, np.int32)
         self._entries = self._used = 0
 
-    def _store(self, encoded: list[list[int]]) -> np.ndarray:
-        offsets = self._used + offsets_of(list(map(len, encoded)))
+    def _store(self, encoded: pa.ListArray) -> np.ndarray:
+        offsets = self._used + offsets_of(encoded.value_lengths().to_numpy())
         if offsets[-1] > len(self._ids):
             self._ids = np.resize(self._ids, offsets[-1])
-        self._ids[self._used : offsets[-1]] = np.fromiter(chain.from_iterable(encoded), np.int32)
+        self._ids[self._used : offsets[-1]] = encoded.flatten().to_numpy()
         self._used = offsets[-1]
         return offsets[:-1] << 32 | np.diff(offsets)
 
@@ -117,9 +122,9 @@ class PieceMemo:
             *held, place = self._table.take(slots, axis=0).T
             taken = held[2] > 0
             found = taken & (held[0] == keys[0]) & (held[1] == keys[1]) & (held[2] == keys[2])
-            places[sought[found]] = place[found]
+            places[sought] = np.where(found, place.view(np.int64), -1)
             going = np.flatnonzero(taken & ~found)
-            sought, slots, keys = sought[going], slots[going] + 1, keys[:, going]
+            sought, slots, keys = sought[going], slots[going] + 1, keys.take(going, axis=1)
         return places
 
     def _remember(self, keys: np.ndarray, places: np.ndarray) -> None:
@@ -140,12 +145,12 @@ class PieceMemo:
 
 def _cuts(texts: Texts) -> np.ndarray:
     """Where pieces start: at white space after a word, and at a mark after a letter."""
-    data, space = texts.data, _SPACE[texts.data]
+    data, space = texts.data, _SPACE.take(texts.data)
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = space[1:] & ~space[:-1]
     after_wide = 2 + np.flatnonzero(edge[2:-1] & (data[1:-1] >= 0x80))
     edge[after_wide] = ~_IN_WIDE_SPACE[data[after_wide - 2]]
-    marks = 1 + np.flatnonzero(_MARK[data[1:]])
+    marks = 1 + np.flatnonzero(_MARK.take(data[1:]))
     edge[marks] = _LETTER[data[marks - 1]]
     edge[texts.offsets] = True
     return np.flatnonzero(edge)

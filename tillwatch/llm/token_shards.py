@@ -10,23 +10,25 @@ A store is a folder of two Parquet tables:
 
 import os
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwatch.llm.arrays import Texts, offsets_of
 from tillwatch.llm.grammar import Grammar, compress
-from tillwatch.llm.pieces import PieceMemo, read_tokenizer
+from tillwatch.llm.pieces import PieceMemo, one_by_one, read_tokenizer
 from tillwatch.llm.tasks import kept_between_tasks, map_batches, text_portions, tuples, whole_text
 from tillwatch.session import parallelism
 
 PORTION_BYTES = 1 << 20
-PIECES_AT_ONCE = 32
+PIECES_AT_ONCE = 64
 
 _GRAMMAR = ("alphabet", "rules", "rule_lengths", "sequence")
 _SHARDS = (
@@ -134,10 +136,26 @@ def _encoder(spec: str) -> PieceMemo:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(pieces: list[str]) -> Iterator[list[int]]:
-        for at in range(0, len(pieces), PIECES_AT_ONCE):
-            some = pieces[at : at + PIECES_AT_ONCE]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return PieceMemo(one_by_one(ids_of))
+    widths = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+    for token, token_id in tokenizer.get_vocab().items():
+        widths[token_id] = len(token.removesuffix(tokenizer.model.end_of_word_suffix or ""))
+    for token_id, special in tokenizer.get_added_tokens_decoder().items():
+        widths[token_id] = len(special.content.encode())
+
+    def encode(pieces: pa.Array) -> pa.ListArray:
+        """These tokens spell the text, so many words can share a call and be told apart by size."""
+        is_word = pc.match_substring_regex(pieces, r"^[ \n][\pL\pN\pP]+$").to_numpy(False)
+        words = Texts.of(pieces.filter(is_word))
+        lines = Texts(words.data, np.append(words.offsets[:-1:PIECES_AT_ONCE], len(words.data)))
+        ids = np.fromiter(chain.from_iterable(map(ids_of, lines.strings().to_pylist())), np.int32)
+        cuts = np.searchsorted(offsets_of(widths[ids]), words.offsets)
+        by_word = pa.ListArray.from_arrays(cuts, ids)
+        both = pa.concat_arrays([one_by_one(ids_of)(pieces.filter(~is_word)), by_word])
+        return both.take(np.argsort(np.argsort(is_word, kind="stable")))
 
     return PieceMemo(encode)
