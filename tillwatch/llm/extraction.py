@@ -7,7 +7,6 @@ and a long one be dropped for the comment thread that it is in.
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Texts, offsets_of, owners_of
 from tillwatch.llm.dom import parse

@@ -9,7 +9,6 @@ digit would isolate a document as quickly as a page of symbols.
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
