@@ -15,7 +15,6 @@ from tillwatch.operators.tallies import (
     latest_date,
     present,
     roll_up,
-    tally,
     tally_audits,
     total,
     with_known,

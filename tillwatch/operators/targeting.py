@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.shops import at_listed_shops
 from tillwatch.operators.signals import is_recent
-from tillwatch.operators.tallies import CASHIER, CASHIER_CATEGORY, latest_date, present
+from tillwatch.operators.tallies import CASHIER, CASHIER_CATEGORY, latest_date
 from tillwatch.storage.scratch import materialise
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
