@@ -1,6 +1,7 @@
 """Stored tables survive failed, stopped and repeated writes."""
 
 from datetime import date
+from itertools import islice
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.faults import data_files, period_files, stopped_after
 from tillwatch.storage import files, tables
-from tillwatch.storage.scratch import materialise, shared_folder
+from tillwatch.storage.scratch import alternating_paths, materialise, shared_folder
 from tillwatch.storage.tables import Table
 
 SCHEMA = "day date, amount bigint"
@@ -145,3 +146,11 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_temporary_folder(spark, str(tmp_path))
+
+
+def test_a_loop_keeps_only_its_last_two_tables(spark):
+    rows, paths = spark.range(3), list(islice(alternating_paths(spark), 5))
+    for path in paths:
+        rows = materialise(rows.withColumn("id", F.col("id") * 2), path)
+    assert sorted(row.id for row in rows.collect()) == [0, 32, 64]
+    assert len(set(paths)) == 2

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import hour_start
 from tillwatch.functions.lists import sorted_list
 from tillwatch.operators.tallies import CASHIER, present, tally, with_known
-from tillwatch.storage.scratch import materialise
+from tillwatch.storage.scratch import alternating_paths, materialise
 
 
 def multi_shop_users(transactions: DataFrame) -> DataFrame:
@@ -90,8 +90,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low = F.col("high"), F.col("low")
     ends = [F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")]
     edges = edges.select(*ends).where(high != low)
-    while True:
-        edges = materialise(_small_star(_large_star(edges)))
+    for path in alternating_paths(edges.sparkSession):
+        edges = materialise(_small_star(_large_star(edges)), path)
         if _only_stars(edges):
             return edges
 

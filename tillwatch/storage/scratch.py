@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, folder)
 
 
+def alternating_paths(spark: SparkSession) -> Iterator[str]:
+    """Two new scratch paths in turn, for a loop in which a pass reads only the pass before it.
+
+    The loop then takes up the same space however many passes it needs.
+    """
+    folder = scratch_folder(spark)
+    return cycle([f"{folder}/even", f"{folder}/odd"])
+
+
 def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into ``path`` or a new scratch table, and read that from now on.
 
