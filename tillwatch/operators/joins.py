@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.session import parallelism
 
 HOT_KEY_SHARE = 0.005
+# How many counters one task can merge in a few seconds.
+MERGED_COUNTERS = 20_000_000
 
 
 def null_safe_join(
@@ -22,10 +24,11 @@ def null_safe_join(
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     """At most ``1 / share`` values, including all that more than ``share`` of the rows have.
 
-    Each task keeps a summary of that fixed size. The number of tasks, and so of summaries to
-    merge, follows the size of the cluster rather than that of the input.
+    Each task keeps a summary of that fixed size. Input splits share a task only if there are so
+    many that their summaries would hold more than ``MERGED_COUNTERS`` together.
     """
-    values = rows.select(value.alias("value")).coalesce(parallelism(rows.sparkSession))
+    summaries = max(parallelism(rows.sparkSession), int(MERGED_COUNTERS * share))
+    values = rows.select(value.alias("value")).coalesce(summaries)
     return values.freqItems(["value"], share).first()[0]
 
 
