@@ -12,7 +12,7 @@ from tillwatch.operators.joins import salted_join
 from tillwatch.operators.tallies import CASHIER_CATEGORY, tally
 from tillwatch.plans.views import register_signal_views
 from tillwatch.reports import all_reports
-from tillwatch.sources.deliveries import judge_deliveries
+from tillwatch.sources import deliveries
 from tillwatch.sources.landing import Landing
 
 
@@ -98,11 +98,22 @@ def test_each_time_is_parsed_once(report, plan, name):
     assert plan(report(name)).count("try_cast(concat(transaction_date") == 1
 
 
-def test_only_large_deliveries_are_shuffled(spark, sample_dir, plan):
-    text = plan(judge_deliveries(Landing(spark, sample_dir).deliveries(), 1000))
-    ordinary, large = text.split("Exchange")
-    assert "<= 1000" in ordinary
-    assert "> 1000" in large
+def test_files_are_read_once_and_only_large_ones_shuffled(spark, sample_dir, plan, monkeypatch):
+    plans, materialise = [], deliveries.materialise
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(plan(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(deliveries, "materialise", recording)
+    deliveries.judge_deliveries(Landing(spark, sample_dir).deliveries(), 1000)
+    every_file, large_files = plans
+    assert every_file.count("FileScan") == 1
+    assert "> 1000" in every_file
+    assert "Exchange" not in every_file
+    _, shuffled = large_files.split("Exchange")
+    assert "EqualTo(is_split,true)" in shuffled
+    assert "csv_deliveries" not in shuffled
 
 
 @pytest.fixture
