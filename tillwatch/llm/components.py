@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.tasks import stored
+from tillwatch.storage.scratch import alternating_paths
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -14,10 +15,11 @@ def roots(links: DataFrame) -> DataFrame:
     therefore halve in each step. A parent with very many children is only ever a join key, which
     Spark splits over tasks.
     """
-    links = stored(links.select("node", "parent").distinct())
+    folders = alternating_paths(links.sparkSession)
+    links = stored(links.select("node", "parent").distinct(), f"{next(folders)}/links")
     node, parent, lowest, above = map(F.col, ("node", "parent", "lowest", "above"))
-    while True:
-        best = stored(links.groupBy("node").agg(F.min("parent").alias("lowest")))
+    for folder in folders:
+        best = stored(links.groupBy("node").agg(F.min("parent").alias("lowest")), f"{folder}/best")
         spare = parent != lowest
         handed = links.join(best, "node").select(
             F.when(spare, parent).otherwise(node).alias("node"), "lowest", spare.alias("moved")
@@ -26,6 +28,7 @@ def roots(links: DataFrame) -> DataFrame:
         skipped = handed.join(elders, "lowest", "left").groupBy(
             "node", F.coalesce(above, lowest).alias("parent")
         )
-        links = stored(skipped.agg(F.max(F.col("moved") | above.isNotNull()).alias("moved")))
+        moved = F.max(F.col("moved") | above.isNotNull()).alias("moved")
+        links = stored(skipped.agg(moved), f"{folder}/links")
         if links.where("moved").isEmpty():
             return links.drop("moved")

@@ -158,7 +158,7 @@ def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> list[Row]:
     return thinned.orderBy(lottery).limit(size).collect()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that it took to make them.
 
     The table survives lost executors. Spark also knows its size, and can split a join with it on a
@@ -168,7 +168,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = conf.get(_CLEANUP_SETTING)
     conf.set(_CLEANUP_SETTING, "true")
     try:
-        return materialise(rows)
+        return materialise(rows, path)
     finally:
         conf.set(_CLEANUP_SETTING, before)
 
