@@ -43,6 +43,13 @@ def test_the_similarity_equals_its_definition_and_respects_its_bound(texts):
     assert shingles.may_reach(expected)[0, 1] == (expected > 0)
 
 
+@given(st.lists(st.text("abcde", min_size=1).map(" ".join), min_size=3, max_size=3))
+def test_one_minus_the_similarity_obeys_the_triangle_inequality(texts):
+    shingles = Shingles.of(Texts.of(texts), 1)
+    a, b, c = (1 - shingles.similarity(*pair) for pair in combinations(range(3), 2))
+    assert abs(a - b) <= c + 1e-12
+
+
 @pytest.mark.parametrize(
     "texts",
     [("a a a a b", "a b b b c"), (prose(0, 900), edited(prose(0, 900), *range(0, 900, 4)))],
@@ -78,14 +85,20 @@ def test_classes_equal_those_from_every_pair(spark, tile_load):
     assert keyed(found, "doc_id", "class_id") == plain_classes(len(texts), links)
 
 
-def test_large_groups_cost_work_in_proportion_to_their_size(spark, monkeypatch):
-    checked, check = [], near_duplicates._check
+@pytest.fixture
+def checked(monkeypatch) -> list[int]:
+    """How many places in tiles each exact check has had to fill."""
+    sizes, check = [], near_duplicates._check
 
     def counting(tiles, *others):
-        checked.append(tiles.count())
+        sizes.append(tiles.count())
         return check(tiles, *others)
 
     monkeypatch.setattr(near_duplicates, "_check", counting)
+    return sizes
+
+
+def test_large_groups_cost_work_in_proportion_to_their_size(spark, checked):
     near = [edited(prose("near", 200), n % 200, mark=f"v{n}x") for n in range(600)]
     around_a_passage = [f"{prose('passage', 90)} {prose(n, 20)}" for n in range(600)]
     rows = documents(spark, near + around_a_passage + [prose("copy", 50)] * 600)
@@ -94,6 +107,30 @@ def test_large_groups_cost_work_in_proportion_to_their_size(spark, monkeypatch):
     assert sum(checked) < 8 * 600
 
 
+def test_large_classes_that_resemble_each_other_do_not_meet(spark, checked):
+    first = prose("form", 400)
+    second = edited(first, *range(0, 400, 20))
+    assert 0.55 < plain_similarity(first, second) < 0.65
+    texts = [edited(text, n, mark=f"v{n}x") for text in (first, second) for n in range(400)]
+    found = near_duplicate_classes(documents(spark, texts), Matching(tile_load=10_000))
+    assert keyed(found, "doc_id", "class_id") == dict(enumerate([0] * 400 + [400] * 400))
+    assert sum(checked) < 8 * 800
+
+
+def test_a_single_link_between_large_classes_is_found(spark, checked):
+    def stretch(start: int, own: int) -> str:
+        return " ".join([*(f"w{n}" for n in range(start, start + 100)), f"end{own}"])
+
+    # Stretches are linked at nine words apart but not at eighteen, so 9 and 18 are the only bridge.
+    starts = [0] * 30 + [27] * 30 + [9, 18]
+    texts = [stretch(start, own) for own, start in enumerate(starts)]
+    matching = Matching(shingle_words=1, bands=1, band_registers=1, tile_load=2000)
+    assert len(set(Shingles.of(Texts.of(texts), 1).signatures(1).ravel())) == 1
+    found = near_duplicate_classes(documents(spark, texts), matching)
+    assert keyed(found, "doc_id", "class_id") == dict.fromkeys(range(len(texts)), 0)
+    assert len(checked) == 2
+
+
 def test_odd_rows(spark):
     long = prose("long", 150_000)
     at_threshold = " ".join("abcdefghijklm")

@@ -6,11 +6,13 @@
 3. A group is checked in *tiles* of bounded size, each of which gives at most one link per document.
    Most groups are one tile.
 4. From a *crowded* group, documents go that have too many shingles of their own to match any other.
-   The rest are dealt into tiles that all hold the group's most typical document, its *hub*. Only
-   those that then lie outside the hub's class are checked against the other tiles.
+   The rest are dealt into tiles that all hold the group's most typical document, its *hub*.
+5. The classes that a crowded group then has are sorted into *parties*, and these meet tile against
+   tile, unless their distances from the hub prove that they cannot be linked.
 
 Every two documents that share a bucket and are similar thus end in one class, while a group of
-copies, of near copies or of texts around a common passage costs work in proportion to its size.
+copies, of near copies of a few distinct texts or of texts around a common passage costs work in
+proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -37,7 +39,7 @@ from tillwatch.llm.tasks import (
     whole_text,
     with_fields,
 )
-from tillwatch.operators.joins import salted_join
+from tillwatch.operators.joins import null_safe_join, salted_join
 from tillwatch.session import parallelism
 
 # What a document adds to a tile besides its shingles. This bounds the documents in a tile too.
@@ -84,16 +86,16 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
     crowded = stored(crowded.where(F.col("load") > matching.tile_load).select("group"))
     crowds = _thin_out(members.join(crowded, "group"), texts, matching)
     calm = members.join(crowded, "group", "left_anti").withColumn("row", F.lit(0))
-    tiles = calm.select("group", "row", "doc_id").unionByName(_tiles_around_hubs(crowds, matching))
+    tiles = _tiles_around_hubs(crowds, matching).unionByName(calm, allowMissingColumns=True)
     tiles = tiles.withColumns({"column": F.col("row"), "class_id": F.col("doc_id")})
 
     first_copies = originals.select("fingerprint", F.col("doc_id").alias("parent"))
     copies = sketches.select("fingerprint", F.col("doc_id").alias("node"))
-    copies = salted_join(copies, first_copies, ["fingerprint"], "inner").drop("fingerprint")
-    copies = stored(copies.where(F.col("node") != F.col("parent")))
-    links = roots(_check(tiles, texts, matching).unionByName(copies))
-    leftovers = stored(_tiles_for_outsiders(crowds, links, matching))
-    more = leftovers if leftovers.isEmpty() else stored(_check(leftovers, texts, matching))
+    copies = stored(_links(salted_join(copies, first_copies, ["fingerprint"], "inner")))
+    checked = _check(tiles, texts, matching)
+    links = roots(_links(checked).unionByName(copies))
+    leftovers = stored(_tiles_between_parties(_parties(crowds, checked, links, matching), matching))
+    more = leftovers if leftovers.isEmpty() else _links(_check(leftovers, texts, matching))
     if not more.isEmpty():
         links = roots(links.unionByName(more))
     return _with_class(sketches.select("doc_id").distinct(), links)
@@ -191,50 +193,81 @@ def _own_shares(texts: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _tiles_around_hubs(crowds: DataFrame, matching: Matching) -> DataFrame:
-    sizes = stored(crowds.groupBy("group").agg(_blocks(F.col("load"), matching).alias("blocks")))
-    every, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among("blocks"))
-    rows = F.when(F.col("doc_id") == F.col("hub"), every).otherwise(own)
-    return crowds.join(sizes, "group").select("group", F.explode(rows).alias("row"), "doc_id")
-
-
-def _tiles_for_outsiders(crowds: DataFrame, links: DataFrame, matching: Matching) -> DataFrame:
-    """Tiles in which each block outside the hub's class meets every block of its group."""
-    hubs = _with_class(crowds.where(F.col("doc_id") == F.col("hub")), links)
-    hubs = stored(hubs.select("group", F.col("class_id").alias("hub_class")).distinct())
-    members = stored(_with_class(crowds, links).join(hubs, "group"))
-    outside = F.col("class_id") != F.col("hub_class")
-    sizes = members.groupBy("group").agg(
-        _blocks(F.when(outside, F.col("load")), matching).alias("outer"),
-        _blocks(F.when(~outside, F.col("load")), matching).alias("inner"),
-        _blocks(F.col("load"), matching).alias("checked_in"),
-    )
-    outer, inner = F.col("outer"), F.col("inner")
-    block = F.when(outside, _block_among("outer")).otherwise(outer + _block_among("inner"))
-    partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    unsettled = members.join(stored(sizes.where((outer > 0) & (F.col("checked_in") > 1))), "group")
-    return unsettled.withColumn("partner", F.explode(partners)).select(
-        "group",
-        F.least(block, "partner").alias("row"),
-        F.greatest(block, "partner").alias("column"),
-        "doc_id",
-        "class_id",
-    )
+    """Tiles that all hold their group's hub. They name it only if the group has several."""
+    sizes = stored(crowds.groupBy("group").agg(_blocks(matching)))
+    every, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_own_block())
+    rows = F.explode(F.when(F.col("doc_id") == F.col("hub"), every).otherwise(own)).alias("row")
+    hub = F.when(F.col("blocks") > 1, F.col("hub")).alias("hub")
+    return crowds.join(sizes, "group").select("group", rows, "doc_id", hub)
+
+
+def _parties(
+    crowds: DataFrame, checked: DataFrame, links: DataFrame, matching: Matching
+) -> DataFrame:
+    """Those in groups of several tiles, with their ``party`` and distances from the hub.
+
+    The hub's class is a party, as is each class that fills a tile. The others form the null party.
+    ``near`` and ``far`` differ only for a document with several texts.
+    """
+    measured = checked.dropna(subset="distance").groupBy("group", F.col("node").alias("doc_id"))
+    measured = measured.agg(F.min("distance").alias("near"), F.max("distance").alias("far"))
+    members = stored(_with_class(crowds.join(measured, ["group", "doc_id"]), links))
+    apart = F.bool_or(F.col("doc_id") == F.col("hub")) | (F.sum("load") > matching.tile_load)
+    party = F.when(apart, F.col("class_id")).alias("party")
+    classes = stored(members.groupBy("group", "class_id").agg(party))
+    return members.join(classes, ["group", "class_id"])
+
+
+def _tiles_between_parties(members: DataFrame, matching: Matching) -> DataFrame:
+    """Tiles in which each document meets all of its group that could still join its class.
+
+    One minus the similarity is a metric, so two documents cannot be linked if their distances from
+    the hub differ by more than a link's length.
+    """
+    extent = F.min("near").alias("near"), F.max("far").alias("far")
+    parties = stored(members.groupBy("group", "party").agg(_blocks(matching), *extent))
+    rivals = parties.select("group", F.struct("party", "blocks", "near", "far").alias("rival"))
+    gap = F.greatest(F.col("near") - F.col("rival.far"), F.col("rival.near") - F.col("far"))
+    within_reach = gap <= 1 - matching.threshold + 4 * EXACT_SLACK
+    unsettled = F.coalesce(F.col("party") != F.col("rival.party"), F.lit(True))
+    meetings = parties.join(rivals, "group").where(unsettled & within_reach).drop("near", "far")
+
+    met = null_safe_join(members, stored(meetings), ["group", "party"]).where(within_reach)
+    met = met.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("rival.blocks") - 1)))
+    sides = _block_name("party", _own_block()), _block_name("rival.party", F.col("partner"))
+    place = F.least(*sides).alias("row"), F.greatest(*sides).alias("column")
+    return met.select("group", *place, "doc_id", "class_id", F.lit(None).cast("long").alias("hub"))
 
 
 def _check(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Links from each class of a tile to the lowest class that it is similar to."""
+    """Each class of a tile as a ``node``, with the lowest that it is similar to as ``parent``.
+
+    A tile that names its hub gives a row for every text, with its ``distance`` from the hub.
+    """
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for _, members in groupby(tuples(batches), lambda member: member[: len(_TILE)]):
-            *_, before, contents = zip(*members)
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (group, *_), members in groupby(tuples(batches), lambda member: member[: len(_TILE)]):
+            *_, (hub, *_), before, contents = zip(*members)
             shingles = Shingles.of(Texts.of(contents), matching.shingle_words)
             after = shingles.join_classes(np.array(before), matching.threshold).tolist()
-            yield from {(old, new) for old, new in zip(before, after) if old != new}
-
-    filled = tiles.join(texts, "doc_id").select(*_TILE, "class_id", "text")
+            links = zip(before, after)
+            if hub is None:
+                yield from {(group, old, new, None) for old, new in links if old != new}
+                continue
+            # If the hub has several texts, every tile must measure from the same one.
+            _, origin = min((contents[at], at) for at, own in enumerate(before) if own == hub)
+            for at, link in enumerate(links):
+                yield group, *link, 1 - shingles.similarity(origin, at)
+
+    filled = tiles.join(texts, "doc_id").select(*_TILE, "hub", "class_id", "text")
     dealt = filled.repartitionByRange(parallelism(texts.sparkSession), *_TILE)
     dealt = dealt.sortWithinPartitions(*_TILE, "class_id")
-    return map_batches(dealt, lambda batches: as_columns(links(batches)), "node long, parent long")
+    fields = "group long, node long, parent long, distance double"
+    return stored(map_batches(dealt, lambda batches: as_columns(check(batches)), fields))
+
+
+def _links(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("node") != F.col("parent")).select("node", "parent")
 
 
 def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -242,9 +275,13 @@ def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("parent", "doc_id")).drop("parent")
 
 
-def _blocks(load: Column, matching: Matching) -> Column:
-    return F.ceil(F.sum(load) / matching.tile_load)
+def _blocks(matching: Matching) -> Column:
+    return F.ceil(F.sum("load") / matching.tile_load).alias("blocks")
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
 
 
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+def _block_name(party: str, block: Column) -> Column:
+    return F.xxhash64(F.isnull(party), party, block)
