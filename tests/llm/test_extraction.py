@@ -96,6 +96,23 @@ def test_unseen_and_odd_pages(spark):
     assert extract_main_text(table(spark, [], "html string"), model).collect() == []
 
 
+def test_comments_that_are_articles_inside_the_article_go(spark):
+    def commented(seed: int) -> tuple[str, str]:
+        title, *texts = (" ".join(prose((seed, n), 20).split()) for n in range(3 + seed % 4))
+        *kept, last = (f"<p>{text}</p>" for text in texts)
+        # A nested article that is all there is to read is the story's body, and must stay.
+        if seed % 3 == 0:
+            body, lines = f"<section><article>{''.join(kept)}{last}</article></section>", texts
+        else:
+            body, lines = f"{''.join(kept)}<section><article>{last}</article></section>", texts[:-1]
+        return f"<article><h1>{title}</h1>{body}</article>", "\n".join([title, *lines])
+
+    model = learn_content_model(table(spark, map(commented, range(60)), LABELLED))
+    unseen = [commented(seed) for seed in range(100, 112)]
+    extracted = extract_main_text(table(spark, unseen, LABELLED), model)
+    assert_same_rows(extracted.drop("n_chars"), unseen)
+
+
 def test_learning_needs_a_labelled_page(spark):
     with pytest.raises(ValueError, match="no labelled pages"):
         learn_content_model(table(spark, [], LABELLED))

@@ -86,6 +86,7 @@ def describe(pages: list[list[Node]]) -> Trees:
     size, links, blocks = map(trees.sum_below, (chars, linked, is_text))
     holds_headline = trees.sum_below(headline) > 0
     furniture = (names >= _BIT_OF["menu"]) | np.isin(tags, [_TAG["margin"], _TAG["form"]])
+    furniture |= _replies(trees, tags, holds_headline)
     # A wrapper of the whole page may be named after the sidebar that it makes room for.
     furniture &= ~holds_headline & (size < size[roots])
     in_furniture = trees.sum_above(furniture) > 0
@@ -151,6 +152,15 @@ def describe(pages: list[list[Node]]) -> Trees:
     return trees.with_features(np.hstack([tag_groups, name_groups, measures, for_containers]))
 
 
+def _replies(trees: Trees, tags: np.ndarray, holds_headline: np.ndarray) -> np.ndarray:
+    """Marks articles inside one with the headline and paragraphs of its own: HTML's comments."""
+    is_article = tags == _TAG["article"]
+    lesser = is_article & ~holds_headline
+    own_paragraphs = (tags == _TAG["paragraph"]) & (trees.sum_above(lesser) == 0)
+    hosts = is_article & holds_headline & (trees.sum_below(own_paragraphs) > 0)
+    return lesser & (trees.sum_above(hosts) > 0)
+
+
 @lru_cache(maxsize=4096)
 def _name_bits(names: str) -> int:
     return sum({_BIT_OF.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
