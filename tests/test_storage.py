@@ -154,3 +154,15 @@ def test_a_loop_keeps_only_its_last_two_tables(spark):
         rows = materialise(rows.withColumn("id", F.col("id") * 2), path)
     assert sorted(row.id for row in rows.collect()) == [0, 32, 64]
     assert len(set(paths)) == 2
+
+
+def test_a_period_reaches_only_those_that_share_its_keys(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, dated_by="day")
+    january, march, april = (date(2025, month, 1) for month in (1, 3, 4))
+    table.replace(frame((MAY, 1), (JUNE, 2), (JUNE, None)))
+    rows = frame((january, 3), (january, None), (march, 1), (march, 3), (april, None))
+    assert list(table.periods_reached(rows, "amount").items()) == [
+        ("2025-01-01", ["2025-01-01"]),
+        ("2025-03-01", ["2025-01-01", "2025-03-01", "2025-05-01"]),
+        ("2025-04-01", ["2025-04-01"]),
+    ]

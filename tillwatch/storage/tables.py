@@ -131,7 +131,25 @@ class Table:
     def periods_with_keys(self, rows: DataFrame, key: str) -> list[str]:
         """The periods that ``rows`` fall in, or that hold one of their keys."""
         rivals = self.read().join(rows.select(key).distinct(), key, "left_semi")
-        return self.periods_of(rivals.unionByName(rows))
+        return self.periods_of(rivals.unionByName(rows, allowMissingColumns=True))
+
+    def periods_reached(self, rows: DataFrame, key: str) -> dict[str, list[str]]:
+        """For each period of ``rows``, those that it could change if all are upserted in order.
+
+        These are its own and any that may hold one of its keys by then. The stored keys are read
+        once, however many periods there are. A null key matches nothing.
+        """
+        added = rows.select(key, self._period().alias("added"))
+        held = self.read().select(key, self._period().alias("held"))
+        keys = (
+            added.unionByName(held, allowMissingColumns=True)
+            .groupBy(key, F.when(F.isnull(key), F.col("added")))
+            .agg(*(F.collect_set(name).alias(name) for name in ("added", "held")))
+            .withColumn("period", F.explode("added"))
+        )
+        so_far = F.concat("held", F.filter("added", lambda period: period <= F.col("period")))
+        reached = keys.select("period", F.explode(so_far).alias("reached")).groupBy("period")
+        return dict(sorted(reached.agg(F.sort_array(F.collect_set("reached"))).collect()))
 
     def append(
         self,
