@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import days_between
 from tillwatch.operators import history, reviews, signals
-from tillwatch.operators.tallies import CASHIER, present, tally, tally_audits, total
+from tillwatch.operators.tallies import CASHIER, fine_tally, present, tally_audits, total
+from tillwatch.session import tasks_for
 from tillwatch.storage.scratch import materialise
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
@@ -81,17 +82,22 @@ def training_effect(
     sessions = sessions.where(present("user_id", "session_date"))
     courses = sessions.where(present("store_number")).select(*CASHIER, "session_date", "course")
     courses = materialise(courses.distinct())
-    sales = tally(transactions, *CASHIER, F.unix_date("transaction_date").alias("day"))
+    tasks = tasks_for(transactions.sparkSession, transactions.count())
+    sales = transactions.withColumn("day", F.unix_date("transaction_date"))
+    sales = fine_tally(sales, [*CASHIER, "day"], tasks, together=CASHIER)
     tests = tally_audits(audits, *CASHIER, F.unix_date("test_purchase_date").alias("day"))
     daily = sales.unionByName(tests, allowMissingColumns=True).select(*CASHIER, "day", *_COUNTS)
     daily = materialise(daily).where(present(*CASHIER, "day"))
 
+    # However busy a shared login is, the shops and the calendar limit its days.
+    asked = courses.drop("course").distinct()
+    diary = daily.unionByName(asked, allowMissingColumns=True).repartition(tasks, "user_id")
     last_as_peer = (F.unix_date(F.min("session_date")) - days - 1).alias("counts_until")
-    peers = daily.join(sessions.groupBy("user_id").agg(last_as_peer), "user_id", "left")
-    own = daily.withColumn("counts_until", F.lit(None).cast("int"))
+    peers = diary.join(sessions.groupBy("user_id").agg(last_as_peer), "user_id", "left")
+    own = peers.where(present("counts_until")).withColumn("counts_until", F.lit(None).cast("int"))
     figures = courses
     for name, rows, keys in (("own", own, CASHIER), ("peer", peers, ["store_number"])):
-        around = _counts_around(rows, courses, keys, days).withColumnRenamed("counts", name)
+        around = _counts_around(rows, keys, days).withColumnRenamed("counts", name)
         figures = figures.join(around, [*keys, "session_date"])
 
     def compared(volume: str, count: str, rate: str, hits: str, tries: str) -> list[Column]:
@@ -114,11 +120,11 @@ def training_effect(
     )
 
 
-def _counts_around(
-    daily: DataFrame, sessions: DataFrame, keys: Sequence[str], days: int
-) -> DataFrame:
+def _counts_around(diary: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
     """The ``counts`` before and after each ``session_date`` of each of ``keys``.
 
+    A row of ``diary`` has either the counts of a ``day`` or a ``session_date``.
+
     A day counts for an unbroken range of session dates, which ``counts_until`` may cut short. It is
     added where that range starts and taken off where it ends, so that one running sum gives all the
     totals, and days are never paired with sessions.
@@ -129,7 +135,8 @@ def _counts_around(
         for at, sign in ((first, 1), (stop, -1)):
             step = F.lit(side).alias("side"), at.alias("at"), F.lit(sign).alias("sign")
             steps.append(F.struct(*step))
-    asked = sessions.select(*keys, F.unix_date("session_date").alias("at"), "session_date")
+    asked = F.array(steps[0].withField("at", F.unix_date("session_date")))
+    entries = F.when(present("session_date"), asked).otherwise(F.array(*steps))
     changes = {
         f"{name}_{side}": total(F.when(F.col("side") == side, F.col("sign") * F.col(name)))
         for name in _COUNTS
@@ -137,8 +144,7 @@ def _counts_around(
     }
     so_far = Window.partitionBy(*keys).orderBy("at")
     return (
-        daily.select(*keys, *_COUNTS, F.inline(F.array(*steps)))
-        .unionByName(asked, allowMissingColumns=True)
+        diary.select(*keys, *_COUNTS, "session_date", F.inline(entries))
         .groupBy(*keys, "at")
         .agg(
             F.max("session_date").alias("session_date"),

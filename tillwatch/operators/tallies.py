@@ -5,6 +5,7 @@ task before it shuffles, so a shop or login with a third of all rows costs no mo
 Tallies also add up across batches, which rates do not.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -50,6 +51,20 @@ def roll_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     return tallies.groupBy(*keys).agg(*combined_tally())
 
 
+def fine_tally(
+    transactions: DataFrame, keys: Sequence[str], tasks: int, together: Sequence[str]
+) -> DataFrame:
+    """A ``tally`` with nearly as many rows as there are sales, worked out in ``tasks`` parts.
+
+    A task that reads would have to keep most of its split, so the sales are dealt out first. Each
+    split is still counted apart, which spreads a very common key. In the result, rows that agree
+    in ``together``, some of the ``keys``, share a task.
+    """
+    sales = transactions.withColumn("split", F.spark_partition_id())
+    by_split = tally(sales.repartition(tasks, *keys, "split"), *keys, "split")
+    return roll_up(by_split.repartition(tasks, *together), *keys)
+
+
 def repartitioned_whole(tallies: DataFrame, *keys: str) -> DataFrame:
     """Partition tallies by ``keys`` so that all their uses in one query share a single scan.
 

@@ -18,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
+# How many rows one task should group or sort. It keeps them in memory meanwhile.
+ROWS_PER_TASK = 500_000
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from the deployment."""
@@ -33,3 +36,8 @@ def parallelism(spark: SparkSession) -> int:
     """How many tasks to spread work over. Cores alone understate a cluster that is growing."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks occupy all cores and give none more than ``ROWS_PER_TASK`` of ``rows``."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
