@@ -1,5 +1,6 @@
 """Larger inputs get more tasks, and no task keeps all the rows that it reads."""
 
+import gzip
 import re
 from typing import NamedTuple
 
@@ -11,6 +12,9 @@ from tests.records import land, sale, session
 from tillwatch.definitions import definition
 from tillwatch.operators.tallies import CASHIER, fine_tally, tally
 from tillwatch.reports import training
+from tillwatch.session import default_setting
+from tillwatch.sources.deliveries import scan_files
+from tillwatch.sources.feeds import TRANSACTIONS
 from tillwatch.sources.landing import Landing
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -80,3 +84,43 @@ def test_training_effect_counts_days_in_tasks_sized_by_the_sales(spark, tmp_path
     assert_dealt_before_counting(writes[-1].plan, tasks)
     assert re.search(rf"hashpartitioning\(user_id#\d+, {tasks}\)", plan_of(effect))
     assert assert_matches_sql(effect, folder, definition("training_effect")) == 5
+
+
+def upload(ref: str) -> bytes:
+    """A delivered file with one sale, made up for the test."""
+    return f"{','.join(TRANSACTIONS.fields)}\n{ref},1,2025-06-30,12:00,ann,wine,n,\n".encode()
+
+
+def test_small_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    refs = [f"R{n}" for n in range(100 * cores)]
+    for ref in refs:
+        (tmp_path / f"{ref}.csv").write_bytes(upload(ref))
+    lines = scan_files(spark, str(tmp_path), TRANSACTIONS)
+    assert lines.rdd.getNumPartitions() <= cores + 1
+    assert len(lines.inputFiles()) <= cores + 1
+    assert sorted(row.transaction_id for row in lines.collect()) == sorted(refs)
+
+
+def test_compressed_files_are_read_beside_plain_ones(spark, tmp_path):
+    (tmp_path / "plain.csv").write_bytes(upload("R1"))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(upload("R2")))
+    lines = scan_files(spark, str(tmp_path), TRANSACTIONS)
+    assert sorted(row.transaction_id for row in lines.collect()) == ["R1", "R2"]
+
+
+def test_a_default_setting_lasts_until_its_last_block_ends(spark):
+    name = "spark.sql.files.maxPartitionNum"
+    first, second = (default_setting(spark, name, "7") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None
+
+
+def test_a_default_setting_gives_way_to_the_deployment(spark, settings):
+    settings({OPEN_FILES: "3"})
+    with default_setting(spark, OPEN_FILES, "7"):
+        assert spark.conf.get(OPEN_FILES) == "3"
+    assert spark.conf.get(OPEN_FILES) == "3"
