@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.compare import assert_matches_sql
-from tests.records import land, sale, session
+from tests.records import amendment, land, sale, session
 from tillwatch.definitions import definition
 from tillwatch.operators.tallies import CASHIER, fine_tally, tally
-from tillwatch.reports import training
+from tillwatch.reports import stored, training
 from tillwatch.session import default_setting
 from tillwatch.sources.deliveries import scan_files
 from tillwatch.sources.feeds import TRANSACTIONS
 from tillwatch.sources.landing import Landing
+from tillwatch.storage.tables import Table
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 MONTHS = 24
@@ -124,3 +125,30 @@ def test_a_default_setting_gives_way_to_the_deployment(spark, settings):
     with default_setting(spark, OPEN_FILES, "7"):
         assert spark.conf.get(OPEN_FILES) == "3"
     assert spark.conf.get(OPEN_FILES) == "3"
+
+
+def of_sales(writes: list[Write]) -> list[Write]:
+    """The writes that fill the table of sales, unlike those that empty its replaced folders."""
+    return [w for w in writes if "transactions/version=" in w.path and "transaction_id" in w.plan]
+
+
+def assert_grouped_where_written(write: Write) -> None:
+    assert write.plan.partition("Exchange")[0].count("HashAggregate") == 2
+
+
+def test_rows_are_dealt_evenly_though_one_period_has_most(spark, tmp_path, tasks):
+    crowded = [{**row, "transaction_date": None} for row in SALES[:900]] + SALES[900:]
+    sales = Landing(spark, land(tmp_path, crowded)).transactions().drop("received_at")
+    table = Table(spark, f"{tmp_path}/table", TRANSACTIONS.schema, dated_by="transaction_date")
+    dealt = table.dealt(sales.union(sales), like=sales).distinct()
+    sizes = [size for _, size in dealt.groupBy("task").count().collect()]
+    assert sum(sizes) == len(SALES)
+    assert max(sizes) < 2 * len(SALES) / tasks
+
+
+def test_reconciling_drops_copies_in_the_tasks_that_write(spark, tmp_path, tasks, writes):
+    received = SALES + SALES[:10] + [SALES[20]] * 600 + [sale()] * 2
+    folder = land(tmp_path, received, amendments=[amendment(1, "void", "R3")])
+    account = stored.reconciled_refresh(spark, folder).groupBy()
+    assert tuple(account.sum("copies_dropped", "transactions").first()) == (610, len(SALES) + 1)
+    assert_grouped_where_written(*of_sales(writes))
