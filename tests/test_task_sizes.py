@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.compare import assert_matches_sql
-from tests.records import amendment, land, sale, session
+from tests.records import amendment, land, sale, session, write_inputs
 from tillwatch.definitions import definition
 from tillwatch.operators.tallies import CASHIER, fine_tally, tally
+from tillwatch.plans import refresh
+from tillwatch.plans.warehouse import Warehouse
 from tillwatch.reports import stored, training
 from tillwatch.session import default_setting
 from tillwatch.sources.deliveries import scan_files
@@ -152,3 +154,24 @@ def test_reconciling_drops_copies_in_the_tasks_that_write(spark, tmp_path, tasks
     account = stored.reconciled_refresh(spark, folder).groupBy()
     assert tuple(account.sum("copies_dropped", "transactions").first()) == (610, len(SALES) + 1)
     assert_grouped_where_written(*of_sales(writes))
+
+
+def assert_months_written_unsorted(writes: list[Write], times: int = 1) -> None:
+    """Spark sorts a task's rows unless the task may keep a file open for each of its months."""
+    assert [write.open_files > MONTHS for write in of_sales(writes)] == [True] * times
+
+
+def test_a_load_writes_its_months_without_sorting(spark, tmp_path, writes):
+    inputs = refresh.CsvInputs(write_inputs(tmp_path / "in", SALES))
+    loaded = refresh.load_table(inputs, Warehouse(spark, f"{tmp_path}/out"), TRANSACTIONS)
+    assert loaded.count() == len(SALES)
+    assert_months_written_unsorted(writes)
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_more_periods_than_open_files_are_all_written(spark, tmp_path, writes):
+    rows = spark.range(600, numPartitions=1).selectExpr("date_from_unix_date(id % 60) AS day", "id")
+    table = Table(spark, str(tmp_path), "day date, id bigint", dated_by="day", period="day")
+    table.replace(rows)
+    assert len(table.periods()) == 60
+    assert sorted(table.read().collect()) == sorted(rows.collect())

@@ -15,10 +15,12 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 # Settings that apply unless the deployment has chosen otherwise.
 DEFAULT_SETTINGS = {
-    # Sales arrive roughly in date order, so a task can write its few months without sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A task can write up to four years of months side by side, without sorting its rows.
+    OPEN_FILES: "48",
 }
 
 # How many rows one task should group or sort. It keeps them in memory meanwhile.
