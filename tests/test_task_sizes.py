@@ -175,3 +175,14 @@ def test_more_periods_than_open_files_are_all_written(spark, tmp_path, writes):
     table.replace(rows)
     assert len(table.periods()) == 60
     assert sorted(table.read().collect()) == sorted(rows.collect())
+
+
+def test_a_merge_joins_in_tasks_sized_by_the_sales(spark, tmp_path, settings, tasks, writes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    amendments = [amendment(1, "void", "R3"), amendment(2, "upsert", "R4")]
+    folder = land(tmp_path, SALES, amendments=amendments)
+    merged = stored.merge_transaction_amendments(spark, folder)
+    assert_matches_sql(merged, folder, definition("merge_transaction_amendments"))
+    assert_months_written_unsorted(writes, times=2)
+    sides = re.findall(r"hashpartitioning\(.*_salt#\d+, (\d+)\)", of_sales(writes)[-1].plan)
+    assert sides == [str(tasks)] * 2
