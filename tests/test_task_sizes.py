@@ -186,3 +186,9 @@ def test_a_merge_joins_in_tasks_sized_by_the_sales(spark, tmp_path, settings, ta
     assert_months_written_unsorted(writes, times=2)
     sides = re.findall(r"hashpartitioning\(.*_salt#\d+, (\d+)\)", of_sales(writes)[-1].plan)
     assert sides == [str(tasks)] * 2
+
+
+def test_the_tables_behind_the_views_are_written_without_sorting(spark, tmp_path, writes):
+    stored.register_model_views(spark, land(tmp_path, SALES))
+    assert spark.table("transactions").count() == len(SALES)
+    assert_months_written_unsorted(writes)
