@@ -192,3 +192,9 @@ def test_the_tables_behind_the_views_are_written_without_sorting(spark, tmp_path
     stored.register_model_views(spark, land(tmp_path, SALES))
     assert spark.table("transactions").count() == len(SALES)
     assert_months_written_unsorted(writes)
+
+
+def test_a_refresh_writes_its_months_without_sorting(spark, tmp_path, writes):
+    report = refresh.full_refresh(spark, write_inputs(tmp_path / "in", SALES), f"{tmp_path}/out")
+    assert ("load", "transactions", len(SALES)) in report.collect()
+    assert_months_written_unsorted(writes)
