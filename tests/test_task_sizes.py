@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.compare import assert_matches_sql
+from tests.faults import stopped_after
 from tests.records import amendment, land, sale, session, write_inputs
 from tillwatch.definitions import definition
 from tillwatch.operators.tallies import CASHIER, fine_tally, tally
-from tillwatch.plans import refresh
+from tillwatch.plans import exports, refresh
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.reports import stored, training
 from tillwatch.session import default_setting
@@ -198,3 +199,12 @@ def test_a_refresh_writes_its_months_without_sorting(spark, tmp_path, writes):
     report = refresh.full_refresh(spark, write_inputs(tmp_path / "in", SALES), f"{tmp_path}/out")
     assert ("load", "transactions", len(SALES)) in report.collect()
     assert_months_written_unsorted(writes)
+
+
+def test_a_restarted_refresh_writes_its_months_without_sorting(spark, tmp_path, writes):
+    inputs, output_dir = write_inputs(tmp_path / "in", SALES), f"{tmp_path}/out"
+    with stopped_after(exports, "export_model"):
+        refresh.full_refresh(spark, inputs, output_dir)
+    refresh.full_refresh(spark, inputs, output_dir)
+    assert Warehouse(spark, output_dir).transactions().count() == len(SALES)
+    assert_months_written_unsorted(writes, times=2)
