@@ -208,3 +208,10 @@ def test_a_restarted_refresh_writes_its_months_without_sorting(spark, tmp_path,
     refresh.full_refresh(spark, inputs, output_dir)
     assert Warehouse(spark, output_dir).transactions().count() == len(SALES)
     assert_months_written_unsorted(writes, times=2)
+
+
+def test_the_load_stage_writes_its_months_without_sorting(spark, tmp_path, writes):
+    inputs = refresh.CsvInputs(write_inputs(tmp_path / "in", SALES), multiline=True)
+    counts = refresh.load_stage(inputs, Warehouse(spark, f"{tmp_path}/out"))
+    assert ("transactions", len(SALES)) in counts.collect()
+    assert_months_written_unsorted(writes)
