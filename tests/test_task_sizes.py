@@ -14,7 +14,7 @@ from tillwatch.definitions import definition
 from tillwatch.operators.tallies import CASHIER, fine_tally, tally
 from tillwatch.plans import exports, refresh
 from tillwatch.plans.warehouse import Warehouse
-from tillwatch.reports import stored, training
+from tillwatch.reports import behaviour, stored, training
 from tillwatch.session import default_setting
 from tillwatch.sources.deliveries import scan_files
 from tillwatch.sources.feeds import TRANSACTIONS
@@ -215,3 +215,11 @@ def test_the_load_stage_writes_its_months_without_sorting(spark, tmp_path, write
     counts = refresh.load_stage(inputs, Warehouse(spark, f"{tmp_path}/out"))
     assert ("transactions", len(SALES)) in counts.collect()
     assert_months_written_unsorted(writes)
+
+
+def test_shared_hours_are_counted_in_tasks_sized_by_the_sales(spark, tmp_path, tasks):
+    folder = land(tmp_path, SALES)
+    logins = behaviour.concurrent_logins(spark, folder)
+    assert_dealt_before_counting(plan_of(logins), tasks)
+    assert re.search(rf"hashpartitioning\(user_id#\d+, hour#\d+, {tasks}\)", plan_of(logins))
+    assert assert_matches_sql(logins, folder, definition("concurrent_logins")) == 7

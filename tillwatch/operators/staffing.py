@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import hour_start
 from tillwatch.functions.lists import sorted_list
-from tillwatch.operators.tallies import CASHIER, present, tally, with_known
+from tillwatch.operators.tallies import CASHIER, fine_tally, present, tally, with_known
+from tillwatch.session import tasks_for
 from tillwatch.storage.scratch import alternating_paths, materialise
 
 
@@ -32,9 +33,10 @@ def concurrent_logins(transactions: DataFrame) -> DataFrame:
     One person can hardly do that, so such a login is shared and its flags describe nobody.
     """
     sales = with_known(transactions.where(present(*CASHIER)), "transaction_datetime")
-    hour = hour_start(F.col("transaction_datetime")).alias("hour")
+    sales = sales.withColumn("hour", hour_start(F.col("transaction_datetime")))
+    tasks = tasks_for(transactions.sparkSession, transactions.count())
     return (
-        tally(sales, *CASHIER, hour)
+        fine_tally(sales, [*CASHIER, "hour"], tasks, together=["user_id", "hour"])
         .groupBy("user_id", "hour")
         .agg(F.count("*").alias("shops"), F.sum("transactions").alias("transactions"))
         .where(F.col("shops") > 1)
