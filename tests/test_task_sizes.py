@@ -4,12 +4,13 @@ import gzip
 import re
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.compare import assert_matches_sql
 from tests.faults import stopped_after
-from tests.records import amendment, land, sale, session, write_inputs
+from tests.records import amendment, arrow_table, land, sale, session, write_inputs
 from tillwatch.definitions import definition
 from tillwatch.operators.tallies import CASHIER, fine_tally, tally
 from tillwatch.plans import exports, refresh
@@ -18,8 +19,9 @@ from tillwatch.reports import behaviour, stored, training
 from tillwatch.session import default_setting
 from tillwatch.sources.deliveries import scan_files
 from tillwatch.sources.feeds import TRANSACTIONS
-from tillwatch.sources.landing import Landing
+from tillwatch.sources.landing import Landing, landed_schema
 from tillwatch.storage.tables import Table
+from tillwatch.streaming import ingest
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 MONTHS = 24
@@ -223,3 +225,23 @@ def test_shared_hours_are_counted_in_tasks_sized_by_the_sales(spark, tmp_path, t
     assert_dealt_before_counting(plan_of(logins), tasks)
     assert re.search(rf"hashpartitioning\(user_id#\d+, hour#\d+, {tasks}\)", plan_of(logins))
     assert assert_matches_sql(logins, folder, definition("concurrent_logins")) == 7
+
+
+@pytest.mark.parametrize("small_batch", [0, 10_000])
+def test_a_stream_drops_copies_in_the_tasks_that_write(
+    spark, tmp_path, monkeypatch, writes, small_batch
+):
+    monkeypatch.setattr(ingest, "SMALL_BATCH_ROWS", small_batch, raising=False)
+    odd = [sale(), sale(), sale(ref="undated", day=None), {**SALES[0], "category": "beer"}]
+    inbox = tmp_path / "inbox" / TRANSACTIONS.name
+    inbox.mkdir(parents=True)
+    job = ingest.DeduplicatedIngest(spark, f"{tmp_path}/job")
+    for wave, rows in enumerate([SALES[:800] + odd, SALES[400:] + [SALES[-1]] * 500 + odd]):
+        pq.write_table(arrow_table(rows, landed_schema(TRANSACTIONS)), inbox / f"{wave}.parquet")
+        job.run(str(inbox.parent))
+    refs = [row.transaction_id for row in job.transactions.read().collect()]
+    expected = [row["transaction_id"] for row in SALES + odd] + [None, None]
+    assert sorted(refs, key=repr) == sorted(expected, key=repr)
+    assert len(of_sales(writes)) == 2
+    for write in of_sales(writes):
+        assert_grouped_where_written(write)

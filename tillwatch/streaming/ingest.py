@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.operators.joins import without_common_copies
 from tillwatch.operators.tallies import present
 from tillwatch.sources.feeds import RECEIVED_AT, TRANSACTIONS
 from tillwatch.sources.landing import landed_schema
@@ -11,6 +12,9 @@ from tillwatch.storage.scratch import cached
 from tillwatch.storage.tables import Table
 from tillwatch.streaming.job import StreamJob
 
+# The hashes of a batch of up to this many rows are few enough to broadcast.
+SMALL_BATCH_ROWS = 500_000
+
 
 class TransactionIngest(StreamJob):
     """Stores every uploaded row exactly once. A bad row is set aside and does not stop the feed.
@@ -70,24 +74,29 @@ class DeduplicatedIngest(StreamJob):
     def _store_new(self, sales: DataFrame, batch_id: int) -> None:
         table, identified = self.transactions, present("transaction_id")
         with cached(sales):
-            stored = table.read_days_of(sales)
-            unseen = _unseen(sales.where(identified), stored.where(identified))
-            table.append(table.clustered(unseen.unionByName(sales.where(~identified))), batch_id)
+            stored = table.read_days_of(sales).where(identified)
+            unseen = _unseen(sales.where(identified), stored, table)
+            table.append(unseen.unionByName(table.clustered(sales.where(~identified))), batch_id)
 
 
-def _unseen(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``sales`` that are not in ``stored``.
+def _unseen(sales: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """The distinct ``sales`` that are not in ``stored``, laid out for ``table`` in one shuffle.
 
-    A hash first narrows the stored rows to likely copies, without shuffling them if the batch is
-    small. The values themselves then decide.
+    If the batch is small, a hash first narrows the stored rows to likely copies without shuffling
+    them. The values themselves then decide.
     """
-    fingerprint = F.xxhash64(*TRANSACTIONS.fields).alias("fingerprint")
-    in_batch = sales.select(fingerprint).distinct()
-    likely_copies = stored.select("*", fingerprint).join(in_batch, "fingerprint", "left_semi")
+    if sales.count() <= SMALL_BATCH_ROWS:
+        fingerprint = F.xxhash64(*TRANSACTIONS.fields).alias("fingerprint")
+        in_batch = sales.select(fingerprint).distinct()
+        likely_copies = stored.select("*", fingerprint).join(in_batch, "fingerprint", "left_semi")
+        like, stored = sales, likely_copies.drop("fingerprint")
+    else:
+        like, sales = sales.unionByName(stored), without_common_copies(sales, sales.columns)
+    rows = sales.unionByName(stored.withColumn("stored", F.lit(True)), allowMissingColumns=True)
     return (
-        sales.unionByName(likely_copies, allowMissingColumns=True)
-        .groupBy(*sales.columns)
-        .agg(F.count("fingerprint").alias("times_stored"))
+        table.dealt(rows, like)
+        .groupBy("task", *sales.columns)
+        .agg(F.count("stored").alias("times_stored"))
         .where(F.col("times_stored") == 0)
-        .drop("times_stored")
+        .select(*sales.columns)
     )
