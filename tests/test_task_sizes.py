@@ -98,6 +98,8 @@ def upload(ref: str) -> bytes:
 
 
 def test_small_files_share_few_tasks(spark, tmp_path):
+    # A test that changes this puts Spark's default back explicitly, which counts as a choice.
+    spark.conf.unset("spark.sql.files.openCostInBytes")
     cores = spark.sparkContext.defaultParallelism
     refs = [f"R{n}" for n in range(100 * cores)]
     for ref in refs:
