@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -12,6 +13,7 @@ from tests.compare import assert_same_rows, keyed
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
 from tillwatch.llm.anchors import cut_pieces
 from tillwatch.llm.arrays import Texts
+from tillwatch.llm.queries import suffix_array_dedup
 from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.suffix_index import IndexFamily
 
@@ -98,3 +100,15 @@ def test_a_cut_inside_a_character_leaves_valid_text(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_corpus_folder_gives_the_remaining_text_beside_its_digest(spark, tmp_path):
+    long, short = prose("long", 200)[:400], prose("short", 200)[:399]
+    texts = [f"<{long}é>", f"[{long}è]", f"<{short}>", f"[{short}]", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    left = [(b"<\xa9>", "<>"), (b"[\xa8]", "[]"), *((t.encode(), t) for t in (*texts[2:4], ""))]
+    counts = [(404, 401, 1), (404, 401, 1), (401, 0, 0), (401, 0, 0), (0, 0, 0)]
+    expected = [(n, *counts[n], sha256(b).hexdigest(), text) for n, (b, text) in enumerate(left)]
+    found = suffix_array_dedup(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert_same_rows(found, expected)

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole corpus folder, with results small enough to compare and keep.
+"""Each operator applied to a whole corpus folder, with results that are easy to compare and keep.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang), and where a query needs them,
 ``labels.parquet`` (doc_id, quality) and ``benchmark.parquet`` (item_id, text).
@@ -77,13 +77,18 @@ def probminhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes or more, and what is left of it.
+
+    The digest is of the remaining bytes. ``text`` is the same without characters that a cut has
+    broken, so the result can go straight to another operator.
+    """
     return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("kept_text").alias("text"),
     )
 
 
