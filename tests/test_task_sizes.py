@@ -16,7 +16,7 @@ from tillwatch.operators.tallies import CASHIER, fine_tally, tally
 from tillwatch.plans import exports, refresh
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.reports import behaviour, stored, training
-from tillwatch.session import default_setting
+from tillwatch.session import default_setting, tasks_sized_for
 from tillwatch.sources.deliveries import scan_files
 from tillwatch.sources.feeds import TRANSACTIONS
 from tillwatch.sources.landing import Landing, landed_schema
@@ -24,6 +24,7 @@ from tillwatch.storage.tables import Table
 from tillwatch.streaming import ingest
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_COST = "spark.sql.files.openCostInBytes"
 MONTHS = 24
 SALES = [
     sale(
@@ -41,6 +42,7 @@ class Write(NamedTuple):
     path: str
     plan: str
     open_files: int
+    reading_tasks: int
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -63,7 +65,9 @@ def writes(spark, settings, monkeypatch) -> list[Write]:
     seen, parquet = [], DataFrameWriter.parquet
 
     def recording(writer: DataFrameWriter, path: str, *args, **kwargs) -> None:
-        seen.append(Write(path, plan_of(writer._df), int(writer._spark.conf.get(OPEN_FILES))))
+        conf = writer._spark.conf
+        limits = conf.get(OPEN_FILES), conf.get("spark.sql.files.minPartitionNum", "1")
+        seen.append(Write(path, plan_of(writer._df), *map(int, limits)))
         parquet(writer, path, *args, **kwargs)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
@@ -247,3 +251,30 @@ def test_a_stream_drops_copies_in_the_tasks_that_write(
     assert len(of_sales(writes)) == 2
     for write in of_sales(writes):
         assert_grouped_where_written(write)
+
+
+def test_large_and_small_files_are_read_in_even_tasks(spark, tmp_path, monkeypatch):
+    spark.conf.unset(OPEN_COST)
+    monkeypatch.setattr("tillwatch.session.ROWS_PER_TASK", 50_000)
+    parts = 4 * spark.sparkContext.defaultParallelism
+    for size in (50_000, 1):
+        values = spark.range(size * parts, numPartitions=parts).selectExpr("xxhash64(id) AS value")
+        values.write.mode("append").parquet(str(tmp_path))
+    rows, before = spark.read.parquet(str(tmp_path)), spark.conf.getAll
+    with tasks_sized_for(rows):
+        sizes = dict(rows.selectExpr("spark_partition_id() AS n").groupBy("n").count().collect())
+    assert sum(sizes.values()) == 50_001 * parts
+    assert max(sizes.values()) < 100_000
+    assert spark.conf.getAll == before
+
+
+def assert_users_shuffled_to(tasks: int, write: Write) -> None:
+    parts = re.findall(r"hashpartitioning\([^)]*user_id[^)]* (\d+)\)", write.plan)
+    assert set(parts) == {str(tasks)}
+
+
+def test_the_views_are_listed_in_tasks_sized_by_the_sales(spark, tmp_path, tasks, writes):
+    listing = stored.register_model_views(spark, land(tmp_path, SALES))
+    assert listing.first()[:2] == ("user_check_rate_stats", 35)
+    assert [write.reading_tasks for write in (*of_sales(writes), writes[-1])] == [tasks] * 2
+    assert_users_shuffled_to(tasks, writes[-1])
