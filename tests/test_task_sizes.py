@@ -278,3 +278,16 @@ def test_the_views_are_listed_in_tasks_sized_by_the_sales(spark, tmp_path, tasks
     assert listing.first()[:2] == ("user_check_rate_stats", 35)
     assert [write.reading_tasks for write in (*of_sales(writes), writes[-1])] == [tasks] * 2
     assert_users_shuffled_to(tasks, writes[-1])
+
+
+def assert_cashiers_counted_in(tasks: int, writes: list[Write], times: int = 1) -> None:
+    counting = [write for write in writes if "partial_count(id_check_complete" in write.plan]
+    assert [write.reading_tasks for write in counting] == [tasks] * times
+    for write in counting:
+        assert_users_shuffled_to(tasks, write)
+
+
+def test_a_refresh_counts_cashiers_in_tasks_sized_by_the_sales(spark, tmp_path, tasks, writes):
+    report = refresh.full_refresh(spark, write_inputs(tmp_path / "in", SALES), f"{tmp_path}/out")
+    assert ("signals", "total_users", 35) in report.collect()
+    assert_cashiers_counted_in(tasks, writes)

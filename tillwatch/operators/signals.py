@@ -31,6 +31,7 @@ from tillwatch.operators.tallies import (
     repartitioned_whole,
     tally,
 )
+from tillwatch.session import tasks_sized_for
 from tillwatch.storage.scratch import materialise
 from tillwatch.thresholds import DEFAULTS, Thresholds
 
@@ -252,8 +253,12 @@ def cashier_profiles(
 
 
 def stored_profiles(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
-    """``cashier_profiles``, stored after a single pass over the transactions."""
-    return materialise(cashier_profiles(tally(transactions, *CASHIER_CATEGORY), thresholds))
+    """``cashier_profiles``, stored after a count of the transactions and a single pass over them.
+
+    A task keeps a tally for each cashier and category that it meets, so its sales are limited.
+    """
+    with tasks_sized_for(transactions):
+        return materialise(cashier_profiles(tally(transactions, *CASHIER_CATEGORY), thresholds))
 
 
 def flags_from_profiles(
