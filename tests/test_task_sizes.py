@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.compare import assert_matches_sql
-from tests.faults import stopped_after
+from tests.faults import data_files, stopped_after
 from tests.records import amendment, arrow_table, land, sale, session, write_inputs
 from tillwatch.definitions import definition
 from tillwatch.operators.tallies import CASHIER, fine_tally, tally
@@ -291,3 +291,17 @@ def test_a_refresh_counts_cashiers_in_tasks_sized_by_the_sales(spark, tmp_path,
     report = refresh.full_refresh(spark, write_inputs(tmp_path / "in", SALES), f"{tmp_path}/out")
     assert ("signals", "total_users", 35) in report.collect()
     assert_cashiers_counted_in(tasks, writes)
+
+
+def test_a_restarted_refresh_keeps_its_tasks_and_parts_small(
+    spark, tmp_path, monkeypatch, tasks, writes
+):
+    monkeypatch.setattr("tillwatch.sources.csv_files.ROWS_PER_PART", 4, raising=False)
+    inputs, output_dir = write_inputs(tmp_path / "in", SALES), f"{tmp_path}/out"
+    with stopped_after(exports, "export_model"):
+        refresh.full_refresh(spark, inputs, output_dir)
+    refresh.full_refresh(spark, inputs, output_dir)
+    parts = data_files(f"{output_dir}/exports/training_flags")
+    sizes = [len(part.read_text(encoding="utf-8").splitlines()[1:]) for part in parts]
+    assert (sum(sizes), max(sizes)) == (35, 4)
+    assert_cashiers_counted_in(tasks, writes, times=2)

@@ -11,6 +11,9 @@ from tillwatch.storage.scratch import materialise
 # A field holds no double quote, or is wrapped in them with inner ones doubled.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
+# Spark cannot split a file whose fields may hold line breaks, so written parts are kept short.
+ROWS_PER_PART = 500_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -67,7 +70,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     if files.exists(rows.sparkSession, folder):
         rows = materialise(rows)
     plain = rows.select(*(_plain_notation(field) for field in rows.schema))
-    plain.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    plain.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_PART).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
