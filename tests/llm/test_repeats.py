@@ -42,6 +42,23 @@ def assert_exact(spark, texts, ids=None, window=400, **limits):
     assert_same_rows(found.select(columns), expected)
 
 
+def assert_exact_passages(spark, texts, ids=None, size=51, **limits):
+    words, expected = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts], []
+    windows = [list(zip(*([word[0] for word in own[at:]] for at in range(size)))) for own in words]
+    seen = Counter(window for own in windows for window in own)
+    for doc_id, own_words, own_windows in zip(ids or range(len(texts)), words, windows):
+        marked = bytearray(len(own_words))
+        for at, window in enumerate(own_windows):
+            if seen[window] > 1:
+                marked[at : at + size] = b"\1" * size
+        runs = [run.span() for run in re.finditer(b"\1+", marked)]
+        spans = [(own_words[first].start(), own_words[end - 1].end()) for first, end in runs]
+        expected.append((doc_id, sum(marked), spans))
+    rows = with_clashes(documents(spark, texts, ids), "coded_spans", "passages")
+    found = remove_repeats(rows, passage_words=size, **limits)
+    assert_same_rows(found.select("doc_id", "n_passage_words", "passages"), expected)
+
+
 @given(
     texts=st.lists(st.text("ab\0", max_size=60)),
     anchor=st.integers(1, 9),
@@ -93,6 +110,27 @@ def test_limits_and_odd_rows(spark):
     assert_exact(spark, texts, ids)
 
 
+@pytest.mark.parametrize("anchor_pieces", [10_000, 6], ids=["whole", "salted"])
+def test_passages_equal_a_count_of_every_run_of_words(spark, anchor_pieces):
+    rng = random.Random(0)
+
+    def noise() -> str:
+        return "".join(rng.choices(["a ", "b\n", "é\t ", "c"], k=rng.randrange(20)))
+
+    passages = [prose(n, words) for n, words in enumerate((5, 7, 20))]
+    texts = [noise() + rng.choice(passages) + " " + noise() for _ in range(150)]
+    assert_exact_passages(spark, texts, size=9, anchor_pieces=anchor_pieces, task_pieces=100)
+
+
+def test_passages_in_odd_rows(spark):
+    twice, copied = prose("twice", 51), prose("copied", 60)
+    texts = ["x " * 51, "y " * 52, "a b " * 5000, f"{twice} and {twice}", *ODD_TEXTS]
+    ids = [*range(len(texts)), None, None, 99, 99, 99]
+    texts += [twice, prose("one", 60), copied, copied, prose("other", 60)]
+    assert_exact_passages(spark, texts, ids)
+    assert_exact_passages(spark, [])
+
+
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     found = remove_repeats(documents(spark, ["1é shared é1", "2© shared è2"]), min_bytes=8)
     assert keyed(found, "kept_text", "kept") == {"11": b"1\xc3\xa91", "22": b"2\xc2\xa82"}
@@ -109,6 +147,24 @@ def test_a_corpus_folder_gives_the_remaining_text_beside_its_digest(spark, tmp_p
     left = [(b"<\xa9>", "<>"), (b"[\xa8]", "[]"), *((t.encode(), t) for t in (*texts[2:4], ""))]
     counts = [(404, 401, 1), (404, 401, 1), (401, 0, 0), (401, 0, 0), (0, 0, 0)]
     expected = [(n, *counts[n], sha256(b).hexdigest(), text) for n, (b, text) in enumerate(left)]
+    # The brackets make each text's first and last word its own.
+    shared = [list(re.finditer(rb"\S+", text.encode()))[1:-1] for text in texts[:4]]
+    passages = [*((len(words), [(words[0].start(), words[-1].end())]) for words in shared), (0, [])]
+    found = suffix_array_dedup(spark, str(tmp_path))
+    columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert found.columns == [*columns, "n_passage_words", "passages"]
+    assert_same_rows(found, [row + more for row, more in zip(expected, passages, strict=True)])
+
+
+def test_a_passage_of_over_fifty_words_is_found_though_too_short_to_cut(spark, tmp_path):
+    over, fifty = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    wrapped = over.replace(" ", "\r\n")
+    texts = [f"é {over} one", f"{wrapped} two", f"three {fifty} four", f"five {fifty} six"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     found = suffix_array_dedup(spark, str(tmp_path))
-    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
-    assert_same_rows(found, expected)
+    assert keyed(found, "text", "n_removed", "n_passage_words", "passages") == {
+        texts[0]: (0, 51, [(3, 3 + len(over))]),
+        texts[1]: (0, 51, [(0, len(wrapped))]),
+        texts[2]: (0, 0, []),
+        texts[3]: (0, 0, []),
+    }

@@ -19,6 +19,7 @@ from tillwatch.storage.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,14 +82,21 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
     The digest is of the remaining bytes. ``text`` is the same without characters that a cut has
     broken, so the result can go straight to another operator.
+
+    A repeated passage of over fifty words can have fewer bytes than that, and then it stays. Cut or
+    not, ``n_passage_words`` counts the words of all such passages, and ``passages`` says where in
+    the input they lie.
     """
-    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(documents, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         F.col("kept_text").alias("text"),
+        "n_passage_words",
+        "passages",
     )
 
 

@@ -8,6 +8,8 @@ and no two tasks need to compare notes:
 2. The other pieces go to the task of their anchor, whose index compares their bytes.
 3. An anchor with too many pieces is salted over several tasks. Each passes on one copy of each of
    its windows, and these go through the same steps with longer anchors, which tell them apart.
+
+Passages that are measured in words take the same steps, with each word as a code of one length.
 """
 
 from collections.abc import Iterator
@@ -20,20 +22,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.anchors import cut_pieces
-from tillwatch.llm.arrays import Texts, merged
-from tillwatch.llm.suffix_index import IndexFamily
+from tillwatch.llm.arrays import Texts, Words, merged
+from tillwatch.llm.suffix_index import END, IndexFamily
 from tillwatch.llm.tasks import map_batches, stored, text_function, text_portions, whole_text
 
 PORTION_BYTES = 1 << 16
 BATCH_PIECES = 4096
+CODE_BYTES = 5
 
 # A document is known by hashes of its id and its text, so null and repeated ids need no care.
 _DOCUMENT = ("doc", "digest")
 _SOURCE = ("doc", "source")
+_SPANS = "array<struct<start: long, stop: long>>"
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, anchor_pieces: int = 128, task_pieces: int = 32_768
+    documents: DataFrame,
+    min_bytes: int = 400,
+    anchor_pieces: int = 128,
+    task_pieces: int = 32_768,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte of ``text`` that lies in ``min_bytes`` bytes that also start elsewhere.
 
@@ -44,12 +52,18 @@ def remove_repeats(
     Args:
         anchor_pieces: An anchor with more pieces than this is salted. At least 4.
         task_pieces: About how many pieces one task indexes. Neither limit changes the result.
+        passage_words: Also find where this many words in a row occur more than once, however few
+            bytes they have and whatever white space parts them. Words are compared by 40-bit
+            hashes. This takes a second search, and does not change what is removed.
 
     Returns:
         The input with these columns added, in place of any with the same names: ``n_bytes``,
         ``n_removed``, ``removed`` (start and stop of each longest removed run), ``kept`` (the
         remaining bytes) and ``kept_text`` (the same without characters that a cut has broken).
+        With ``passage_words`` also ``n_passage_words`` (the words in such passages, removed or
+        not) and ``passages`` (start and stop of each longest run of them, in bytes of the input).
     """
+    spark = documents.sparkSession
     content = whole_text().cast("binary")
     named = documents.select(
         F.xxhash64("doc_id").alias("doc"),
@@ -58,14 +72,11 @@ def remove_repeats(
     )
     content = whole_text("row.text").cast("binary")
     texts = named.select(*_DOCUMENT, F.lit(0).cast("long").alias("start"), content.alias("content"))
-    spans = _repeated_spans(texts, min_bytes, anchor_pieces, task_pieces)
-    listed = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    listed = _listed(_repeated_spans(texts, min_bytes, anchor_pieces, task_pieces), "spans")
 
-    fields = (
-        "n_removed long, removed array<struct<start: long, stop: long>>, kept binary, mended string"
-    )
+    fields = f"n_removed long, removed {_SPANS}, kept binary, mended string"
     touched = F.col("spans").isNotNull()
-    cut = text_function(documents.sparkSession, _cut_out, fields)(F.when(touched, content), "spans")
+    cut = text_function(spark, _cut_out, fields)(F.when(touched, content), "spans")
     kept = F.when(touched, cut["kept"]).otherwise(content)
     added = {
         "n_bytes": F.length(content).cast("long"),
@@ -74,6 +85,15 @@ def remove_repeats(
         "kept": kept,
         "kept_text": F.coalesce(cut["mended"], kept.cast("string")),
     }
+    if passage_words is not None:
+        codes = text_function(spark, _word_codes, "codes binary")("content")["codes"]
+        coded = texts.withColumn("content", codes)
+        spans = _repeated_spans(coded, passage_words * CODE_BYTES, anchor_pieces, task_pieces)
+        listed = listed.join(_listed(spans, "coded_spans"), list(_DOCUMENT), "full")
+        locate = text_function(spark, _locate_passages, f"n_words long, passages {_SPANS}")
+        located = locate(F.when(F.col("coded_spans").isNotNull(), content), "coded_spans")
+        added |= {"n_passage_words": located["n_words"], "passages": located["passages"]}
+
     others = {name: F.col("row")[name] for name in documents.columns if name.lower() not in added}
     joined = named.join(stored(listed), list(_DOCUMENT), "left")
     return joined.select(*(column.alias(name) for name, column in (others | added).items()))
@@ -109,6 +129,10 @@ def _repeated_spans(
     return reduce(DataFrame.unionByName, found)
 
 
+def _listed(spans: DataFrame, name: str) -> DataFrame:
+    return spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "stop")).alias(name))
+
+
 def _with_source(texts: DataFrame) -> DataFrame:
     return texts.withColumn("source", F.xxhash64("digest", "start", F.length("content")))
 
@@ -197,5 +221,26 @@ def _cut_out(texts: Texts, spans: pa.Array) -> list:
     return list(map(list, zip(*results)))
 
 
+def _word_codes(texts: Texts) -> list:
+    """Each text as ``CODE_BYTES`` bytes a word, none of which is ``END``."""
+    words = Words.of(texts)
+    codes = words.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES] % END
+    offsets = words.offsets * CODE_BYTES
+    return [_slices(codes.tobytes(), offsets[:-1], offsets[1:])]
+
+
+def _locate_passages(texts: Texts, spans: pa.Array) -> list:
+    """Per text: how many words have their codes in ``spans``, and where their runs lie in it."""
+    words, results = Words.of(texts), [(0, [])] * len(texts)
+    for row in np.flatnonzero(np.diff(texts.offsets)):
+        starts, stops = (column.to_numpy() for column in spans[row].values.flatten())
+        # A match may reach a little way into the codes of two different words.
+        firsts, ends = merged(-(-starts // CODE_BYTES), stops // CODE_BYTES)
+        starts = words.starts[words.offsets[row] + firsts] - texts.offsets[row]
+        stops = words.stops[words.offsets[row] + ends - 1] - texts.offsets[row]
+        results[row] = int((ends - firsts).sum()), list(zip(starts.tolist(), stops.tolist()))
+    return list(map(list, zip(*results)))
+
+
 def _slices(data: bytes, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
     return [data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
