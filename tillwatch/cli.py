@@ -85,7 +85,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("refresh", _refresh, inputs, output, settings, result)
+    add("refresh", _refresh, inputs, output, settings, result).add_argument(
+        "--resume",
+        action="append_const",
+        dest="set",
+        const=("resume", True),
+        help="keep what a stopped run finished from the same inputs and settings",
+    )
     add("load", _load, inputs, output, result)
     add("signals", _signals, output, settings, result)
     add("export", _export, output, settings, result)

Let full_refresh_restart keep the steps that were finished

Symptom: A refresh that stopped between exports loaded all three CSV inputs, counted the cashiers and wrote the finished exports again when it was restarted.
Evidence: On 6 million sales the quoting check, the load, the row count and the tally each ran twice; the query read 56,760,892 rows in 93 stages and shuffled 141 MB.
Fix: Each step now notes what it was made from, and the profiles are stored beside the sales. With resume=True or --resume, which the restart uses, a step is kept unless its input files, settings or output have changed. A plain refresh still does everything.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1639 -> 1008 s, shuffle 1.64 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 17.89 -> 9.53 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 7620 -> 4470 s, shuffle 10.30 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 106.71 -> 56.89 GB, longest task 16 -> 31 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 1681 -> 1023 s, shuffle 1.97 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 9.71 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -252,13 +252,17 @@ def cashier_profiles(
     )
 
 
-def stored_profiles(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+def stored_profiles(
+    transactions: DataFrame, thresholds: Thresholds = DEFAULTS, path: str | None = None
+) -> DataFrame:
     """``cashier_profiles``, stored after a count of the transactions and a single pass over them.
 
     A task keeps a tally for each cashier and category that it meets, so its sales are limited.
+    The profiles go to ``path``, or to a scratch table.
     """
     with tasks_sized_for(transactions):
-        return materialise(cashier_profiles(tally(transactions, *CASHIER_CATEGORY), thresholds))
+        profiles = cashier_profiles(tally(transactions, *CASHIER_CATEGORY), thresholds)
+        return materialise(profiles, path)
 
 
 def flags_from_profiles(

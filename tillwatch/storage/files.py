@@ -1,8 +1,18 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FileVersion(NamedTuple):
+    """What tells a file from an earlier one at the same path, without reading it."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -17,6 +27,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def listing(spark: SparkSession, path: str, recursive: bool = True) -> list[FileVersion]:
+    """The sorted files at or inside ``path``, which may hold wildcards as in Spark's readers."""
+    file_system, location = _resolve(spark, path)
+    found, pending = [], [status.getPath() for status in file_system.globStatus(location) or ()]
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            at = status.getPath()
+            if not status.isDirectory():
+                size, modified = status.getLen(), status.getModificationTime()
+                found.append(FileVersion(at.toString(), size, modified))
+            elif recursive:
+                pending.append(at)
+    return sorted(found)
+
+
 def any_part_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one data file in ``folder``. Spark names these anew in every write."""
     file_system, location = _resolve(spark, folder)
