@@ -10,13 +10,14 @@ a later change writes its rows under the same number, so only the note tells whi
 
 import json
 import posixpath
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from itertools import count
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,14 @@ _Folders = dict[str, list[tuple[int, int]]]
 _written: dict[str, set[str]] = defaultdict(set)
 
 
+class DayCount(NamedTuple):
+    """How many rows have a date, or none, and the period that they fall in."""
+
+    day: date | None
+    period: str
+    size: int
+
+
 @dataclass(frozen=True)
 class _Note:
     """What a table holds after its ``change``-th change."""
@@ -86,6 +95,11 @@ class Table:
         """The periods that ``rows`` fall in. The calendar or the buckets limit how many."""
         return sorted(row[0] for row in rows.select(self._period()).distinct().collect())
 
+    def day_counts(self, rows: DataFrame) -> list[DayCount]:
+        """Count ``rows`` per date, in one pass that can serve ``read_days_of`` and ``dealt``."""
+        counts = rows.groupBy(self.dated_by).count().select(self.dated_by, self._period(), "count")
+        return [DayCount(*row) for row in counts.collect()]
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather rows that a shuffle has scattered, so that each period gets a few full files.
 
@@ -93,15 +107,15 @@ class Table:
         """
         return rows.withColumn("period", self._period()).hint("rebalance", "period").drop("period")
 
-    def dealt(self, rows: DataFrame, like: DataFrame) -> DataFrame:
+    def dealt(self, rows: DataFrame, like: DataFrame | list[DayCount]) -> DataFrame:
         """Deal ``rows`` evenly to tasks in order of period, and add the number of their ``task``.
 
         Rows that agree in the table's columns meet, so grouping by those and ``task`` needs no
         further shuffle, and neither does writing the groups. The tasks are laid out for the number
-        of rows that ``like`` has in each period.
+        of rows that ``like`` has in each period. Giving its ``day_counts`` instead saves a pass.
         """
         spans, total = [], 0
-        for period, size in sorted(like.groupBy(self._period()).count().collect()):
+        for period, size in sorted(self._period_sizes(like).items()):
             spans += [F.lit(period), F.lit([total, size]).cast("array<bigint>")]
             total += size
         if not total:
@@ -116,10 +130,14 @@ class Table:
         folders = self._note().folders
         return self._scan({p: folders[p] for p in folders if periods is None or p in periods})
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the date of one of ``rows``, or like one of them, none."""
+    def read_days_of(self, rows: DataFrame | list[DayCount]) -> DataFrame:
+        """The stored rows that have the date of one of ``rows``, or like one of them, none.
+
+        Giving their ``day_counts`` instead saves a pass.
+        """
         day = F.col(self.dated_by)
-        periods = dict(rows.select(day, self._period()).distinct().collect())
+        days = self.day_counts(rows) if isinstance(rows, DataFrame) else rows
+        periods = {counted.day: counted.period for counted in days}
         wanted = day.isNull() | day.isin(set(periods) - {None})
         return self.read(set(periods.values())).where(wanted)
 
@@ -258,6 +276,14 @@ class Table:
         no_rows = F.lit(None).cast(f"array<struct<{self.schema}>>")
         return self.spark.range(0).select(F.inline(no_rows))
 
+    def _period_sizes(self, rows: DataFrame | list[DayCount]) -> dict[str, int]:
+        if isinstance(rows, DataFrame):
+            return dict(rows.groupBy(self._period()).count().collect())
+        sizes = Counter()
+        for counted in rows:
+            sizes[counted.period] += counted.size
+        return sizes
+
     def _period(self) -> Column:
         if self.dated_by:
             day = F.col(self.dated_by).cast("date")

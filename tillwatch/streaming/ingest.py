@@ -9,7 +9,7 @@ from tillwatch.operators.tallies import present
 from tillwatch.sources.feeds import RECEIVED_AT, TRANSACTIONS
 from tillwatch.sources.landing import landed_schema
 from tillwatch.storage.scratch import cached
-from tillwatch.storage.tables import Table
+from tillwatch.storage.tables import DayCount, Table
 from tillwatch.streaming.job import StreamJob
 
 # The hashes of a batch of up to this many rows are few enough to broadcast.
@@ -74,24 +74,25 @@ class DeduplicatedIngest(StreamJob):
     def _store_new(self, sales: DataFrame, batch_id: int) -> None:
         table, identified = self.transactions, present("transaction_id")
         with cached(sales):
-            stored = table.read_days_of(sales).where(identified)
-            unseen = _unseen(sales.where(identified), stored, table)
+            days = table.day_counts(sales.where(identified))
+            stored = table.read_days_of(days).where(identified)
+            unseen = _unseen(sales.where(identified), days, stored, table)
             table.append(unseen.unionByName(table.clustered(sales.where(~identified))), batch_id)
 
 
-def _unseen(sales: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+def _unseen(sales: DataFrame, days: list[DayCount], stored: DataFrame, table: Table) -> DataFrame:
     """The distinct ``sales`` that are not in ``stored``, laid out for ``table`` in one shuffle.
 
     If the batch is small, a hash first narrows the stored rows to likely copies without shuffling
-    them. The values themselves then decide.
+    them. The values themselves then decide. ``days`` are the ``day_counts`` of the sales.
     """
-    if sales.count() <= SMALL_BATCH_ROWS:
+    if sum(day.size for day in days) <= SMALL_BATCH_ROWS:
         fingerprint = F.xxhash64(*TRANSACTIONS.fields).alias("fingerprint")
         in_batch = sales.select(fingerprint).distinct()
         likely_copies = stored.select("*", fingerprint).join(in_batch, "fingerprint", "left_semi")
-        like, stored = sales, likely_copies.drop("fingerprint")
+        like, stored = days, likely_copies.drop("fingerprint")
     else:
-        like, sales = sales.unionByName(stored), without_common_copies(sales, sales.columns)
+        like, sales = days + table.day_counts(stored), without_common_copies(sales, sales.columns)
     rows = sales.unionByName(stored.withColumn("stored", F.lit(True)), allowMissingColumns=True)
     return (
         table.dealt(rows, like)
