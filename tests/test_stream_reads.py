@@ -1,13 +1,19 @@
 """Streaming jobs go over a batch no more often than they must, however odd its rows are."""
 
 from collections.abc import Callable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.records import sale
+from tests.records import arrow_table, audit, sale
 from tests.test_streaming import deliver
+from tests.test_task_sizes import plan_of
+from tillwatch.sources.feeds import AUDITS
+from tillwatch.sources.landing import landed_schema
 from tillwatch.storage.tables import Table
 from tillwatch.streaming import ingest
+from tillwatch.streaming.audit_context import FailedAuditContext
 
 
 @pytest.fixture
@@ -51,3 +57,40 @@ def test_day_counts_lay_out_the_same_tasks_as_their_rows(spark, tmp_path):
     table = Table(spark, str(tmp_path), "day date, id bigint", dated_by="day", period="week")
     days = table.day_counts(rows.where("id < 90")) + table.day_counts(rows.where("id >= 90"))
     assert set(table.dealt(rows, days).collect()) == set(table.dealt(rows, rows).collect())
+
+
+def deliver_both(job: FailedAuditContext, name: str, sales: list[dict], audits: list[dict]) -> None:
+    """Run the job on one more file of sales and one of audits."""
+    inbox = Path(job.folder, "inbox", AUDITS.name)
+    inbox.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(audits, landed_schema(AUDITS)), inbox / f"{name}.parquet")
+    deliver(job, name, sales)
+
+
+def test_no_days_are_looked_up_while_nothing_is_stored(spark, tmp_path, passes):
+    """What is left is the search for common keys and the three writes."""
+    job = FailedAuditContext(spark, str(tmp_path))
+    deliver_both(job, "first", [sale()], [audit()])
+    assert passes() == 4
+    deliver_both(job, "empty", [], [])
+    assert job.context.read().count() == 1
+
+
+def test_new_sales_meet_old_and_new_fails_in_one_join(spark, tmp_path, monkeypatch):
+    job, plans, append = FailedAuditContext(spark, str(tmp_path)), [], Table.append
+
+    def recording(table: Table, rows, batch_id: int) -> None:
+        if table is job.context:
+            plans.append(plan_of(rows))
+        append(table, rows, batch_id)
+
+    monkeypatch.setattr(Table, "append", recording)
+    blanks = [{"user": None}, {"store": ""}, {"time": None}]
+    for wave in ("old", "new"):
+        sales = [sale(ref=wave, time="11:00")] * 2 + [sale(**blank) for blank in blanks]
+        audits = [audit(ref=wave)] * 3 + [audit(**blank) for blank in blanks]
+        deliver_both(job, wave, [*sales, sale(time="10:59:59")], [*audits, audit(passed=None)])
+    pairs = job.context.read().select("test_purchase_id", "transaction_id").collect()
+    assert sorted(pairs) == sorted([(a, b) for a in ("old", "new") for b in ("old", "new")] * 6)
+    scans = [line for line in plans[-1].splitlines() if "InMemoryTableScan" in line]
+    assert sum("transaction_id" in line for line in scans) == 1

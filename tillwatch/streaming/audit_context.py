@@ -82,10 +82,11 @@ class FailedAuditContext(StreamJob):
             old_sales = _days_between(self._sales, new_fails, tested_at - reach, tested_at)
             old_fails = _days_between(self._fails, new_sales, sold_at, sold_at + reach)
             hot = hot_keys(self._slotted(new_sales), _MEETING)
-            of_new_fails = self._pair(new_fails, old_sales.unionByName(new_sales), hot)
-            of_old_fails = self._pair(old_fails, new_sales, hot)
+            # Sales far outnumber fails, so it is the fails that take part in both joins.
+            of_new_sales = self._pair(old_fails.unionByName(new_fails), new_sales, hot)
+            of_old_sales = self._pair(new_fails, old_sales, hot)
             # The pairs go first, so that they are never made from tables that hold this batch.
-            self.context.append(of_new_fails.unionByName(of_old_fails), batch_id)
+            self.context.append(of_new_sales.unionByName(of_old_sales), batch_id)
             self._sales.append(self._sales.clustered(new_sales), batch_id)
             self._fails.append(self._fails.clustered(new_fails), batch_id)
 
@@ -105,5 +106,7 @@ class FailedAuditContext(StreamJob):
 
 def _days_between(table: Table, rows: DataFrame, start: Column, end: Column) -> DataFrame:
     """What ``table`` holds for the days from ``start`` to ``end`` of any of ``rows``."""
+    if not table.periods():
+        return table.read()
     days = F.explode(F.sequence(start.cast("date"), end.cast("date")))
     return table.read_days_of(rows.select(days.alias(table.dated_by)))
